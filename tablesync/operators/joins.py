@@ -1,0 +1,21 @@
+"""Joins against a side that is usually small: broadcast only after checking its size."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Most rows a side may hold to be broadcast to every executor.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on: Sequence[str] | str, how: str = "inner",
+               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join with ``small`` broadcast when it holds at most ``max_rows`` rows; otherwise a plain
+    join that Spark plans as a shuffle join (with adaptive skew handling)."""
+    n = small.limit(max_rows + 1).count()
+    if n <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)
