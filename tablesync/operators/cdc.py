@@ -23,8 +23,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tablesync.schemas import USER_FIELDS
+from tablesync.schemas import USER_FIELDS, USER_IMAGE
 
 # Operation codes and their names.
 OP_NAMES = {"c": "CREATE", "u": "UPDATE", "d": "DELETE", "r": "READ"}
@@ -198,6 +199,14 @@ def latency_percentiles(changes: DataFrame, accuracy: int = 100_000) -> DataFram
 # ---------------------------------------------------------------------------------------------
 
 STATE_COLUMNS = ["user_id", "image", "image_seq", "delete_seq"]
+STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("user_id", T.LongType()),
+        T.StructField("image", USER_IMAGE),
+        T.StructField("image_seq", T.LongType()),
+        T.StructField("delete_seq", T.LongType()),
+    ]
+)
 
 
 def to_state(changes: DataFrame, image_ops: Sequence[str], seq: str = "change_seq") -> DataFrame:

@@ -80,5 +80,15 @@ def quarantine(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def scan_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
-    """JSON-lines files read with a schema Spark infers from (a sample of) the data."""
-    return spark.read.option("samplingRatio", sampling_ratio).json(path)
+    """JSON-lines files read with a schema Spark infers from (a sample of) the data.
+
+    Field names are inferred case-sensitively, so ``gravatar_id`` and ``gravatar_ID`` become two
+    fields instead of a name clash; the session's own setting is restored afterwards.
+    """
+    key = "spark.sql.caseSensitive"
+    previous = spark.conf.get(key, "false")
+    spark.conf.set(key, "true")
+    try:
+        return spark.read.option("samplingRatio", sampling_ratio).json(path)
+    finally:
+        spark.conf.set(key, previous)
