@@ -33,8 +33,24 @@ def parse(text: str | Column) -> Column:
     return F.try_parse_json(_col(text))
 
 
-def _closes_once_at_end(brackets: Column) -> Column:
-    """True when a string of brackets is one balanced group (depth hits zero once, at the end)."""
+def _closes_once_at_end(brackets: Column, quick_depth: int = 8) -> Column:
+    """True when a string of brackets (opening first, closing last) is one balanced group.
+
+    The text before the brackets' end already parsed as one value, so bracket kinds need no
+    matching: the group is one exactly when its interior is balanced. The interior is reduced by
+    deleting innermost pairs ``quick_depth`` times; only rows nested deeper than that take the
+    exact character scan.
+    """
+    interior = F.regexp_replace(F.translate(brackets, "[{]}", "(())"), r"^\(|\)$", "")
+    reduced = interior
+    for _ in range(quick_depth):
+        reduced = F.regexp_replace(reduced, r"\(\)", "")
+    return F.when(reduced == "", F.lit(True)).otherwise(_closes_once_by_scan(brackets))
+
+
+def _closes_once_by_scan(brackets: Column) -> Column:
+    """The same test by scanning the brackets once, tracking depth and returns to zero."""
+
     def step(c: Column) -> Column:
         return F.when(c.isin("[", "{"), F.lit(1)).otherwise(F.lit(-1))
 

@@ -35,13 +35,17 @@ def difference_counts(source: DataFrame, target: DataFrame, columns: Sequence[st
 def expand_counts(counts: DataFrame, columns: Sequence[str], count_col: str = "n",
                   chunk: int = EXPANSION_CHUNK) -> DataFrame:
     """Turn ``(row, n)`` into n copies of the row, in chunks of at most ``chunk`` copies that are
-    hash-spread across partitions."""
+    dealt out across partitions."""
     cols = list(columns)
     n = F.col(count_col)
     chunks = counts.select(
         *cols, n.alias("_n"), F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk).cast("int"))).alias("_chunk")
     ).select(*cols, F.least(F.lit(chunk), F.col("_n") - F.col("_chunk") * chunk).alias("_copies"), "_chunk")
-    spread = chunks.repartition(*[F.col(c) for c in cols], F.col("_chunk"))
+    # Round-robin over an explicit partition count: chunks of one row land in different tasks,
+    # and adaptive execution does not merge these small rows back into one task that would then
+    # emit every copy of a hot row by itself.
+    parts = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = chunks.repartition(parts)
     return spread.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("_copy")).drop("_copy")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tablesync.operators import messages as M
 from tablesync.plans.loads import stage
+from tablesync.sources.json_lines import spread
 from tablesync.sources.messages import MessageSource, read_messages
 from tablesync.tables import table_path
 from tablesync.workspace import new_run_dir
@@ -22,7 +23,7 @@ def message_log(spark: SparkSession, data_dir: str) -> MessageSource:
 
 
 def decoded_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.decode(read_messages(spark, message_log(spark, data_dir)))
+    return M.decode(spread(read_messages(spark, message_log(spark, data_dir))))
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:

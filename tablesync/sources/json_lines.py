@@ -26,6 +26,15 @@ def read_line_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy parsing when the scan gave fewer partitions
+    than the cluster runs in parallel (a few large files); a many-file input is left as it is."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def split_events(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """One row per event with ``elem`` (position in an array line, else 0) and ``event_text``.
 
@@ -39,7 +48,7 @@ def split_events(lines: DataFrame, line_col: str = "line") -> DataFrame:
         .when(line.rlike(r"^\s*\["), F.from_json(line, T.ArrayType(T.StringType())))
         .otherwise(F.array(line))
     )
-    return lines.where(~is_blank(line)).select(
+    return spread(lines.where(~is_blank(line))).select(
         "*", F.posexplode(elements).alias("elem", "event_text")
     )
 
@@ -76,7 +85,7 @@ def quarantine(lines: DataFrame, line_col: str = "line") -> DataFrame:
     good = is_strict_json(line) & (
         kind.startswith("OBJECT") | (kind.startswith("ARRAY") & all_objects)
     )
-    return lines.where(~is_blank(line) & ~F.coalesce(good, F.lit(False)))
+    return spread(lines).where(~is_blank(line) & ~F.coalesce(good, F.lit(False)))
 
 
 def scan_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
