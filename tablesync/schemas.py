@@ -100,3 +100,43 @@ MESSAGE = T.StructType(
         T.StructField("timestampType", T.IntegerType()),
     ]
 )
+
+# Console lines of the message consumer.
+LOG_LINE = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("text", T.StringType()),
+    ]
+)
+
+# Flat user rows landed from the activity topic.
+LANDED_USER = T.StructType(
+    [T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType())]
+    + [T.StructField(f, T.StringType()) for f in USER_FIELDS]
+)
+
+# Records and dead letters per topic and time window.
+WINDOW_COUNTS = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("n_messages", T.LongType()),
+        T.StructField("n_bad", T.LongType()),
+        T.StructField("error_rate", T.DoubleType()),
+    ]
+)
+
+# Dead letters: raw bytes with the reason they could not be decoded.
+DEAD_LETTER = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("key", T.BinaryType()),
+        T.StructField("value", T.BinaryType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)

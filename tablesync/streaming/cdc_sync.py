@@ -47,3 +47,22 @@ def cdc_stream_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in range(2):
         run_replica_sync(spark, change_stream(spark, data_dir), state, f"{run}/checkpoint")
     return cdc.soft_view(state.read())
+
+
+# The final replica: per key the latest create, update or snapshot image, deleted once ever deleted.
+CDC_STREAM_SYNC_SQL = """
+WITH feed AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY change_seq) AS copy FROM user_changes
+                 WHERE source.db = 'appdb' AND source."table" = 'users') WHERE copy = 1
+), keyed AS (
+  SELECT CASE WHEN op IN ('c', 'u', 'r') THEN after.user_id WHEN op = 'd' THEN before.user_id END AS user_id, *
+  FROM feed
+)
+SELECT user_id,
+       arg_max(after, change_seq) FILTER (WHERE op IN ('c', 'u', 'r') AND after IS NOT NULL).login AS login,
+       arg_max(after, change_seq) FILTER (WHERE op IN ('c', 'u', 'r') AND after IS NOT NULL).gravatar_id AS gravatar_id,
+       arg_max(after, change_seq) FILTER (WHERE op IN ('c', 'u', 'r') AND after IS NOT NULL).avatar_url AS avatar_url,
+       arg_max(after, change_seq) FILTER (WHERE op IN ('c', 'u', 'r') AND after IS NOT NULL).url AS url,
+       bool_or(op = 'd') AS deleted
+FROM keyed WHERE user_id IS NOT NULL AND op IN ('c', 'u', 'r', 'd') GROUP BY user_id
+"""

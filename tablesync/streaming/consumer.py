@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.operators import messages as M
-from tablesync.schemas import ACTIVITY_EVENT
+from tablesync.schemas import ACTIVITY_EVENT, DEAD_LETTER, LANDED_USER, LOG_LINE, WINDOW_COUNTS
 from tablesync.sources.messages import MessageSource, stream_messages
 from tablesync.sources.stores import VersionedTable
 from tablesync.streaming.runner import each_batch, run_available, to_files
@@ -47,8 +47,8 @@ def run_decoder(spark: SparkSession, source: MessageSource, out_dir: str, checkp
 def run_console_consumer(spark: SparkSession, source: MessageSource, topic: str | None, run_dir: str) -> None:
     """The consumer job: log lines of good records to ``run_dir/log``, dead letters to
     ``run_dir/dead_letters``, progress in ``run_dir/checkpoint``."""
-    lines_t = VersionedTable(spark, f"{run_dir}/log")
-    dead_t = VersionedTable(spark, f"{run_dir}/dead_letters")
+    lines_t = VersionedTable(spark, f"{run_dir}/log", LOG_LINE)
+    dead_t = VersionedTable(spark, f"{run_dir}/dead_letters", DEAD_LETTER)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -63,8 +63,8 @@ def run_console_consumer(spark: SparkSession, source: MessageSource, topic: str
 def run_activity_ingest(spark: SparkSession, source: MessageSource, run_dir: str,
                         topic: str = "codehub.activity") -> None:
     """Flat user rows of the activity topic into ``run_dir/landing``; dead letters apart."""
-    landing_t = VersionedTable(spark, f"{run_dir}/landing")
-    dead_t = VersionedTable(spark, f"{run_dir}/dead_letters")
+    landing_t = VersionedTable(spark, f"{run_dir}/landing", LANDED_USER)
+    dead_t = VersionedTable(spark, f"{run_dir}/dead_letters", DEAD_LETTER)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -115,7 +115,7 @@ def consume_topic(spark: SparkSession, data_dir: str, topic: str = "corehub.appd
     run = new_run_dir(spark, "consume_topic")
     for _ in range(2):
         run_console_consumer(spark, _log(data_dir), topic, run)
-    return VersionedTable(spark, f"{run}/log").read().select("partition", "offset", "line_no", "text")
+    return VersionedTable(spark, f"{run}/log", LOG_LINE).read().select("partition", "offset", "line_no", "text")
 
 
 def ingest_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,14 +123,14 @@ def ingest_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "ingest_activity_stream")
     for _ in range(2):
         run_activity_ingest(spark, _log(data_dir), run)
-    return VersionedTable(spark, f"{run}/landing").read()
+    return VersionedTable(spark, f"{run}/landing", LANDED_USER).read()
 
 
 def message_counts_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records and dead letters per topic and minute, as a streaming aggregation over event-time
     windows. No watermark: a late record still counts in its window."""
     run = new_run_dir(spark, "message_counts_per_minute")
-    snapshot = VersionedTable(spark, f"{run}/counts")
+    snapshot = VersionedTable(spark, f"{run}/counts", WINDOW_COUNTS)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         snapshot.replace(batch, number=batch_id + 1)
@@ -138,3 +138,8 @@ def message_counts_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = M.counts_per_window(M.decode(topic_stream(spark, _log(data_dir))))
     run_available(each_batch(counts, write_batch, f"{run}/checkpoint", output_mode="complete"))
     return snapshot.read()
+
+
+STREAM_SOURCE_SQL = """
+SELECT topic, partition, "offset", key, value, timestamp FROM broker_messages WHERE topic = 'codehub.activity'
+"""

@@ -6,11 +6,12 @@ from __future__ import annotations
 import pytest
 
 from tablesync.plans import cdc, messages, users
+from tablesync.streaming import cdc_sync, consumer
 from tests.conftest import bag, duck_over
 
 CASES = [
     (module, name.lower()[: -len("_SQL")])
-    for module in (users, cdc, messages)
+    for module in (users, cdc, messages, consumer, cdc_sync)
     for name in dir(module)
     if name.endswith("_SQL") and hasattr(module, name.lower()[: -len("_SQL")])
 ]
