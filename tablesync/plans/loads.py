@@ -7,7 +7,8 @@ segment of the target, and finally drops the tag.
 
 Document target: user_id is unique. A missing row is appended only for a user_id the target does
 not hold, and only the user's earliest row; other missing rows are rejected as duplicate keys or
-for a missing required field. Relational target: no key, so every missing row that meets the
+for a missing required field. The tag marks the staged rows of the load; documents are appended
+without it, so dropping the tag only rewrites stored documents that still carry one. Relational target: no key, so every missing row that meets the
 column rules (login present, text at most 255 characters) is appended, repeats included; the
 comparison only looks at the target's rows tagged with this batch id.
 """
@@ -108,9 +109,15 @@ def repair_documents(batch: DataFrame, order: Sequence[str], target: VersionedTa
     report = LoadReport("doc_users", int(n_missing), int(n_appended), rejected_path)
     _write_report(spark, f"{run_dir}/reports/doc_users", report)
 
-    target.append(appended.select(document_id(batch_id).alias("_id"), *USER_FIELDS, TAG_COLUMN,
-                                  F.lit(None).cast("boolean").alias("deleted")))
-    if drop_tag:
+    # The tag marks this load's rows while they are compared; the collection keeps no tag. New
+    # documents go in untagged, and stored documents are rewritten only when some still carry a
+    # tag from an earlier load (a pushed-down null test, so untagged files are skipped cheaply).
+    new_docs = appended.select(document_id(batch_id).alias("_id"), *USER_FIELDS,
+                               F.lit(None).cast("boolean").alias("deleted"))
+    if not drop_tag:
+        new_docs = new_docs.withColumn(TAG_COLUMN, F.lit(batch_id))
+    target.append(new_docs)
+    if drop_tag and stored.where(F.col(TAG_COLUMN).isNotNull()).limit(1).count() > 0:
         target.replace(target.read().drop(TAG_COLUMN))
 
     out = stored.select(*USER_FIELDS, "deleted", F.lit(False).alias("appended")).unionByName(

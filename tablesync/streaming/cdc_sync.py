@@ -1,10 +1,14 @@
 """Continuous replication: the change feed applied to the document replica as it arrives.
 
-Each micro-batch of changes is folded into the stored per-key state (see
-``tablesync.operators.cdc``) and the new state is written as the next version of the replica
-table, named by batch id. The fold is idempotent and order-free, so a batch replayed after a
-restart, a redelivered change or a late one leaves the replica as it would have been; deleted
-keys stay in the state so a late update cannot revive them.
+The per-key fold (see ``tablesync.operators.cdc``) runs as a Structured Streaming aggregation:
+Spark's state store keeps one fold row per key, so a micro-batch touches only the keys it
+changes, and in update mode it emits just those keys' new rows. Each batch appends them to the
+replica table as a segment named by its batch id (a replayed batch rewrites its own segment), and
+every ``compact_every`` batches the segments are folded into one new base version. Reading the
+replica folds the live segments, so a key's newest row wins. The fold is idempotent and
+order-free, so redelivered, late or replayed changes leave the replica as it would have been, and
+deleted keys stay in the state so a late update cannot revive them. For very many keys, run the
+query with Spark's RocksDB state store provider.
 """
 
 from __future__ import annotations
@@ -21,16 +25,23 @@ from tablesync.workspace import new_run_dir
 STREAM_OPS = ("c", "u", "r")
 
 
-def run_replica_sync(spark: SparkSession, changes: DataFrame, state: VersionedTable, checkpoint: str,
-                     image_ops=STREAM_OPS, db: str = "appdb", table: str = "users") -> None:
-    """Fold every available change of ``changes`` (a stream) into ``state``."""
+def run_replica_sync(spark: SparkSession, changes: DataFrame, replica: VersionedTable, checkpoint: str,
+                     image_ops=STREAM_OPS, db: str = "appdb", table: str = "users",
+                     compact_every: int = 50) -> None:
+    """Fold every available change of ``changes`` (a stream) into ``replica``."""
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        previous = state.read() if state.exists() else None
-        state.replace(cdc.apply_changes(batch, image_ops, previous), number=batch_id + 1)
+    def write_batch(updated: DataFrame, batch_id: int) -> None:
+        replica.append(updated, number=2 * (batch_id + 1))
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            replica.replace(cdc.fold(replica.read()), number=2 * (batch_id + 1) + 1)
 
-    feed = cdc.users_feed(changes, db, table)
-    run_available(each_batch(feed, write_batch, checkpoint))
+    state = cdc.fold(cdc.to_state(cdc.users_feed(changes, db, table), image_ops))
+    run_available(each_batch(state, write_batch, checkpoint, output_mode="update"))
+
+
+def replica_state(replica: VersionedTable) -> DataFrame:
+    """The replica's fold state: the newest row per key across its live segments."""
+    return cdc.fold(replica.read())
 
 
 def change_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -46,7 +57,7 @@ def cdc_stream_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     state = VersionedTable(spark, f"{run}/replica_state", cdc.STATE_SCHEMA)
     for _ in range(2):
         run_replica_sync(spark, change_stream(spark, data_dir), state, f"{run}/checkpoint")
-    return cdc.soft_view(state.read())
+    return cdc.soft_view(replica_state(state))
 
 
 # The final replica: per key the latest create, update or snapshot image, deleted once ever deleted.

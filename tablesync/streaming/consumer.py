@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablesync.operators import messages as M
 from tablesync.schemas import ACTIVITY_EVENT, DEAD_LETTER, LANDED_USER, LOG_LINE, WINDOW_COUNTS
@@ -126,18 +127,36 @@ def ingest_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return VersionedTable(spark, f"{run}/landing", LANDED_USER).read()
 
 
+def run_window_counts(spark: SparkSession, source: MessageSource, table: VersionedTable, checkpoint: str,
+                      duration: str = "1 minute", compact_every: int = 50) -> None:
+    """Streaming counts per topic and window. In update mode a micro-batch emits only the windows
+    it changed; they are appended with their batch id, and reading keeps each window's newest row."""
+
+    def write_batch(updated: DataFrame, batch_id: int) -> None:
+        table.append(updated.withColumn("_batch", F.lit(batch_id).cast("long")), number=2 * (batch_id + 1))
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            table.replace(latest_windows(table.read()).withColumn("_batch", F.lit(batch_id).cast("long")),
+                          number=2 * (batch_id + 1) + 1)
+
+    counts = M.counts_per_window(M.decode(topic_stream(spark, source)), duration)
+    run_available(each_batch(counts, write_batch, checkpoint, output_mode="update"))
+
+
+def latest_windows(rows: DataFrame) -> DataFrame:
+    """Each (topic, window) once, with the counts of the newest batch that reported it."""
+    cols = [c for c in WINDOW_COUNTS.fieldNames() if c not in ("topic", "window_start")]
+    newest = F.max_by(F.struct(*cols), "_batch").alias("_row")
+    return rows.groupBy("topic", "window_start").agg(newest).select("topic", "window_start", "_row.*")
+
+
 def message_counts_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records and dead letters per topic and minute, as a streaming aggregation over event-time
     windows. No watermark: a late record still counts in its window."""
     run = new_run_dir(spark, "message_counts_per_minute")
-    snapshot = VersionedTable(spark, f"{run}/counts", WINDOW_COUNTS)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        snapshot.replace(batch, number=batch_id + 1)
-
-    counts = M.counts_per_window(M.decode(topic_stream(spark, _log(data_dir))))
-    run_available(each_batch(counts, write_batch, f"{run}/checkpoint", output_mode="complete"))
-    return snapshot.read()
+    schema = T.StructType(WINDOW_COUNTS.fields + [T.StructField("_batch", T.LongType())])
+    table = VersionedTable(spark, f"{run}/counts", schema)
+    run_window_counts(spark, _log(data_dir), table, f"{run}/checkpoint")
+    return latest_windows(table.read())
 
 
 STREAM_SOURCE_SQL = """

@@ -47,14 +47,14 @@ def test_replica_sync_across_restart_equals_batch(spark, sf_small):
 
     def run():
         stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(f"{root}/changes")
-        cdc_sync.run_replica_sync(spark, stream, state, f"{root}/checkpoint")
+        cdc_sync.run_replica_sync(spark, stream, state, f"{root}/checkpoint", compact_every=2)
 
     run()
     changes.where(F.col("ts_ms") > cut).write.parquet(f"{root}/changes/part=2")
     run()
     run()
     batch = cdc.soft_view(cdc.apply_changes(cdc.users_feed(changes), cdc_sync.STREAM_OPS))
-    assert bag(cdc.soft_view(state.read()).collect()) == bag(batch.collect())
+    assert bag(cdc.soft_view(cdc_sync.replica_state(state)).collect()) == bag(batch.collect())
 
 
 def test_ingest_matches_batch_decoding(spark, data_root):
@@ -72,3 +72,19 @@ def test_consume_topic_lines_once(spark, data_root):
     expected = M.log_lines(PM.decoded_log(spark, folder).where(F.col("topic") == "corehub.appdb.users"),
                            with_topic=False).collect()
     assert bag(got) == bag(expected)
+
+
+def test_window_counts_across_batches_keep_latest(spark):
+    root = tempfile.mkdtemp(prefix="tablesync-windows-")
+    t0 = datetime.datetime(2026, 3, 2, 0, 0, 10)
+    # Made-up records; the second part revisits the first part's minute (a late record).
+    first = [("a", 0, i, None, b"{}", t0, 0) for i in range(3)]
+    rest = [("a", 0, 3, None, b"{bad", t0, 0), ("a", 0, 4, None, b"1", t0 + datetime.timedelta(minutes=1), 0)]
+    source = MessageSource(path=f"{root}/topic", options={"recursiveFileLookup": "true"})
+    table = VersionedTable(spark, f"{root}/counts")
+    spark.createDataFrame(first, SCHEMA).write.parquet(f"{root}/topic/part=1")
+    consumer.run_window_counts(spark, source, table, f"{root}/checkpoint")
+    spark.createDataFrame(rest, SCHEMA).write.parquet(f"{root}/topic/part=2")
+    consumer.run_window_counts(spark, source, table, f"{root}/checkpoint")
+    got = consumer.latest_windows(table.read()).select("window_start", "n_messages", "n_bad").collect()
+    assert bag(got) == bag([(datetime.datetime(2026, 3, 2, 0, 0), 4, 1), (datetime.datetime(2026, 3, 2, 0, 1), 1, 0)])
