@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tablesync.operators import cdc
 from tablesync.schemas import DOC_USERS, USER_FIELDS
-from tablesync.sources.stores import VersionedTable
+from tablesync.sources.stores import VersionedTable, read_small_text, write_small_text
 from tablesync.tables import read_table, table_path
 from tablesync.workspace import new_run_dir
 
@@ -339,17 +339,23 @@ WHERE changed_at > TIMESTAMPTZ '2026-03-15 12:00:00+00'
 
 
 def _cursor_store_write(spark: SparkSession, path: str, cursor: dict) -> None:
-    spark.createDataFrame([(json.dumps(cursor),)], "cursor string").coalesce(1).write.mode("overwrite").text(path)
+    write_small_text(spark, f"{path}.json", json.dumps(cursor))
 
 
 def drain_log(spark: SparkSession, log: DataFrame, run_dir: str, batch_size: int = 1000,
               ts_col: str = "changed_at", id_col: str = "log_id") -> DataFrame:
     """Poll ``log`` in rounds of at most ``batch_size`` rows in ``(ts, id)`` order until a round
     reads nothing. Each round's rows are written with their round number, then the cursor moves
-    to the last row read and is stored; returns every row read with its round."""
+    to the last row read and is stored; a restarted drain resumes from the stored cursor. Returns
+    every row read with its round."""
     out = VersionedTable(spark, f"{run_dir}/rounds")
-    cursor_ts, cursor_id = dt.datetime(1, 1, 1), -(2**63)
-    round_no = 0
+    cursor_path = f"{run_dir}/cursor"
+    stored = read_small_text(spark, f"{cursor_path}.json")
+    if stored:
+        saved = json.loads(stored)
+        round_no, cursor_ts, cursor_id = saved["round"], dt.datetime.fromisoformat(saved[ts_col]), saved[id_col]
+    else:
+        round_no, cursor_ts, cursor_id = 0, dt.datetime(1, 1, 1), -(2**63)
     while True:
         round_no += 1
         rows = (
@@ -363,8 +369,7 @@ def drain_log(spark: SparkSession, log: DataFrame, run_dir: str, batch_size: int
         if last is None:
             break
         cursor_ts, cursor_id = last[0], last[1]
-        _cursor_store_write(spark, f"{run_dir}/cursor/round={round_no}",
-                            {"round": round_no, ts_col: cursor_ts.isoformat(), id_col: cursor_id})
+        _cursor_store_write(spark, cursor_path, {"round": round_no, ts_col: cursor_ts.isoformat(), id_col: cursor_id})
     return out.read()
 
 

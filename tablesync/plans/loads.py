@@ -31,7 +31,7 @@ from tablesync.operators.contracts import (
 from tablesync.operators.setops import difference_counts, expand_counts
 from tablesync.operators.shape import filter_by_tag, tag_batch, to_relational
 from tablesync.schemas import DEFAULT_BATCH_ID, TAG_COLUMN, USER_FIELDS
-from tablesync.sources.stores import VersionedTable
+from tablesync.sources.stores import VersionedTable, write_small_text
 
 SQL_FIELDS = ["user_id", "login", "gravatar_ID", "avatar_url", "url"]
 
@@ -59,7 +59,7 @@ def report_frame(spark: SparkSession, reports: Sequence[LoadReport]) -> DataFram
 
 
 def _write_report(spark: SparkSession, path: str, report: LoadReport) -> None:
-    spark.createDataFrame([(json.dumps(report.__dict__),)], "report string").write.mode("overwrite").text(path)
+    write_small_text(spark, f"{path}.json", json.dumps(report.__dict__))
 
 
 def stage(df: DataFrame, path: str) -> DataFrame:

@@ -51,6 +51,30 @@ def list_dir_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
 
 
+def write_small_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file (a cursor, a report) straight through the file system, without a
+    Spark job; the file is replaced if it exists."""
+    fs, jpath = _fs_and_path(spark, path)
+    out = fs.create(jpath, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_small_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file written by ``write_small_text``; None when it does not exist."""
+    fs, jpath = _fs_and_path(spark, path)
+    if not fs.exists(jpath):
+        return None
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(jpath)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 

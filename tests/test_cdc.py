@@ -121,3 +121,18 @@ def test_relay_pairs_updates(spark, sf_small):
         assert value["op"] == r.op
         if r.op == "u" and r.before_log_id is not None and r.after_log_id is not None:
             assert value["before"]["user_id"] == value["after"]["user_id"]
+
+
+def test_drain_resumes_from_stored_cursor(spark, sf_small):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    log = PC.read_table(spark, sf_small, "user_log_after")
+    run = tempfile.mkdtemp(prefix="tablesync-drain-")
+    cut = log.agg(F.percentile_approx(F.unix_micros("changed_at"), 0.5)).first()[0]
+    early = log.where(F.unix_micros("changed_at") <= cut)
+    first = PC.drain_log(spark, early, run, batch_size=10)
+    assert first.count() == early.count()
+    resumed = PC.drain_log(spark, log, run, batch_size=10)
+    assert bag(resumed.select("log_id").collect()) == bag(log.select("log_id").collect())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import datetime
 import json
 
 import pytest
@@ -17,8 +18,6 @@ SCHEMA = "topic string, partition int, offset bigint, key binary, value binary,
 
 def _log(spark, values):
     """Made-up records: one per value, offsets 0.., key 'k' except for the last record."""
-    import datetime
-
     ts = datetime.datetime(2026, 3, 2, 0, 0, 0)
     rows = [("t", 0, i, (b"k" if i < len(values) - 1 else None), v, ts, 0) for i, v in enumerate(values)]
     return spark.createDataFrame(rows, SCHEMA)
@@ -103,3 +102,70 @@ def test_counts_per_minute_match_batch(spark, data_root):
     batch = M.counts_per_window(PM.decoded_log(spark, folder)).collect()
     assert bag(streamed) == bag(batch)
     assert sum(r.n_messages for r in streamed) == spark.read.parquet(f"{folder}/broker_messages.parquet").count()
+
+
+def _python_decode(r):
+    """Brute-force decoding of one record with Python's strict json module."""
+
+    def strict(t):
+        def pairs(p):
+            if len({k for k, _ in p}) != len(p):
+                raise ValueError("repeated name")
+            return dict(p)
+
+        def no_constants(x):
+            raise ValueError(x)
+
+        return json.loads(t, object_pairs_hook=pairs, parse_constant=no_constants)
+
+    key, value = r.key, r.value
+    key_text = reason = None
+    if key:
+        try:
+            key_text = bytes(key).decode("utf-8")
+        except UnicodeDecodeError:
+            reason = "key_not_utf8"
+    decoded = None
+    if value:
+        try:
+            text = bytes(value).decode("utf-8")
+            try:
+                if text.strip(" \t\n\r") != text.strip():
+                    raise ValueError("space")
+                decoded = (text, strict(text))
+            except ValueError:
+                reason = reason or "value_not_json"
+        except UnicodeDecodeError:
+            reason = reason or "value_not_utf8"
+    return key_text, decoded, reason
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_envelopes_and_dead_letters_match_python(spark, data_root, folder):
+    path = f"{data_root}/{folder}"
+    raw = spark.read.parquet(f"{path}/broker_messages.parquet").collect()
+    envelopes, dead, parsed = [], [], []
+    for r in raw:
+        key_text, decoded, reason = _python_decode(r)
+        millis = int(r.timestamp.replace(tzinfo=datetime.timezone.utc).timestamp() * 1000 // 1) if r.timestamp else None
+        envelopes.append((r.topic, r.partition, r.offset, key_text, decoded[0] if decoded else None, millis))
+        if reason:
+            dead.append((r.topic, r.partition, r.offset, reason))
+        if r.topic.startswith("corehub.") and decoded and isinstance(decoded[1], dict):
+            env = decoded[1].get("payload") if isinstance(decoded[1].get("payload"), dict) else decoded[1]
+            if "op" in env:
+                def as_int(v):
+                    return v if isinstance(v, int) and not isinstance(v, bool) else None
+
+                def sub(o, k):
+                    return o.get(k) if isinstance(o, dict) else None
+
+                source = sub(env, "source")
+                table = sub(source, "table")
+                parsed.append((r.topic, r.partition, r.offset, env["op"] if isinstance(env["op"], str) else None,
+                               as_int(sub(sub(env, "before"), "user_id")), as_int(sub(sub(env, "after"), "user_id")),
+                               sub(source, "db"), table if isinstance(table, str) else "",
+                               as_int(sub(source, "ts_ms")), as_int(env.get("ts_ms"))))
+    assert bag(PM.message_envelope(spark, path).collect()) == bag(envelopes)
+    assert bag(PM.isolate_bad_messages(spark, path).select("topic", "partition", "offset", "reason").collect()) == bag(dead)
+    assert bag(PM.cdc_parse(spark, path).collect()) == bag(parsed)
