@@ -446,3 +446,41 @@ def trigger_log_relay(spark: SparkSession, data_dir: str) -> DataFrame:
         if last is not None:
             _cursor_store_write(spark, f"{run}/cursor/{name}", {"changed_at": last[0].isoformat(), "log_id": last[1]})
     return published
+
+
+def replica_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The document replica checked against the state the change feed implies (soft deletes,
+    snapshot reads counted as creates), per user id: missing from the replica, extra in it,
+    deleted flag differing, fields differing, or the same."""
+    state = cdc.soft_view(cdc.apply_changes(users_feed(spark, data_dir), HARD_OPS))
+    feed = state.select(F.col("user_id").cast("string").alias("user_id"), *USER_FIELDS[1:], "deleted")
+    docs = read_table(spark, data_dir, "doc_users").select(
+        "user_id", *USER_FIELDS[1:], F.coalesce("deleted", F.lit(False)).alias("deleted"))
+    f, d = feed.alias("f"), docs.alias("d")
+    same_fields = F.lit(True)
+    for c in USER_FIELDS[1:]:
+        same_fields = same_fields & F.col(f"f.{c}").eqNullSafe(F.col(f"d.{c}"))
+    status = (
+        F.when(F.col("d.user_id").isNull(), "missing")
+        .when(F.col("f.user_id").isNull(), "extra")
+        .when(F.col("f.deleted") != F.col("d.deleted"), "deleted_differs")
+        .when(~same_fields, "changed")
+        .otherwise("same")
+    )
+    return f.join(d, F.col("f.user_id") == F.col("d.user_id"), "full").select(
+        F.coalesce(F.col("f.user_id"), F.col("d.user_id")).alias("user_id"), status.alias("status")
+    )
+
+
+REPLICA_DRIFT_SQL = _with_feed(_state_sql(HARD_OPS) + """
+, f AS (SELECT CAST(user_id AS VARCHAR) AS user_id, image.login AS login, image.gravatar_id AS gravatar_id,
+               image.avatar_url AS avatar_url, image.url AS url, delete_seq IS NOT NULL AS deleted FROM state)
+SELECT coalesce(f.user_id, d.user_id) AS user_id,
+       CASE WHEN d.user_id IS NULL THEN 'missing'
+            WHEN f.user_id IS NULL THEN 'extra'
+            WHEN f.deleted <> coalesce(d.deleted, false) THEN 'deleted_differs'
+            WHEN f.login IS DISTINCT FROM d.login OR f.gravatar_id IS DISTINCT FROM d.gravatar_id
+              OR f.avatar_url IS DISTINCT FROM d.avatar_url OR f.url IS DISTINCT FROM d.url THEN 'changed'
+            ELSE 'same' END AS status
+FROM f FULL OUTER JOIN doc_users d ON f.user_id = d.user_id
+""")

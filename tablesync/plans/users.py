@@ -641,3 +641,34 @@ DATA_QUALITY_METRICS_SQL = _with_flat(
         for c in USER_FIELDS
     )
 )
+
+
+def late_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hourly archive file: events landed, how many landed after their creation hour, and the
+    longest delay in hours, so late or replayed archive hours can be spotted."""
+    events = read_table(spark, data_dir, "activity_events")
+    landed = landing_time("source_file")
+    delay = (F.unix_seconds(landed) - F.unix_seconds(F.date_trunc("hour", "created_at"))) / 3600
+    return (
+        events.select("source_file", landed.alias("landed_at"), delay.alias("delay"))
+        .groupBy("source_file", "landed_at")
+        .agg(
+            F.count(F.lit(1)).alias("n_events"),
+            F.count_if(F.col("delay") > 0).alias("n_late"),
+            F.max("delay").cast("bigint").alias("max_delay_hours"),
+        )
+    )
+
+
+LATE_LANDINGS_SQL = r"""
+WITH e AS (
+  SELECT source_file,
+         strptime(regexp_extract(source_file, '(\d{4}-\d{2}-\d{2}-\d{1,2})', 1), '%Y-%m-%d-%-H') AS landed_at,
+         date_trunc('hour', created_at) AS created_hour
+  FROM activity_events
+)
+SELECT source_file, landed_at, count(*) AS n_events,
+       count(*) FILTER (WHERE landed_at > created_hour) AS n_late,
+       CAST(max(epoch(landed_at) - epoch(created_hour)) / 3600 AS BIGINT) AS max_delay_hours
+FROM e GROUP BY source_file, landed_at
+"""
