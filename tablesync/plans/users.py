@@ -61,6 +61,11 @@ FROM activity_events
 """
 
 
+# Rows the relational table accepts: login present, text columns at most 255 characters.
+_RELATIONAL_OK = """login IS NOT NULL AND length(login) <= 255 AND coalesce(length(gravatar_id), 0) <= 255
+  AND coalesce(length(avatar_url), 0) <= 255 AND coalesce(length(url), 0) <= 255"""
+
+
 def _with_flat(body: str) -> str:
     return f"WITH flat AS ({FLAT_BATCH_SQL})\n{body}"
 
@@ -303,6 +308,28 @@ def reconcile_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_frame(spark, [sql_report, doc_report])
 
 
+RECONCILE_ALL_SQL = _with_flat(f"""
+, sql_missing AS (
+  SELECT CAST(user_id AS BIGINT) AS user_id, login, gravatar_id, avatar_url, url FROM flat
+  EXCEPT ALL
+  SELECT user_id, login, gravatar_ID, avatar_url, url FROM sql_users WHERE spark_temp = 'spark_write'
+), doc_missing AS (
+  SELECT user_id, login, gravatar_id, avatar_url, url FROM flat
+  EXCEPT ALL
+  SELECT user_id, login, gravatar_id, avatar_url, url FROM doc_users
+), firsts AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY created_at, event_id) AS rn
+  FROM flat WHERE user_id IS NOT NULL AND login IS NOT NULL AND user_id NOT IN (SELECT user_id FROM doc_users)
+), counts AS (
+  SELECT 'sql_users' AS target, (SELECT count(*) FROM sql_missing) AS n_missing,
+         (SELECT count(*) FROM sql_missing WHERE {_RELATIONAL_OK}) AS n_appended
+  UNION ALL
+  SELECT 'doc_users', (SELECT count(*) FROM doc_missing), (SELECT count(*) FROM firsts WHERE rn = 1)
+)
+SELECT target, n_missing, n_appended, n_missing - n_appended AS n_rejected FROM counts
+""")
+
+
 def etl_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship load: JSON lines read with the declared schema, tagged, flattened, reconciled
     against the document collection and repaired. Returns the collection after repair."""
@@ -435,10 +462,10 @@ def sink_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one batch, computed once, to both targets; rows written and refused per target."""
     run = new_run_dir(spark, "sink_fanout")
     batch = stage(activity_batch(spark, data_dir), f"{run}/stage/batch")
-    n_batch = batch.count()
     sql_t, doc_t = sql_target(spark, data_dir, run), doc_target(spark, data_dir, run)
     accepted, _ = accepted_relational(batch)
-    sql_t.append(add_tag(accepted, DEFAULT_BATCH_ID))
+    accepted = stage(add_tag(accepted, DEFAULT_BATCH_ID), f"{run}/stage/sql_accepted")
+    sql_t.append(accepted)
     new = stage(new_documents(batch, doc_t.read(), BATCH_ORDER), f"{run}/stage/new_documents")
     doc_t.append(
         add_tag(new, DEFAULT_BATCH_ID).select(
@@ -446,13 +473,26 @@ def sink_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(None).cast("boolean").alias("deleted"),
         )
     )
-    n_sql, n_doc = sql_t.read().count() - read_table(spark, data_dir, "sql_users").count(), new.count()
+    n_batch, n_sql, n_doc = batch.count(), accepted.count(), new.count()
     return spark.createDataFrame(
         [("sql_users", n_sql, n_batch - n_sql), ("doc_users", n_doc, n_batch - n_doc)],
         "target string, n_written bigint, n_rejected bigint",
     )
 
 
+SINK_FANOUT_SQL = _with_flat(f"""
+, firsts AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY created_at, event_id) AS rn
+  FROM flat WHERE user_id IS NOT NULL AND login IS NOT NULL AND user_id NOT IN (SELECT user_id FROM doc_users)
+)
+SELECT 'sql_users' AS target, count(*) FILTER (WHERE {_RELATIONAL_OK}) AS n_written,
+       count(*) FILTER (WHERE NOT ({_RELATIONAL_OK})) AS n_rejected FROM flat
+UNION ALL
+SELECT 'doc_users', (SELECT count(*) FROM firsts WHERE rn = 1), count(*) - (SELECT count(*) FROM firsts WHERE rn = 1)
+FROM flat
+""")
+
+
 def refresh_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recreate the relational table from its declared schema, loaded with the current batch."""
     run = new_run_dir(spark, "refresh_table")

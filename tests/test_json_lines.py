@@ -151,3 +151,94 @@ def test_lines_batch_orders_by_landing_hour(spark):
 
     got = df.select("p", landing_time("p").alias("t")).orderBy("t").collect()
     assert [r.p for r in got] == ["activity/2026-03-02-9/w.json", "activity/2026-03-02-10/w.json"]
+
+
+def _python_events(rows):
+    """(source_file, line_no, elem, actor dict or None) per event, read with Python's strict json."""
+
+    def strict(t):
+        def pairs(p):
+            if len({k for k, _ in p}) != len(p):
+                raise ValueError("repeated name")
+            return dict(p)
+
+        def no_constants(x):
+            raise ValueError(x)
+
+        return json.loads(t, object_pairs_hook=pairs, parse_constant=no_constants)
+
+    for r in rows:
+        if r.line.strip() == "":
+            continue
+        try:
+            if r.line.strip(" \t\n\r") != r.line.strip():
+                raise ValueError("space")
+            value = strict(r.line)
+        except ValueError:
+            yield r.source_file, r.line_no, 0, None, False
+            continue
+        for i, e in enumerate(value if isinstance(value, list) else [value]):
+            yield r.source_file, r.line_no, i, e, True
+
+
+def test_etl_users_matches_python(spark, data_root):
+    import re
+
+    folder = f"{data_root}/odd"
+    lines = spark.read.parquet(f"{folder}/activity_lines.parquet").collect()
+    docs = spark.read.parquet(f"{folder}/doc_users.parquet").collect()
+
+    def text(v):
+        if v is None:
+            return None
+        return v if isinstance(v, str) else json.dumps(v, separators=(",", ":"))
+
+    batch = []
+    for source_file, line_no, elem, event, _ in _python_events(lines):
+        actor = event.get("actor") if isinstance(event, dict) else None
+        actor = actor if isinstance(actor, dict) else {}
+        aid = actor.get("id")
+        uid = str(aid) if isinstance(aid, int) and not isinstance(aid, bool) and -(2**63) <= aid < 2**63 else None
+        m = re.search(r"(\d{4}-\d{2}-\d{2})-(\d{1,2})(?:/|\.|$)", source_file)
+        order = (m.group(1), int(m.group(2)), line_no, elem, source_file)
+        batch.append((order, (uid, text(actor.get("login")), text(actor.get("gravatar_id")),
+                              text(actor.get("avatar_url")), text(actor.get("url")))))
+    stored_ids = {d.user_id for d in docs}
+    firsts = {}
+    for order, row in sorted(batch, key=lambda x: (x[0], tuple("" if v is None else v for v in x[1]))):
+        if row[0] is not None and row[1] is not None and row[0] not in stored_ids and row[0] not in firsts:
+            firsts[row[0]] = row
+    expected = [(d.user_id, d.login, d.gravatar_id, d.avatar_url, d.url, d.deleted, False) for d in docs]
+    expected += [(*row, None, True) for row in firsts.values()]
+    assert bag(users.etl_users(spark, folder).collect()) == bag(expected)
+
+
+def test_check_types_matches_python(spark, data_root):
+    folder = f"{data_root}/odd"
+    lines = spark.read.parquet(f"{folder}/activity_lines.parquet").collect()
+
+    def kind(v):
+        if v is None:
+            return "null"
+        if isinstance(v, bool):
+            return "boolean"
+        if isinstance(v, (int, float)):
+            return "number"
+        return {str: "string", list: "array", dict: "object"}[type(v)]
+
+    expected = []
+    for source_file, line_no, elem, event, valid in _python_events(lines):
+        if not valid or not isinstance(event, dict) or not isinstance(event.get("actor"), dict):
+            continue
+        actor = event["actor"]
+        for field in ("id", "login", "gravatar_id", "url", "avatar_url"):
+            if field not in actor:
+                continue
+            v = actor[field]
+            if field == "id":
+                ok = isinstance(v, int) and not isinstance(v, bool) and -(2**63) <= v < 2**63
+            else:
+                ok = isinstance(v, str)
+            if not ok:
+                expected.append((source_file, line_no, elem, field, kind(v)))
+    assert bag(users.check_types(spark, folder).collect()) == bag(expected)
