@@ -46,3 +46,17 @@ def test_required_fields_per_contract(spark):
     df = _batch(spark, [(1, 1, None, None, "", "", ""), (2, 1, "2", "", "", "", "")])
     got = C.check_required(df, [C.DOCUMENT_USERS, C.RELATIONAL_USERS]).collect()
     assert bag(got) == bag([(1, "document", "user_id"), (1, "document", "login"), (1, "relational", "login")])
+
+
+def test_named_rules(spark):
+    import dataclasses
+
+    contract = dataclasses.replace(
+        C.RELATIONAL_USERS,
+        rules=(("positive_id", F.col("user_id").cast("bigint") > 0),
+               ("https_url", F.col("url").startswith("https://"))),
+    )
+    df = _batch(spark, [(1, 1, "5", "a", "", "", "https://x"), (2, 1, "-3", "b", "", "", "http://x"),
+                        (3, 1, None, "c", "", "", None)])
+    got = df.select("event_id", C.failed_rules(contract).alias("r")).collect()
+    assert bag(got) == bag([(1, []), (2, ["rule:positive_id", "rule:https_url"]), (3, [])])
