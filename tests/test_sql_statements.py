@@ -1,5 +1,6 @@
-"""Every job with a reference statement (a ``<NAME>_SQL`` constant beside it) returns exactly the
-rows DuckDB computes from the same tables, as multisets, on the regular and the odd tables."""
+"""Every job with a SQL statement of its result (a ``<NAME>_SQL`` constant beside it) returns
+exactly the rows DuckDB computes from the same tables, as multisets, on the regular and the odd
+tables."""
 
 from __future__ import annotations
 
@@ -19,7 +20,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("module,job", CASES, ids=[j for _, j in CASES])
-def test_job_matches_reference_sql(spark, data_root, folder, module, job):
+def test_job_matches_its_sql(spark, data_root, folder, module, job):
     path = f"{data_root}/{folder}"
     got = bag(getattr(module, job)(spark, path).collect())
     expected = bag(duck_over(path).sql(getattr(module, f"{job.upper()}_SQL")).fetchall())
