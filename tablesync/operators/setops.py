@@ -14,10 +14,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablesync.operators.joins import join_small
+
 # Largest number of copies of one row that a single task emits.
 EXPANSION_CHUNK = 100_000
 
 
+def rows_for_keys(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The target rows that can cancel batch rows: those whose ``key`` occurs in the batch, plus
+    rows with a null key (null matches null in the comparison). Rows of other keys only ever
+    count as extras, so a batch-versus-target difference can skip them; the batch's distinct keys
+    are broadcast when their number is checked to be small, keeping the target scan map-only."""
+    keys = batch.select(key).where(F.col(key).isNotNull()).distinct()
+    matched = join_small(target, keys, key, "left_semi")
+    return matched.unionByName(target.where(F.col(key).isNull()))
+
+
 def signed_counts(source: DataFrame, target: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per distinct row: ``n`` = copies in source minus copies in target."""
     cols = list(columns)

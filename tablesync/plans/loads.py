@@ -28,7 +28,7 @@ from tablesync.operators.contracts import (
     enforce_unique,
     failed_rules,
 )
-from tablesync.operators.setops import difference_counts, expand_counts
+from tablesync.operators.setops import difference_counts, expand_counts, rows_for_keys
 from tablesync.operators.shape import filter_by_tag, tag_batch, to_relational
 from tablesync.schemas import DEFAULT_BATCH_ID, TAG_COLUMN, USER_FIELDS
 from tablesync.sources.stores import VersionedTable, write_small_text
@@ -84,8 +84,9 @@ def repair_documents(batch: DataFrame, order: Sequence[str], target: VersionedTa
     target and repair it. Returns the collection after repair with ``deleted`` and ``appended``."""
     spark = batch.sparkSession
     stored = target.read()
+    relevant = rows_for_keys(stored.select(*USER_FIELDS), batch, "user_id")
     missing = stage(
-        difference_counts(batch.select(*USER_FIELDS), stored.select(*USER_FIELDS), USER_FIELDS),
+        difference_counts(batch.select(*USER_FIELDS), relevant, USER_FIELDS),
         f"{run_dir}/stage/doc_missing",
     )
     candidates = batch.where(F.col("user_id").isNotNull() & F.col("login").isNotNull())

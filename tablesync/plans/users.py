@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tablesync.functions.files import landing_time
 from tablesync.operators import contracts as C
-from tablesync.operators.setops import difference_counts, expand_counts, missing_summary as summarize
+from tablesync.operators.setops import difference_counts, expand_counts, rows_for_keys
+from tablesync.operators.setops import missing_summary as summarize
 from tablesync.operators.shape import (
     align_columns as align,
     cast_key as add_numeric_key,
@@ -226,8 +227,9 @@ def _doc_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def except_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch rows the document target lacks, repeats counted."""
-    counts = difference_counts(activity_batch(spark, data_dir), _doc_fields(spark, data_dir), USER_FIELDS)
-    return expand_counts(counts, USER_FIELDS)
+    batch = activity_batch(spark, data_dir)
+    target = rows_for_keys(_doc_fields(spark, data_dir), batch, "user_id")
+    return expand_counts(difference_counts(batch, target, USER_FIELDS), USER_FIELDS)
 
 
 EXCEPT_ALL_SQL = _with_flat("""
@@ -239,7 +241,9 @@ SELECT user_id, login, gravatar_id, avatar_url, url FROM doc_users
 
 def missing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the load is complete in the document target, and how many rows are missing."""
-    return summarize(difference_counts(activity_batch(spark, data_dir), _doc_fields(spark, data_dir), USER_FIELDS))
+    batch = activity_batch(spark, data_dir)
+    target = rows_for_keys(_doc_fields(spark, data_dir), batch, "user_id")
+    return summarize(difference_counts(batch, target, USER_FIELDS))
 
 
 MISSING_SUMMARY_SQL = f"SELECT count(*) AS n_missing, count(*) = 0 AS is_complete FROM ({EXCEPT_ALL_SQL}) d"

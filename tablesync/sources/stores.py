@@ -51,6 +51,13 @@ def list_dir_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
 
 
+def _glob_parent_names(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the folders holding the files that match a glob pattern."""
+    fs, jpath = _fs_and_path(spark, pattern)
+    found = fs.globStatus(jpath)
+    return [s.getPath().getParent().getName() for s in found] if found is not None else []
+
+
 def write_small_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (a cursor, a report) straight through the file system, without a
     Spark job; the file is replaced if it exists."""
@@ -88,13 +95,13 @@ class VersionedTable:
     fmt: str = "parquet"
 
     def _segments(self) -> list[tuple[int, str, str, bool]]:
+        """(number, kind, path, committed) of every segment, from two listings of the root."""
+        committed = set(_glob_parent_names(self.spark, f"{self.root}/seg-*/_SUCCESS"))
         out = []
         for name in list_dir_names(self.spark, self.root):
             m = _SEGMENT.match(name)
             if m:
-                path = f"{self.root}/{name}"
-                done = path_exists(self.spark, f"{path}/_SUCCESS")
-                out.append((int(m.group(1)), m.group(2), path, done))
+                out.append((int(m.group(1)), m.group(2), f"{self.root}/{name}", name in committed))
         return sorted(out)
 
     def live_paths(self) -> list[str]:
