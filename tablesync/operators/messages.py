@@ -11,7 +11,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.functions.json import integer_member, is_strict_json, is_truthy, json_type, member, parse, schema_of
+from tablesync.functions.json import (
+    integer_member,
+    is_strict_json,
+    is_truthy,
+    json_type,
+    member,
+    parse,
+    schema_of,
+    string_member,
+)
 from tablesync.operators.joins import join_small
 
 KEY = ["topic", "partition", "offset"]
@@ -145,7 +154,7 @@ def envelope_fields(decoded: DataFrame) -> DataFrame:
         .where(member(env, "$.op").isNotNull())
         .select(
             *KEY,
-            F.try_variant_get(env, "$.op", "string").alias("op"),
+            string_member(env, "$.op").alias("op"),
             integer_member(env, "$.before.user_id").alias("before_user_id"),
             integer_member(env, "$.after.user_id").alias("after_user_id"),
             F.try_variant_get(env, "$.source.db", "string").alias("db"),

@@ -48,7 +48,7 @@ from tablesync.schemas import (
     USER_TEXT_FIELDS,
 )
 from tablesync.sources import json_lines
-from tablesync.sources.stores import VersionedTable
+from tablesync.sources.stores import VersionedTable, read_if_exists
 from tablesync.tables import read_table, table_path
 from tablesync.workspace import new_run_dir
 
@@ -122,7 +122,7 @@ def scan_json_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole document collection with the contract schema; empty when it does not exist."""
-    return VersionedTable(spark, f"{data_dir}/.none", DOC_USERS, seed=table_path(data_dir, "doc_users")).read()
+    return read_if_exists(spark, table_path(data_dir, "doc_users"), DOC_USERS)
 
 
 SCAN_DOCUMENTS_SQL = "SELECT _id, user_id, login, gravatar_id, avatar_url, url, spark_temp, deleted FROM doc_users"

@@ -86,6 +86,13 @@ def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def read_if_exists(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+    """A stored table read with its contract schema; empty with that schema when it does not exist."""
+    if not path_exists(spark, path):
+        return empty_frame(spark, schema)
+    return spark.read.format(fmt).schema(schema).load(path)
+
+
 @dataclass
 class VersionedTable:
     spark: SparkSession

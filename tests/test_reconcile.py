@@ -89,3 +89,11 @@ def test_relational_repair_ignores_untagged_rows(spark):
     assert (report.n_missing, report.n_appended) == (2, 1)
     assert out.where("appended").count() == 1
     assert "spark_temp" not in target.read().columns or target.read().where("spark_temp IS NOT NULL").count() == 0
+
+
+def test_scan_of_missing_collection_is_empty(spark):
+    from tablesync.plans import users
+
+    root = tempfile.mkdtemp(prefix="tablesync-nodocs-")
+    got = users.scan_documents(spark, root)
+    assert got.count() == 0 and got.columns == DOC_USERS.fieldNames()
