@@ -29,6 +29,8 @@ def read_line_files(spark: SparkSession, path: str) -> DataFrame:
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over all cores before CPU-heavy parsing when the scan gave fewer partitions
     than the cluster runs in parallel (a few large files); a many-file input is left as it is."""
+    if df.isStreaming:
+        return df
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
         return df.repartition(parallelism)
