@@ -31,6 +31,7 @@ from tablesync.operators.contracts import (
 from tablesync.operators.setops import difference_counts, expand_counts, rows_for_keys
 from tablesync.operators.shape import filter_by_tag, tag_batch, to_relational
 from tablesync.schemas import DEFAULT_BATCH_ID, TAG_COLUMN, USER_FIELDS
+from tablesync.sources.jdbc import JdbcTable
 from tablesync.sources.stores import VersionedTable, write_small_text
 
 SQL_FIELDS = ["user_id", "login", "gravatar_ID", "avatar_url", "url"]
@@ -119,7 +120,7 @@ def repair_documents(batch: DataFrame, order: Sequence[str], target: VersionedTa
         new_docs = new_docs.withColumn(TAG_COLUMN, F.lit(batch_id))
     target.append(new_docs)
     if drop_tag and stored.where(F.col(TAG_COLUMN).isNotNull()).limit(1).count() > 0:
-        target.replace(target.read().drop(TAG_COLUMN))
+        target.drop_column(TAG_COLUMN)
 
     out = stored.select(*USER_FIELDS, "deleted", F.lit(False).alias("appended")).unionByName(
         appended.select(*USER_FIELDS, F.lit(None).cast("boolean").alias("deleted"), F.lit(True).alias("appended"))
@@ -127,10 +128,11 @@ def repair_documents(batch: DataFrame, order: Sequence[str], target: VersionedTa
     return out, report
 
 
-def repair_relational(batch: DataFrame, target: VersionedTable, run_dir: str,
+def repair_relational(batch: DataFrame, target: VersionedTable | JdbcTable, run_dir: str,
                       batch_id: str = DEFAULT_BATCH_ID, drop_tag: bool = True) -> tuple[DataFrame, LoadReport]:
     """Reconcile ``batch`` with the relational target's rows of this batch and repair it.
-    Returns the table after repair (tag column dropped) with ``appended``."""
+    Returns the table after repair (tag column dropped) with ``appended``. The target is a
+    versioned file table or a JDBC table; on JDBC the tag filter runs in the database."""
     spark = batch.sparkSession
     stored = target.read()
     tagged = filter_by_tag(stored, batch_id).select(*SQL_FIELDS)
@@ -152,7 +154,7 @@ def repair_relational(batch: DataFrame, target: VersionedTable, run_dir: str,
 
     target.append(appended)
     if drop_tag:
-        target.replace(target.read().drop(TAG_COLUMN))
+        target.drop_column(TAG_COLUMN)
 
     out = stored.select(*SQL_FIELDS, F.lit(False).alias("appended")).unionByName(
         appended.select(*SQL_FIELDS, F.lit(True).alias("appended"))

@@ -533,7 +533,7 @@ def drop_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the load tag from every stored document, writing the collection as a new version."""
     run = new_run_dir(spark, "drop_tag")
     target = doc_target(spark, data_dir, run)
-    target.replace(target.read().drop(TAG_COLUMN))
+    target.drop_column(TAG_COLUMN)
     return target.read().drop(TAG_COLUMN)
 
 

@@ -24,6 +24,8 @@ class JdbcTable:
     properties: dict[str, str] = field(default_factory=dict)
     partition_column: str | None = None
     num_partitions: int = 8
+    # Name of a Spark catalog backed by this database (JDBCTableCatalog), used for column changes.
+    catalog: str | None = None
 
     def _reader(self):
         return self.spark.read.format("jdbc").option("url", self.url).options(**self.properties)
@@ -67,6 +69,22 @@ class JdbcTable:
     def exists(self) -> bool:
         return True
 
+    def _alter(self, clause: str) -> None:
+        if not self.catalog:
+            raise ValueError(
+                f"changing the columns of {self.table} needs a JDBC catalog: register "
+                "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog and set `catalog`"
+            )
+        self.spark.sql(f"ALTER TABLE {self.catalog}.{self.table} {clause}")
+
+    def add_column(self, name: str, sql_type: str = "STRING") -> None:
+        """Add a column in place; existing rows read it as null."""
+        self._alter(f"ADD COLUMN {name} {sql_type}")
+
+    def drop_column(self, name: str) -> None:
+        """Drop a column in place. Never done by overwriting the table from a read of itself."""
+        self._alter(f"DROP COLUMN {name}")
+
 
 def tag_filter(tag_column: str, batch_id: str) -> Column:
     """Equality on the tag column, which Spark pushes into the database query."""

@@ -155,3 +155,7 @@ class VersionedTable:
     def replace(self, df: DataFrame, number: int | None = None) -> str:
         """Write a new full version; readers keep the old one until this one is committed."""
         return self._write(df, "base", number)
+
+    def drop_column(self, name: str) -> None:
+        """Remove a column from every row: a new full version without it (files are immutable)."""
+        self.replace(self.read().drop(name))
