@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablesync.operators.joins import BROADCAST_MAX_ROWS
 from tablesync.schemas import USER_FIELDS, USER_IMAGE
 
 # Operation codes and their names.
@@ -236,10 +237,35 @@ def fold(state_rows: DataFrame) -> DataFrame:
 
 def apply_changes(changes: DataFrame, image_ops: Sequence[str], state: DataFrame | None = None) -> DataFrame:
     """State after applying ``changes`` on top of ``state`` (empty when None)."""
-    rows = to_state(changes, image_ops)
-    if state is not None:
-        rows = state.select(*STATE_COLUMNS).unionByName(rows)
-    return fold(rows)
+    delta = fold(to_state(changes, image_ops))
+    return delta if state is None else merge_states(state, delta)
+
+
+def merge_states(state: DataFrame, delta: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Merge a folded ``delta`` into a stored ``state`` (both one row per key).
+
+    When the delta's row count is checked to be small it is broadcast: stored rows stream past it
+    map-side and only keys the delta brings for the first time are added, so the large state is
+    never shuffled. A large delta goes through the grouped fold instead.
+    """
+    state = state.select(*STATE_COLUMNS)
+    if delta.limit(max_broadcast_rows + 1).count() > max_broadcast_rows:
+        return fold(state.unionByName(delta.select(*STATE_COLUMNS)))
+    d = F.broadcast(delta.select(*[F.col(c).alias(f"d_{c}") for c in STATE_COLUMNS]))
+    s = state
+    joined = s.join(d, s["user_id"] == d["d_user_id"], "left")
+    newer = F.col("d_image_seq").isNotNull() & (
+        F.col("image_seq").isNull() | (F.col("d_image_seq") > F.col("image_seq"))
+    )
+    merged = joined.select(
+        "user_id",
+        F.when(newer, F.col("d_image")).otherwise(F.col("image")).alias("image"),
+        F.greatest("image_seq", "d_image_seq").alias("image_seq"),
+        F.greatest("delete_seq", "d_delete_seq").alias("delete_seq"),
+    )
+    known = s.join(F.broadcast(delta.select("user_id")), "user_id", "left_semi").select("user_id")
+    fresh = delta.select(*STATE_COLUMNS).join(known, "user_id", "left_anti")
+    return merged.unionByName(fresh)
 
 
 def image_columns(state: DataFrame) -> list[Column]:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablesync.operators import cdc
+from tablesync.operators.joins import BROADCAST_MAX_ROWS
 from tablesync.schemas import DOC_USERS, USER_FIELDS
 from tablesync.sources.stores import VersionedTable, read_small_text, write_small_text
 from tablesync.tables import read_table, table_path
@@ -135,39 +136,60 @@ SELECT user_id, image.login, image.gravatar_id, image.avatar_url, image.url, ima
 """)
 
 
+def sync_documents(docs: DataFrame, state: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Documents after applying a soft-delete fold ``state``: keys with changes take the latest
+    image (or keep their fields when only deleted), deletes set the flag, other documents keep
+    every value, and keys without a document become new documents.
+
+    When the changed keys are checked to be few, they are broadcast and the documents stream past
+    them map-side; otherwise documents and changes meet in a full outer join on the key.
+    """
+    changed = state.select(
+        F.col("user_id").cast("string").alias("c_key"),
+        F.col("image").alias("c_image"),
+        F.col("image_seq").isNotNull().alias("c_has_image"),
+        F.col("delete_seq").isNotNull().alias("c_has_delete"),
+    )
+    small = changed.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
+
+    def merged_columns(has_change, take_image):
+        return [
+            F.col("_id"),
+            F.coalesce(F.col("user_id"), F.col("c_key")).alias("user_id"),
+            *[F.when(take_image, F.col(f"c_image.{f}")).otherwise(F.col(f)).alias(f) for f in USER_FIELDS[1:]],
+            F.col("spark_temp"),
+            F.when(has_change & F.col("c_has_delete"), F.lit(True))
+            .when(has_change, F.coalesce(F.col("deleted"), F.lit(False)))
+            .otherwise(F.col("deleted"))
+            .alias("deleted"),
+        ]
+
+    has_change = F.col("c_key").isNotNull()
+    take_image = has_change & F.col("c_has_image")
+    if not small:
+        joined = docs.join(changed, docs["user_id"] == changed["c_key"], "full")
+        return joined.select(*merged_columns(has_change, take_image))
+    kept = docs.join(F.broadcast(changed), docs["user_id"] == changed["c_key"], "left")
+    known = docs.join(F.broadcast(changed.select("c_key")), docs["user_id"] == F.col("c_key"), "left_semi")
+    fresh = changed.join(known.select(F.col("user_id").alias("c_key")), "c_key", "left_anti")
+    fresh_docs = fresh.select(
+        F.lit(None).cast("string").alias("_id"),
+        F.lit(None).cast("string").alias("user_id"),
+        *[F.lit(None).cast("string").alias(f) for f in USER_FIELDS[1:]],
+        F.lit(None).cast("string").alias("spark_temp"),
+        F.lit(None).cast("boolean").alias("deleted"),
+        "c_key", "c_image", "c_has_image", "c_has_delete",
+    )
+    return kept.unionByName(fresh_docs).select(*merged_columns(has_change, take_image))
+
+
 def cdc_batch_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the landed changes to the existing document replica in one batch and write the
     replica as a new version: changed users upserted, deleted users flagged, the rest untouched."""
     run = new_run_dir(spark, "cdc_batch_sync")
     replica = VersionedTable(spark, f"{run}/doc_users", DOC_USERS, seed=table_path(data_dir, "doc_users"))
     state = cdc.apply_changes(users_feed(spark, data_dir), SOFT_OPS)
-    changed = state.select(
-        F.col("user_id").cast("string").alias("key"),
-        "image",
-        F.col("image_seq").isNotNull().alias("has_image"),
-        F.col("delete_seq").isNotNull().alias("has_delete"),
-    )
-    docs = replica.read()
-    d, c = docs.alias("d"), changed.alias("c")
-    joined = d.join(c, d["user_id"] == c["key"], "full")
-    has_change = F.col("c.key").isNotNull()
-    take_image = has_change & F.col("c.has_image")
-    fields = [
-        F.when(take_image, F.col(f"c.image.{f}")).otherwise(F.col(f"d.{f}")).alias(f) for f in USER_FIELDS[1:]
-    ]
-    deleted = (
-        F.when(has_change & F.col("c.has_delete"), F.lit(True))
-        .when(has_change, F.coalesce(F.col("d.deleted"), F.lit(False)))
-        .otherwise(F.col("d.deleted"))
-    )
-    merged = joined.select(
-        F.col("d._id").alias("_id"),
-        F.coalesce(F.col("d.user_id"), F.col("c.key")).alias("user_id"),
-        *fields,
-        F.col("d.spark_temp").alias("spark_temp"),
-        deleted.alias("deleted"),
-    )
-    replica.replace(merged)
+    replica.replace(sync_documents(replica.read(), state))
     return replica.read().select(*USER_FIELDS, "deleted")
 
 

@@ -136,3 +136,26 @@ def test_drain_resumes_from_stored_cursor(spark, sf_small):
     assert first.count() == early.count()
     resumed = PC.drain_log(spark, log, run, batch_size=10)
     assert bag(resumed.select("log_id").collect()) == bag(log.select("log_id").collect())
+
+
+def test_broadcast_merge_equals_grouped_fold(spark):
+    rows = _changes()
+    ops = ("c", "u", "r")
+    first = spark.createDataFrame(rows[: len(rows) // 2], CHANGE_SCHEMA)
+    second = spark.createDataFrame(rows[len(rows) // 2:] + rows[:3], CHANGE_SCHEMA)
+    state = cdc.apply_changes(first, ops)
+    delta = cdc.fold(cdc.to_state(second, ops))
+    by_broadcast = cdc.merge_states(state, delta)
+    by_fold = cdc.merge_states(state, delta, max_broadcast_rows=0)
+    assert bag(cdc.fold_view(by_broadcast).collect()) == bag(cdc.fold_view(by_fold).collect())
+    assert by_broadcast.count() == by_broadcast.select("user_id").distinct().count()
+
+
+def test_document_sync_same_either_way(spark, sf_small):
+    from tablesync.schemas import DOC_USERS
+
+    docs = spark.read.schema(DOC_USERS).parquet(f"{sf_small}/doc_users.parquet")
+    state = cdc.apply_changes(PC.users_feed(spark, sf_small), PC.SOFT_OPS)
+    broadcast = PC.sync_documents(docs, state)
+    shuffled = PC.sync_documents(docs, state, max_broadcast_rows=0)
+    assert bag(broadcast.collect()) == bag(shuffled.collect())
