@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablesync.functions.json import is_strict_json, parse
+from tablesync.functions.json import is_strict_json, member, parse, schema_of
 from tablesync.functions.text import is_blank
 from tablesync.schemas import ACTIVITY_EVENT
 
@@ -55,17 +55,32 @@ def split_events(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
-def flatten_event_columns(parsed: Column) -> list[Column]:
+def text_field(parsed: Column, event_text: Column, parent: str, name: str) -> Column:
+    """A declared text field: JSON strings as they are, numbers and booleans as their JSON text,
+    and null for an object or array (Spark's parser would render those as JSON text). Only a
+    value that starts like an object or array has its JSON type looked up."""
+    value = parsed[parent][name]
+    container = schema_of(member(parse(event_text), f"$.{parent}.{name}"))
+    is_container = container.startswith("OBJECT") | container.startswith("ARRAY")
+    return F.when(value.startswith("{") | value.startswith("["), F.when(~is_container, value)).otherwise(value)
+
+
+def flatten_event_columns(parsed: Column, event_text: Column | None = None) -> list[Column]:
     """The eight declared fields of a parsed event as flat columns."""
+    def text(parent: str, name: str) -> Column:
+        if event_text is None:
+            return parsed[parent][name]
+        return text_field(parsed, event_text, parent, name)
+
     return [
         parsed["actor"]["id"].alias("actor_id"),
-        parsed["actor"]["login"].alias("actor_login"),
-        parsed["actor"]["gravatar_id"].alias("actor_gravatar_id"),
-        parsed["actor"]["url"].alias("actor_url"),
-        parsed["actor"]["avatar_url"].alias("actor_avatar_url"),
+        text("actor", "login").alias("actor_login"),
+        text("actor", "gravatar_id").alias("actor_gravatar_id"),
+        text("actor", "url").alias("actor_url"),
+        text("actor", "avatar_url").alias("actor_avatar_url"),
         parsed["repo"]["id"].alias("repo_id"),
-        parsed["repo"]["name"].alias("repo_name"),
-        parsed["repo"]["url"].alias("repo_url"),
+        text("repo", "name").alias("repo_name"),
+        text("repo", "url").alias("repo_url"),
     ]
 
 
@@ -74,7 +89,7 @@ def scan_declared(lines: DataFrame, schema: T.StructType = ACTIVITY_EVENT) -> Da
     flattened actor and repo fields."""
     events = split_events(lines)
     parsed = F.from_json(F.col("event_text"), schema)
-    return events.select("source_file", "line_no", "elem", *flatten_event_columns(parsed))
+    return events.select("source_file", "line_no", "elem", *flatten_event_columns(parsed, F.col("event_text")))
 
 
 def quarantine(lines: DataFrame, line_col: str = "line") -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablesync.operators import messages as M
-from tablesync.schemas import ACTIVITY_EVENT, DEAD_LETTER, LANDED_USER, LOG_LINE, WINDOW_COUNTS
+from tablesync.schemas import ACTIVITY_EVENT, DEAD_LETTER, LANDED_USER, LOG_LINE, USER_FIELDS, WINDOW_COUNTS
+from tablesync.sources.json_lines import text_field
 from tablesync.sources.messages import MessageSource, stream_messages
 from tablesync.sources.stores import VersionedTable
 from tablesync.streaming.runner import each_batch, run_available, to_files
@@ -69,15 +70,12 @@ def run_activity_ingest(spark: SparkSession, source: MessageSource, run_dir: str
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        event = F.from_json(F.col("value_text"), ACTIVITY_EVENT)
+        event, text = F.from_json(F.col("value_text"), ACTIVITY_EVENT), F.col("value_text")
         rows = batch.where(F.col("value_type") == "object").select(
             "partition",
             "offset",
             event["actor"]["id"].cast("string").alias("user_id"),
-            event["actor"]["login"].alias("login"),
-            event["actor"]["gravatar_id"].alias("gravatar_id"),
-            event["actor"]["avatar_url"].alias("avatar_url"),
-            event["actor"]["url"].alias("url"),
+            *[text_field(event, text, "actor", f).alias(f) for f in USER_FIELDS[1:]],
         )
         landing_t.append(rows, number=batch_id + 1)
         dead_t.append(M.dead_letters(batch), number=batch_id + 1)

@@ -43,13 +43,15 @@ def test_declared_scan_cases(spark):
         '[{"actor":{"id":1,"login":"a"}},{"actor":{"id":2,"login":"b"}}]',
         '{"actor":{"id":1,"login":"x","gravatar_ID":"caps"}}',
         '{"actor":{"id":1,"login":"ada"}} trailing',
+        '{"actor":{"id":4,"login":{"a":1},"gravatar_id":"{not json"}}',
+        '{"actor":{"id":5,"login":[1],"gravatar_id":true}}',
     ]
     got = scan_declared(_lines(spark, texts)).select("line_no", "elem", "actor_id", "actor_login",
                                                     "actor_gravatar_id").collect()
     assert bag(got) == bag([
         (1, 0, 1, "ada", None), (2, 0, None, "noid", None), (3, 0, None, None, None), (4, 0, None, None, None),
         (5, 0, None, "quoted", None), (6, 0, 10, "55", None), (8, 0, 1, "a", None), (8, 1, 2, "b", None),
-        (9, 0, 1, "x", None), (10, 0, None, None, None),
+        (9, 0, 1, "x", None), (10, 0, None, None, None), (11, 0, 4, None, "{not json"), (12, 0, 5, None, "true"),
     ])
 
 
@@ -83,7 +85,7 @@ def _python_scan(rows):
 
     def text(v):
         if v is None or isinstance(v, (dict, list)):
-            return None if v is None else json.dumps(v, separators=(",", ":"))
+            return None
         return v if isinstance(v, str) else json.dumps(v)
 
     def as_long(v):
@@ -189,9 +191,9 @@ def test_etl_users_matches_python(spark, data_root):
     docs = spark.read.parquet(f"{folder}/doc_users.parquet").collect()
 
     def text(v):
-        if v is None:
+        if v is None or isinstance(v, (dict, list)):
             return None
-        return v if isinstance(v, str) else json.dumps(v, separators=(",", ":"))
+        return v if isinstance(v, str) else json.dumps(v)
 
     batch = []
     for source_file, line_no, elem, event, _ in _python_events(lines):
