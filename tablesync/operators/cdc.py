@@ -235,10 +235,16 @@ def fold(state_rows: DataFrame) -> DataFrame:
     )
 
 
-def apply_changes(changes: DataFrame, image_ops: Sequence[str], state: DataFrame | None = None) -> DataFrame:
-    """State after applying ``changes`` on top of ``state`` (empty when None)."""
-    delta = fold(to_state(changes, image_ops))
-    return delta if state is None else merge_states(state, delta)
+def apply_changes(changes: DataFrame, image_ops: Sequence[str], state: DataFrame | None = None,
+                  in_place: bool = True) -> DataFrame:
+    """State after applying ``changes`` on top of ``state`` (empty when None). With ``in_place``
+    the changes' fold is merged into the state by ``merge_states``; otherwise state rows and
+    change rows go through one grouped fold together."""
+    if state is None:
+        return fold(to_state(changes, image_ops))
+    if not in_place:
+        return fold(state.select(*STATE_COLUMNS).unionByName(to_state(changes, image_ops)))
+    return merge_states(state, fold(to_state(changes, image_ops)))
 
 
 def merge_states(state: DataFrame, delta: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

@@ -15,11 +15,16 @@ from pyspark.sql import functions as F
 
 from tablesync.operators import cdc
 from tablesync.operators.joins import BROADCAST_MAX_ROWS
+from tablesync.plans.loads import stage
 from tablesync.schemas import DOC_USERS, USER_FIELDS
 from tablesync.sources.stores import VersionedTable, read_small_text, write_small_text
 from tablesync.tables import read_table, table_path
 from tablesync.workspace import new_run_dir
 
+# Stored state below this size is merged by a grouped fold (one small shuffle); above it, a
+# batch's fold is broadcast and merged map-side so the state itself is never shuffled.
+MERGE_IN_PLACE_BYTES = 256 * 1024 * 1024
+
 SOFT_OPS = ("c", "u")
 HARD_OPS = ("c", "u", "r")
 
@@ -122,11 +127,25 @@ def cdc_incremental_fold(spark: SparkSession, data_dir: str, n_batches: int = 10
     lo, hi = changes.agg(F.min("ts_ms"), F.max("ts_ms")).first()
     span = max((hi or 0) - (lo or 0), 1)
     batch_no = F.least(F.floor((F.col("ts_ms") - F.lit(lo)) * n_batches / F.lit(span)), F.lit(n_batches - 1))
-    state_table = VersionedTable(spark, f"{new_run_dir(spark, 'cdc_incremental_fold')}/state")
+    run = new_run_dir(spark, "cdc_incremental_fold")
+    # Land the feed once, partitioned by batch number, so each batch reads only its partition
+    # instead of scanning the whole change table again.
+    cdc.users_feed(changes).withColumn("batch", batch_no.cast("int")).write.partitionBy("batch").parquet(
+        f"{run}/batches")
+    batches = spark.read.parquet(f"{run}/batches")
+    state_table = VersionedTable(spark, f"{run}/state", cdc.STATE_SCHEMA)
     state = None
     for i in range(n_batches):
-        batch = cdc.users_feed(changes.where(batch_no == i))
-        state_table.replace(cdc.apply_changes(batch, HARD_OPS, state))
+        batch = batches.where(F.col("batch") == i)
+        if state is None:
+            merged = cdc.fold(cdc.to_state(batch, HARD_OPS))
+        elif state_table.size_bytes() < MERGE_IN_PLACE_BYTES:
+            merged = cdc.apply_changes(batch, HARD_OPS, state, in_place=False)
+        else:
+            # A large state: stage the batch's small fold once and merge it map-side.
+            delta = stage(cdc.fold(cdc.to_state(batch, HARD_OPS)), f"{run}/delta/batch={i}")
+            merged = cdc.merge_states(state, delta)
+        state_table.replace(merged)
         state = state_table.read()
     return cdc.fold_view(state)
 
@@ -188,7 +207,7 @@ def cdc_batch_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     replica as a new version: changed users upserted, deleted users flagged, the rest untouched."""
     run = new_run_dir(spark, "cdc_batch_sync")
     replica = VersionedTable(spark, f"{run}/doc_users", DOC_USERS, seed=table_path(data_dir, "doc_users"))
-    state = cdc.apply_changes(users_feed(spark, data_dir), SOFT_OPS)
+    state = stage(cdc.apply_changes(users_feed(spark, data_dir), SOFT_OPS), f"{run}/changes_state")
     replica.replace(sync_documents(replica.read(), state))
     return replica.read().select(*USER_FIELDS, "deleted")
 
