@@ -19,7 +19,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.operators.contracts import (
@@ -70,6 +70,14 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def stage_counted(df: DataFrame, path: str, total: Column) -> tuple[DataFrame, int]:
+    """``stage`` that also returns an aggregate of the written rows, observed while writing
+    (no separate counting job)."""
+    seen = Observation(f"stage_{abs(hash(path))}")
+    staged = stage(df.observe(seen, F.coalesce(total, F.lit(0)).alias("total")), path)
+    return staged, int(seen.get["total"])
+
+
 def document_id(batch_id: str) -> F.Column:
     """A 24-hex document id for a new document, derived from its key and the batch."""
     return F.substring(F.sha2(F.concat_ws("\u0001", F.col("user_id"), F.lit(batch_id)), 256), 1, 24)
@@ -86,13 +94,14 @@ def repair_documents(batch: DataFrame, order: Sequence[str], target: VersionedTa
     spark = batch.sparkSession
     stored = target.read()
     relevant = rows_for_keys(stored.select(*USER_FIELDS), batch, "user_id")
-    missing = stage(
+    missing, n_missing = stage_counted(
         difference_counts(batch.select(*USER_FIELDS), relevant, USER_FIELDS),
-        f"{run_dir}/stage/doc_missing",
+        f"{run_dir}/stage/doc_missing", F.sum("n"),
     )
     candidates = batch.where(F.col("user_id").isNotNull() & F.col("login").isNotNull())
     chosen = enforce_unique(candidates, stored, "user_id", order, USER_FIELDS[1:]).select(*USER_FIELDS)
-    appended = stage(tag_batch(chosen, batch_id), f"{run_dir}/stage/doc_append")
+    appended, n_appended = stage_counted(tag_batch(chosen, batch_id), f"{run_dir}/stage/doc_append",
+                                         F.count(F.lit(1)))
 
     m, a = missing.alias("m"), appended.alias("a")
     rule = failed_rules(DOCUMENT_USERS)
@@ -106,9 +115,7 @@ def repair_documents(batch: DataFrame, order: Sequence[str], target: VersionedTa
     rejected_path = f"{run_dir}/rejects/doc_users"
     rejected.write.mode("overwrite").parquet(rejected_path)
 
-    n_missing = missing.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    n_appended = appended.count()
-    report = LoadReport("doc_users", int(n_missing), int(n_appended), rejected_path)
+    report = LoadReport("doc_users", n_missing, n_appended, rejected_path)
     _write_report(spark, f"{run_dir}/reports/doc_users", report)
 
     # The tag marks this load's rows while they are compared; the collection keeps no tag. New
@@ -137,19 +144,18 @@ def repair_relational(batch: DataFrame, target: VersionedTable | JdbcTable, run_
     stored = target.read()
     tagged = filter_by_tag(stored, batch_id).select(*SQL_FIELDS)
     source = to_relational(batch)
-    missing = stage(difference_counts(source, tagged, SQL_FIELDS), f"{run_dir}/stage/sql_missing")
+    missing, n_missing = stage_counted(difference_counts(source, tagged, SQL_FIELDS),
+                                       f"{run_dir}/stage/sql_missing", F.sum("n"))
     rule = failed_rules(RELATIONAL_USERS)
     with_rules = missing.withColumn("reasons", rule)
-    appended = stage(
+    appended, n_appended = stage_counted(
         tag_batch(expand_counts(with_rules.where(F.size("reasons") == 0), SQL_FIELDS), batch_id),
-        f"{run_dir}/stage/sql_append",
+        f"{run_dir}/stage/sql_append", F.count(F.lit(1)),
     )
     rejected_path = f"{run_dir}/rejects/sql_users"
     with_rules.where(F.size("reasons") > 0).withColumnRenamed("n", "copies").write.mode("overwrite").parquet(rejected_path)
 
-    n_missing = missing.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    n_appended = appended.count()
-    report = LoadReport("sql_users", int(n_missing), int(n_appended), rejected_path)
+    report = LoadReport("sql_users", n_missing, n_appended, rejected_path)
     _write_report(spark, f"{run_dir}/reports/sql_users", report)
 
     target.append(appended)
