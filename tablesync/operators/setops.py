@@ -71,3 +71,15 @@ def missing_summary(counts: DataFrame, count_col: str = "n") -> DataFrame:
     return counts.agg(F.coalesce(F.sum(count_col), F.lit(0)).cast("bigint").alias("n_missing")).select(
         "n_missing", (F.col("n_missing") == 0).alias("is_complete")
     )
+
+
+def compare_unkeyed(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Two stores without a key compared as multisets: each distinct row whose copies differ,
+    with ``side`` ('left' when the left store holds more copies, else 'right') and ``copies``,
+    the number of surplus copies. One grouped pass serves both directions."""
+    counts = signed_counts(left, right, columns).where(F.col("n") != 0)
+    return counts.select(
+        *columns,
+        F.when(F.col("n") > 0, "left").otherwise("right").alias("side"),
+        F.abs(F.col("n")).alias("copies"),
+    )

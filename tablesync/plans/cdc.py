@@ -17,6 +17,7 @@ from tablesync.operators import cdc
 from tablesync.operators.joins import BROADCAST_MAX_ROWS
 from tablesync.plans.loads import stage
 from tablesync.schemas import DOC_USERS, USER_FIELDS
+from tablesync.sources.messages import MessageSource, write_messages
 from tablesync.sources.stores import VersionedTable, read_small_text, write_small_text
 from tablesync.tables import read_table, table_path
 from tablesync.workspace import new_run_dir
@@ -322,7 +323,7 @@ def cdc_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users feed as keyed JSON messages, written to a message folder and read back."""
     messages = cdc.publish_messages(cdc.distinct_changes(users_feed(spark, data_dir)))
     topic = f"{new_run_dir(spark, 'cdc_publish')}/topic/corehub.appdb.users"
-    messages.write.mode("overwrite").json(topic)
+    write_messages(messages, MessageSource(path=topic, fmt="json"))
     return spark.read.schema("change_seq bigint, key string, value string").json(topic)
 
 
@@ -480,7 +481,7 @@ def trigger_log_relay(spark: SparkSession, data_dir: str) -> DataFrame:
                            F.col("source.ts_ms").alias("ts_ms")), opts).alias("value"),
     )
     topic = f"{run}/topic/corehub.appdb.users"
-    messages.write.mode("overwrite").parquet(topic)
+    write_messages(messages, MessageSource(path=topic))
     published = spark.read.parquet(topic)
     for name, log in (("before", before), ("after", after)):
         last = log.agg(F.max(F.struct("changed_at", "log_id")).alias("m")).first()["m"]

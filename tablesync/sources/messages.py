@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablesync.schemas import MESSAGE
 from tablesync.sources.stores import is_file
@@ -68,3 +69,14 @@ def stream_table(spark: SparkSession, path: str, schema, fmt: str = "parquet",
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(_file_stream_path(spark, path))
+
+
+def write_messages(messages: DataFrame, target: MessageSource, topic: str | None = None) -> None:
+    """Publish ``key`` / ``value`` messages: to a Kafka topic, or as files of a message folder."""
+    if target.fmt == "kafka":
+        out = messages.select(F.col("key").cast("string"), F.col("value").cast("string"))
+        writer = out.write.format("kafka").options(**{k: v for k, v in target.options.items()
+                                                     if k.startswith("kafka.")})
+        writer.option("topic", topic or target.options.get("subscribe")).save()
+    else:
+        messages.write.mode("append").format(target.fmt).save(target.path)

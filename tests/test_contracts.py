@@ -60,3 +60,10 @@ def test_named_rules(spark):
                         (3, 1, None, "c", "", "", None)])
     got = df.select("event_id", C.failed_rules(contract).alias("r")).collect()
     assert bag(got) == bag([(1, []), (2, ["rule:positive_id", "rule:https_url"]), (3, [])])
+
+
+def test_castable_columns(spark):
+    df = spark.createDataFrame([(1, "12"), (2, " 7 "), (3, "x1"), (4, None), (5, "99999999999999999999")],
+                               "event_id long, user_id string")
+    got = C.check_castable(df, {"user_id": "bigint"}, ["event_id"]).collect()
+    assert bag(got) == bag([(3, "user_id", "x1"), (5, "user_id", "99999999999999999999")])

@@ -169,3 +169,15 @@ def test_envelopes_and_dead_letters_match_python(spark, data_root, folder):
     assert bag(PM.message_envelope(spark, path).collect()) == bag(envelopes)
     assert bag(PM.isolate_bad_messages(spark, path).select("topic", "partition", "offset", "reason").collect()) == bag(dead)
     assert bag(PM.cdc_parse(spark, path).collect()) == bag(parsed)
+
+
+def test_write_messages_to_a_folder(spark):
+    import tempfile
+
+    from tablesync.sources.messages import MessageSource, write_messages
+
+    folder = tempfile.mkdtemp(prefix="tablesync-publish-")
+    msgs = spark.createDataFrame([('{"user_id": 1}', '{"op": "c"}')], "key string, value string")
+    write_messages(msgs, MessageSource(path=f"{folder}/topic", fmt="json"))
+    write_messages(msgs, MessageSource(path=f"{folder}/topic", fmt="json"))
+    assert spark.read.json(f"{folder}/topic").count() == 2

@@ -97,3 +97,10 @@ def test_scan_of_missing_collection_is_empty(spark):
     root = tempfile.mkdtemp(prefix="tablesync-nodocs-")
     got = users.scan_documents(spark, root)
     assert got.count() == 0 and got.columns == DOC_USERS.fieldNames()
+
+
+def test_unkeyed_comparison_both_ways(spark):
+    from tablesync.operators.setops import compare_unkeyed
+
+    got = compare_unkeyed(_rows(spark, [A, A, B]), _rows(spark, [A, C, C]), USER_FIELDS).collect()
+    assert bag(got) == bag([(*A, "left", 1), (*B, "left", 1), (*C, "right", 2)])
