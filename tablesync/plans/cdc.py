@@ -465,13 +465,22 @@ def pair_trigger_logs(before: DataFrame, after: DataFrame, db: str = "appdb", ta
     )
 
 
-def trigger_log_relay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trigger-based capture: poll both logs since the stored cursor, pair them into change
-    envelopes and publish them as keyed JSON messages; returns the published messages."""
-    run = new_run_dir(spark, "trigger_log_relay")
-    start = (dt.datetime(1, 1, 1), -(2**63))
-    before = cdc.poll_since(read_table(spark, data_dir, "user_log_before"), "changed_at", "log_id", *start)
-    after = cdc.poll_since(read_table(spark, data_dir, "user_log_after"), "changed_at", "log_id", *start)
+def relay_trigger_logs(spark: SparkSession, before_log: DataFrame, after_log: DataFrame, run_dir: str) -> DataFrame:
+    """Poll both trigger logs past their stored cursors, pair the rows into change envelopes,
+    publish them as keyed JSON messages to the topic folder, then store the new cursors. A second
+    run on the same folder publishes only what was logged since. Returns this run's messages."""
+    cursors = {}
+    for name in ("before", "after"):
+        saved = read_small_text(spark, f"{run_dir}/cursor/{name}.json")
+        if saved:
+            c = json.loads(saved)
+            cursors[name] = (dt.datetime.fromisoformat(c["changed_at"]), c["log_id"])
+        else:
+            cursors[name] = (dt.datetime(1, 1, 1), -(2**63))
+    before = stage(cdc.poll_since(before_log, "changed_at", "log_id", *cursors["before"]),
+                   f"{run_dir}/polled/before")
+    after = stage(cdc.poll_since(after_log, "changed_at", "log_id", *cursors["after"]),
+                  f"{run_dir}/polled/after")
     events = pair_trigger_logs(before, after)
     opts = {"ignoreNullFields": "false"}
     messages = events.select(
@@ -480,16 +489,26 @@ def trigger_log_relay(spark: SparkSession, data_dir: str) -> DataFrame:
         F.to_json(F.struct("before", "after", "source", "op",
                            F.col("source.ts_ms").alias("ts_ms")), opts).alias("value"),
     )
-    topic = f"{run}/topic/corehub.appdb.users"
-    write_messages(messages, MessageSource(path=topic))
-    published = spark.read.parquet(topic)
+    published = stage(messages, f"{run_dir}/published")
+    write_messages(published, MessageSource(path=f"{run_dir}/topic/corehub.appdb.users"))
     for name, log in (("before", before), ("after", after)):
         last = log.agg(F.max(F.struct("changed_at", "log_id")).alias("m")).first()["m"]
         if last is not None:
-            _cursor_store_write(spark, f"{run}/cursor/{name}", {"changed_at": last[0].isoformat(), "log_id": last[1]})
+            _cursor_store_write(spark, f"{run_dir}/cursor/{name}", {"changed_at": last[0].isoformat(), "log_id": last[1]})
     return published
 
 
+def trigger_log_relay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trigger-based capture: poll the before and after logs since the last cursor, pair them
+    into change envelopes and publish them to a topic; returns the published messages."""
+    return relay_trigger_logs(
+        spark,
+        read_table(spark, data_dir, "user_log_before"),
+        read_table(spark, data_dir, "user_log_after"),
+        new_run_dir(spark, "trigger_log_relay"),
+    )
+
+
 def replica_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document replica checked against the state the change feed implies (soft deletes,
     snapshot reads counted as creates), per user id: missing from the replica, extra in it,

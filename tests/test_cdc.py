@@ -159,3 +159,21 @@ def test_document_sync_same_either_way(spark, sf_small):
     broadcast = PC.sync_documents(docs, state)
     shuffled = PC.sync_documents(docs, state, max_broadcast_rows=0)
     assert bag(broadcast.collect()) == bag(shuffled.collect())
+
+
+def test_relay_publishes_only_new_rows_on_rerun(spark, sf_small):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    before = PC.read_table(spark, sf_small, "user_log_before")
+    after = PC.read_table(spark, sf_small, "user_log_after")
+    run = tempfile.mkdtemp(prefix="tablesync-relay-")
+    whole = PC.relay_trigger_logs(spark, before, after, f"{run}/whole").count()
+    cut = after.agg(F.max("changed_at")).first()[0]
+    first = PC.relay_trigger_logs(spark, before.where(F.col("changed_at") < cut),
+                                  after.where(F.col("changed_at") < cut), f"{run}/split").count()
+    second = PC.relay_trigger_logs(spark, before, after, f"{run}/split").count()
+    assert first + second == whole
+    third = PC.relay_trigger_logs(spark, before, after, f"{run}/split").count()
+    assert third == 0
