@@ -49,3 +49,22 @@ def test_no_python_in_hot_paths(spark, sf_small):
 def test_tag_filter_reaches_the_scan(spark, sf_small):
     plan = _plan(users.filter_by_tag(spark, sf_small))
     assert "PushedFilters: [IsNotNull(spark_temp), EqualTo(spark_temp,spark_write)]" in plan
+
+
+def test_hot_keys_are_combined_before_the_shuffle(spark, sf_small):
+    """Rows of one key are pre-aggregated in every task, so a key holding a third of all rows
+    sends one partial row per task through the shuffle."""
+    diff = _plan(users.except_all(spark, sf_small))
+    assert "partial_sum" in diff
+    fold = _plan(cdc.cdc_apply_soft(spark, sf_small))
+    assert "partial_max_by" in fold
+    first = _plan(users.enforce_unique(spark, sf_small))
+    assert "partial_min" in first
+
+
+def test_skewed_key_difference_is_exact(spark):
+    hot = [("hot", "x")] * 3000
+    source = spark.createDataFrame(hot + [("a", "y"), ("b", None)], SCHEMA)
+    target = spark.createDataFrame([("hot", "x")] * 1000 + [("b", None)], SCHEMA)
+    got = multiset_difference(source, target, ["a", "b"]).collect()
+    assert bag(got) == bag([("hot", "x")] * 2000 + [("a", "y")])
