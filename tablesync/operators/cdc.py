@@ -104,17 +104,21 @@ def unwrap(changes: DataFrame) -> DataFrame:
     )
 
 
-def _anchored(patterns: Sequence[str]) -> str:
-    return "^(?:" + "|".join(patterns) + ")$"
+def _included(value: Column, names: Sequence[str], patterns: bool) -> Column:
+    """Whole-string, case-sensitive match against a list of names, or of regular expressions."""
+    if patterns:
+        return value.rlike("^(?:" + "|".join(names) + ")$")
+    return value.isin(*names)
 
 
-def route(changes: DataFrame, databases: Sequence[str], tables: Sequence[str]) -> DataFrame:
-    """Keep changes of the included databases and ``db.table`` names (whole-string patterns, as
-    capture include lists are written) and name each one's topic ``server.db.table``."""
+def route(changes: DataFrame, databases: Sequence[str], tables: Sequence[str], patterns: bool = False) -> DataFrame:
+    """Keep changes of the included databases and ``db.table`` names and name each one's topic
+    ``server.db.table``. Include lists hold exact names, or regular expressions matched against
+    the whole name when ``patterns`` is set."""
     db, table = F.col("source.db"), F.col("source.table")
     full = F.concat(db, F.lit("."), table)
     kept = changes.where(
-        db.isNotNull() & table.isNotNull() & db.rlike(_anchored(databases)) & full.rlike(_anchored(tables))
+        db.isNotNull() & table.isNotNull() & _included(db, databases, patterns) & _included(full, tables, patterns)
     )
     return kept.select("change_seq", F.concat(F.col("source.name"), F.lit("."), full).alias("topic"))
 

@@ -177,3 +177,14 @@ def test_relay_publishes_only_new_rows_on_rerun(spark, sf_small):
     assert first + second == whole
     third = PC.relay_trigger_logs(spark, before, after, f"{run}/split").count()
     assert third == 0
+
+
+def test_route_names_and_patterns(spark):
+    rows = [(1, "n", "appdb", "users"), (2, "n", "appdb", "users_backup"), (3, "n", "appdbX", "users"),
+            (4, "n", None, "users"), (5, "n", "appdb", "Users")]
+    df = spark.createDataFrame(rows, "change_seq long, name string, db string, tbl string").selectExpr(
+        "change_seq", "named_struct('name', name, 'db', db, 'table', tbl) AS source")
+    exact = cdc.route(df, ["appdb"], ["appdb.users"]).collect()
+    assert bag(exact) == bag([(1, "n.appdb.users")])
+    pattern = cdc.route(df, ["appdb.*"], [r"appdb\w*\.users.*"], patterns=True).collect()
+    assert {r.change_seq for r in pattern} == {1, 2, 3}
