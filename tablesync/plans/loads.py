@@ -16,8 +16,10 @@ comparison only looks at the target's rows tagged with this batch id.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +38,9 @@ from tablesync.sources.stores import VersionedTable, write_small_text
 
 SQL_FIELDS = ["user_id", "login", "gravatar_ID", "avatar_url", "url"]
 
+A = TypeVar("A")
+B = TypeVar("B")
+
 
 @dataclass
 class LoadReport:
@@ -63,6 +68,14 @@ def _write_report(spark: SparkSession, path: str, report: LoadReport) -> None:
     write_small_text(spark, f"{path}.json", json.dumps(report.__dict__))
 
 
+def both(first: Callable[[], A], second: Callable[[], B]) -> tuple[A, B]:
+    """Run two independent loads at once: each submits its own Spark jobs from its own driver
+    thread, so their small stages overlap instead of queueing one after the other."""
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        a, b = pool.submit(first), pool.submit(second)
+        return a.result(), b.result()
+
+
 def stage(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` once to shared storage and read it back, cutting its lineage."""
     spark = df.sparkSession

@@ -31,6 +31,7 @@ from tablesync.operators.shape import (
 )
 from tablesync.plans.loads import (
     SQL_FIELDS,
+    both,
     accepted_relational,
     document_id,
     new_documents,
@@ -38,6 +39,7 @@ from tablesync.plans.loads import (
     repair_relational,
     report_frame,
     stage,
+    stage_counted,
 )
 from tablesync.schemas import (
     DEFAULT_BATCH_ID,
@@ -307,8 +309,10 @@ def reconcile_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile one batch against both targets; one report row per target."""
     run = new_run_dir(spark, "reconcile_all")
     batch = stage(activity_batch(spark, data_dir), f"{run}/stage/batch")
-    _, sql_report = repair_relational(batch, sql_target(spark, data_dir, run), run)
-    _, doc_report = repair_documents(batch, BATCH_ORDER, doc_target(spark, data_dir, run), run)
+    (_, sql_report), (_, doc_report) = both(
+        lambda: repair_relational(batch, sql_target(spark, data_dir, run), run),
+        lambda: repair_documents(batch, BATCH_ORDER, doc_target(spark, data_dir, run), run),
+    )
     return report_frame(spark, [sql_report, doc_report])
 
 
@@ -347,8 +351,10 @@ def etl_users_all_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON batch reconciled with both targets; one report row per target."""
     run = new_run_dir(spark, "etl_users_all_targets")
     batch = stage(lines_batch(spark, data_dir), f"{run}/stage/batch")
-    _, sql_report = repair_relational(batch, sql_target(spark, data_dir, run), run)
-    _, doc_report = repair_documents(batch, LINES_ORDER, doc_target(spark, data_dir, run), run)
+    (_, sql_report), (_, doc_report) = both(
+        lambda: repair_relational(batch, sql_target(spark, data_dir, run), run),
+        lambda: repair_documents(batch, LINES_ORDER, doc_target(spark, data_dir, run), run),
+    )
     return report_frame(spark, [sql_report, doc_report])
 
 
@@ -467,17 +473,27 @@ def sink_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "sink_fanout")
     batch = stage(activity_batch(spark, data_dir), f"{run}/stage/batch")
     sql_t, doc_t = sql_target(spark, data_dir, run), doc_target(spark, data_dir, run)
-    accepted, _ = accepted_relational(batch)
-    accepted = stage(add_tag(accepted, DEFAULT_BATCH_ID), f"{run}/stage/sql_accepted")
-    sql_t.append(accepted)
-    new = stage(new_documents(batch, doc_t.read(), BATCH_ORDER), f"{run}/stage/new_documents")
-    doc_t.append(
-        add_tag(new, DEFAULT_BATCH_ID).select(
-            document_id(DEFAULT_BATCH_ID).alias("_id"), *USER_FIELDS, TAG_COLUMN,
-            F.lit(None).cast("boolean").alias("deleted"),
+
+    def write_relational() -> int:
+        accepted, _ = accepted_relational(batch)
+        staged, n = stage_counted(add_tag(accepted, DEFAULT_BATCH_ID), f"{run}/stage/sql_accepted",
+                                  F.count(F.lit(1)))
+        sql_t.append(staged)
+        return n
+
+    def write_documents() -> int:
+        new, n = stage_counted(new_documents(batch, doc_t.read(), BATCH_ORDER), f"{run}/stage/new_documents",
+                               F.count(F.lit(1)))
+        doc_t.append(
+            add_tag(new, DEFAULT_BATCH_ID).select(
+                document_id(DEFAULT_BATCH_ID).alias("_id"), *USER_FIELDS, TAG_COLUMN,
+                F.lit(None).cast("boolean").alias("deleted"),
+            )
         )
-    )
-    n_batch, n_sql, n_doc = batch.count(), accepted.count(), new.count()
+        return n
+
+    n_sql, n_doc = both(write_relational, write_documents)
+    n_batch = batch.count()
     return spark.createDataFrame(
         [("sql_users", n_sql, n_batch - n_sql), ("doc_users", n_doc, n_batch - n_doc)],
         "target string, n_written bigint, n_rejected bigint",
