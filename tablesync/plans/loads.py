@@ -107,14 +107,13 @@ def repair_documents(batch: DataFrame, order: Sequence[str], target: VersionedTa
     spark = batch.sparkSession
     stored = target.read()
     relevant = rows_for_keys(stored.select(*USER_FIELDS), batch, "user_id")
-    missing, n_missing = stage_counted(
-        difference_counts(batch.select(*USER_FIELDS), relevant, USER_FIELDS),
-        f"{run_dir}/stage/doc_missing", F.sum("n"),
-    )
     candidates = batch.where(F.col("user_id").isNotNull() & F.col("login").isNotNull())
     chosen = enforce_unique(candidates, stored, "user_id", order, USER_FIELDS[1:]).select(*USER_FIELDS)
-    appended, n_appended = stage_counted(tag_batch(chosen, batch_id), f"{run_dir}/stage/doc_append",
-                                         F.count(F.lit(1)))
+    (missing, n_missing), (appended, n_appended) = both(
+        lambda: stage_counted(difference_counts(batch.select(*USER_FIELDS), relevant, USER_FIELDS),
+                              f"{run_dir}/stage/doc_missing", F.sum("n")),
+        lambda: stage_counted(tag_batch(chosen, batch_id), f"{run_dir}/stage/doc_append", F.count(F.lit(1))),
+    )
 
     m, a = missing.alias("m"), appended.alias("a")
     rule = failed_rules(DOCUMENT_USERS)
