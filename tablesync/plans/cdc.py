@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablesync.operators import cdc
@@ -406,8 +407,10 @@ def drain_log(spark: SparkSession, log: DataFrame, run_dir: str, batch_size: int
             .limit(batch_size)
             .withColumn("round", F.lit(round_no))
         )
-        path = out.append(rows, number=round_no)
-        last = spark.read.parquet(path).agg(F.max(F.struct(ts_col, id_col)).alias("m")).first()["m"]
+        # The last row read is observed while the round is written: no second pass over it.
+        seen = Observation(f"round_{uuid.uuid4().hex}")
+        out.append(rows.observe(seen, F.max(F.struct(ts_col, id_col)).alias("last")), number=round_no)
+        last = seen.get["last"]
         if last is None:
             break
         cursor_ts, cursor_id = last[0], last[1]

@@ -16,6 +16,7 @@ comparison only looks at the target's rows tagged with this batch id.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -86,7 +87,7 @@ def stage(df: DataFrame, path: str) -> DataFrame:
 def stage_counted(df: DataFrame, path: str, total: Column) -> tuple[DataFrame, int]:
     """``stage`` that also returns an aggregate of the written rows, observed while writing
     (no separate counting job)."""
-    seen = Observation(f"stage_{abs(hash(path))}")
+    seen = Observation(f"stage_{uuid.uuid4().hex}")
     staged = stage(df.observe(seen, F.coalesce(total, F.lit(0)).alias("total")), path)
     return staged, int(seen.get["total"])
 

@@ -616,8 +616,10 @@ def validate_users(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = C.validate_rows(activity_batch(spark, data_dir), stored, [C.DOCUMENT_USERS, C.RELATIONAL_USERS],
                               "user_id", BATCH_ORDER)
     out = stage(checked.select("event_id", "user_id", "login", "accepted", "reasons"), f"{run}/validated")
-    out.where("accepted").write.mode("overwrite").parquet(f"{run}/accepted")
-    out.where("NOT accepted").write.mode("overwrite").parquet(f"{run}/quarantine")
+    both(
+        lambda: out.where("accepted").write.mode("overwrite").parquet(f"{run}/accepted"),
+        lambda: out.where("NOT accepted").write.mode("overwrite").parquet(f"{run}/quarantine"),
+    )
     return out
 
 
