@@ -154,12 +154,13 @@ def repair_relational(batch: DataFrame, target: VersionedTable | JdbcTable, run_
     Returns the table after repair (tag column dropped) with ``appended``. The target is a
     versioned file table or a JDBC table; on JDBC the tag filter runs in the database."""
     spark = batch.sparkSession
+    # Only this load's rows are compared; the tag filter runs in the source (file scan or SQL).
+    tagged = filter_by_tag(target.read(), batch_id).select(*SQL_FIELDS)
     stored = target.read()
     if not isinstance(target, VersionedTable):
         # A database read runs again whenever it is used; pin the rows as they were before the
-        # repair (a file table's read is already pinned to the files it listed).
+        # repair for the result (a file table's read is already pinned to the files it listed).
         stored = stage(stored, f"{run_dir}/stage/sql_before")
-    tagged = filter_by_tag(stored, batch_id).select(*SQL_FIELDS)
     source = to_relational(batch)
     missing, n_missing = stage_counted(difference_counts(source, tagged, SQL_FIELDS),
                                        f"{run_dir}/stage/sql_missing", F.sum("n"))
