@@ -360,37 +360,32 @@ def etl_users_all_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_replicas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user id across the relational table and the document replica: missing, extra,
-    changed or same, with the relational row count."""
+    changed or same, with the relational row count.
+
+    Both stores are stacked and counted per (key, field values), which compares field values
+    null-safely by grouping them; a second grouping per key labels it. Two shuffles, each after
+    map-side aggregation, and no join.
+    """
     fields = ["login", "gravatar_id", "avatar_url", "url"]
     sql = (
         read_table(spark, data_dir, "sql_users")
         .where(F.col("user_id").isNotNull())
         .select(F.col("user_id").cast("string").alias("user_id"), "login",
-                F.col("gravatar_ID").alias("gravatar_id"), "avatar_url", "url")
-        .groupBy("user_id", *fields)
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    doc = read_table(spark, data_dir, "doc_users").select("user_id", *fields)
-    s, d = sql.alias("s"), doc.alias("d")
-    same = F.lit(True)
-    for f in fields:
-        same = same & s[f].eqNullSafe(d[f])
-    joined = s.join(d, s["user_id"] == d["user_id"], "full").select(
-        F.coalesce(s["user_id"], d["user_id"]).alias("user_id"),
-        F.coalesce(s["n"], F.lit(0)).alias("n"),
-        s["user_id"].isNotNull().alias("in_sql"),
-        d["user_id"].isNotNull().alias("in_doc"),
-        (s["user_id"].isNotNull() & d["user_id"].isNotNull() & same).alias("is_same"),
+                F.col("gravatar_ID").alias("gravatar_id"), "avatar_url", "url",
+                F.lit(1).alias("_sql"), F.lit(0).alias("_doc"))
     )
-    per_key = joined.groupBy("user_id").agg(
-        F.sum("n").cast("bigint").alias("n_source"),
-        F.bool_or("in_sql").alias("in_sql"),
-        F.bool_or("in_doc").alias("in_doc"),
-        F.bool_or("is_same").alias("is_same"),
+    doc = read_table(spark, data_dir, "doc_users").select(
+        "user_id", *fields, F.lit(0).alias("_sql"), F.lit(1).alias("_doc"))
+    per_values = sql.unionByName(doc).groupBy("user_id", *fields).agg(
+        F.sum("_sql").alias("n_sql"), F.sum("_doc").alias("n_doc"))
+    per_key = per_values.groupBy("user_id").agg(
+        F.sum("n_sql").cast("bigint").alias("n_source"),
+        F.max("n_doc").alias("n_doc"),
+        F.bool_or((F.col("n_sql") > 0) & (F.col("n_doc") > 0)).alias("is_same"),
     )
     status = (
-        F.when(~F.col("in_doc"), "missing")
-        .when(~F.col("in_sql"), "extra")
+        F.when(F.col("n_doc") == 0, "missing")
+        .when(F.col("n_source") == 0, "extra")
         .when(F.col("is_same"), "same")
         .otherwise("changed")
     )
