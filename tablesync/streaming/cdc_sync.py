@@ -50,13 +50,12 @@ def change_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int
     return stream_table(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
 
 
-def cdc_stream_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The replica after streaming the whole feed, with a restart on the same progress record:
-    soft, sticky deletes, snapshot reads counted as creates."""
-    run = new_run_dir(spark, "cdc_stream_sync")
+def cdc_stream_sync(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The replica after streaming the whole feed: soft, sticky deletes, snapshot reads counted as
+    creates. Started again on the same ``run_dir`` it resumes from its recorded progress."""
+    run = run_dir or new_run_dir(spark, "cdc_stream_sync")
     state = VersionedTable(spark, f"{run}/replica_state", cdc.STATE_SCHEMA)
-    for _ in range(2):
-        run_replica_sync(spark, change_stream(spark, data_dir), state, f"{run}/checkpoint")
+    run_replica_sync(spark, change_stream(spark, data_dir), state, f"{run}/checkpoint")
     return cdc.soft_view(replica_state(state))
 
 

@@ -108,20 +108,20 @@ def stream_log_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema("topic string, partition int, offset bigint, line_no int, text string").json(f"{run}/log")
 
 
-def consume_topic(spark: SparkSession, data_dir: str, topic: str = "corehub.appdb.users") -> DataFrame:
-    """The consumer job over one topic, started twice on the same progress record (the second
-    start resumes and finds nothing new); returns the log lines written."""
-    run = new_run_dir(spark, "consume_topic")
-    for _ in range(2):
-        run_console_consumer(spark, _log(data_dir), topic, run)
+def consume_topic(spark: SparkSession, data_dir: str, topic: str = "corehub.appdb.users",
+                  run_dir: str | None = None) -> DataFrame:
+    """The consumer job over one topic; returns the log lines written. Started again on the same
+    ``run_dir`` it resumes from its recorded progress and adds only new records' lines."""
+    run = run_dir or new_run_dir(spark, "consume_topic")
+    run_console_consumer(spark, _log(data_dir), topic, run)
     return VersionedTable(spark, f"{run}/log", LOG_LINE).read().select("partition", "offset", "line_no", "text")
 
 
-def ingest_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flat user rows landed from the activity topic, across a restart of the ingest."""
-    run = new_run_dir(spark, "ingest_activity_stream")
-    for _ in range(2):
-        run_activity_ingest(spark, _log(data_dir), run)
+def ingest_activity_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Flat user rows landed from the activity topic; started again on the same ``run_dir`` it
+    resumes from its recorded progress."""
+    run = run_dir or new_run_dir(spark, "ingest_activity_stream")
+    run_activity_ingest(spark, _log(data_dir), run)
     return VersionedTable(spark, f"{run}/landing", LANDED_USER).read()
 
 

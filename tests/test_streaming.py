@@ -59,7 +59,9 @@ def test_replica_sync_across_restart_equals_batch(spark, sf_small):
 
 def test_ingest_matches_batch_decoding(spark, data_root):
     folder = f"{data_root}/odd"
-    streamed = consumer.ingest_activity_stream(spark, folder)
+    run = tempfile.mkdtemp(prefix="tablesync-ingest-")
+    consumer.ingest_activity_stream(spark, folder, run)
+    streamed = consumer.ingest_activity_stream(spark, folder, run)  # a restart adds nothing
     decoded = PM.decoded_log(spark, folder).where(
         (F.col("topic") == "codehub.activity") & (F.col("value_type") == "object"))
     assert streamed.count() == decoded.count()
@@ -68,7 +70,9 @@ def test_ingest_matches_batch_decoding(spark, data_root):
 
 def test_consume_topic_lines_once(spark, data_root):
     folder = f"{data_root}/odd"
-    got = consumer.consume_topic(spark, folder, "corehub.appdb.users").collect()
+    run = tempfile.mkdtemp(prefix="tablesync-consume-")
+    consumer.consume_topic(spark, folder, "corehub.appdb.users", run)
+    got = consumer.consume_topic(spark, folder, "corehub.appdb.users", run).collect()  # restarted
     expected = M.log_lines(PM.decoded_log(spark, folder).where(F.col("topic") == "corehub.appdb.users"),
                            with_topic=False).collect()
     assert bag(got) == bag(expected)
@@ -88,3 +92,10 @@ def test_window_counts_across_batches_keep_latest(spark):
     consumer.run_window_counts(spark, source, table, f"{root}/checkpoint")
     got = consumer.latest_windows(table.read()).select("window_start", "n_messages", "n_bad").collect()
     assert bag(got) == bag([(datetime.datetime(2026, 3, 2, 0, 0), 4, 1), (datetime.datetime(2026, 3, 2, 0, 1), 1, 0)])
+
+
+def test_stream_sync_restart_adds_nothing(spark, sf_small):
+    run = tempfile.mkdtemp(prefix="tablesync-stream-sync-")
+    first = cdc_sync.cdc_stream_sync(spark, sf_small, run).collect()
+    again = cdc_sync.cdc_stream_sync(spark, sf_small, run).collect()
+    assert bag(first) == bag(again)
