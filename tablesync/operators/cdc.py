@@ -278,6 +278,18 @@ def merge_states(state: DataFrame, delta: DataFrame, max_broadcast_rows: int = B
     return merged.unionByName(fresh)
 
 
+def purge_deleted(state: DataFrame, horizon_seq: int) -> DataFrame:
+    """Forget keys whose last event is a delete older than ``horizon_seq``. Deleted keys are
+    kept so a late update cannot revive them; once the caller knows no change older than the
+    horizon can still arrive, their state rows can go, which bounds the state's growth."""
+    gone = (
+        F.col("delete_seq").isNotNull()
+        & (F.col("delete_seq") < F.lit(horizon_seq))
+        & (F.col("image_seq").isNull() | (F.col("image_seq") < F.col("delete_seq")))
+    )
+    return state.where(~gone)
+
+
 def image_columns(state: DataFrame) -> list[Column]:
     return [F.col("user_id")] + [F.col(f"image.{f}").alias(f) for f in IMAGE_FIELDS[1:]]
 

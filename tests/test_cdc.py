@@ -188,3 +188,11 @@ def test_route_names_and_patterns(spark):
     assert bag(exact) == bag([(1, "n.appdb.users")])
     pattern = cdc.route(df, ["appdb.*"], [r"appdb\w*\.users.*"], patterns=True).collect()
     assert {r.change_seq for r in pattern} == {1, 2, 3}
+
+
+def test_purge_forgets_only_old_deletes(spark):
+    state = cdc.apply_changes(spark.createDataFrame(_changes(), CHANGE_SCHEMA), ("c", "u", "r"))
+    seqs = {r.user_id: (r.image_seq, r.delete_seq) for r in state.collect()}
+    horizon = seqs[1][1] + 1  # after key 1's delete, before key 4's
+    kept = {r.user_id for r in cdc.purge_deleted(state, horizon).collect()}
+    assert 1 not in kept and 4 in kept and 2 in kept and kept >= {3, 5, 6, 7}
