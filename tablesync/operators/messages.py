@@ -163,3 +163,18 @@ def envelope_fields(decoded: DataFrame) -> DataFrame:
             F.try_variant_get(env, "$.ts_ms", "bigint").alias("ts_ms"),
         )
     )
+
+
+def change_envelopes(decoded: DataFrame, envelope_schema) -> DataFrame:
+    """Full change envelopes (before, after, source, op, ts_ms) parsed with a declared schema from
+    decoded change-topic records, bare or wrapped in ``{"payload": ...}``; records that are not
+    JSON objects with an ``op`` member give nothing."""
+    v = F.col("_value")
+    wrapped = schema_of(member(v, "$.payload")).startswith("OBJECT")
+    bare = F.from_json(F.col("value_text"), envelope_schema)
+    inner = F.from_json(F.col("value_text"), f"struct<payload: {envelope_schema.simpleString()}>")["payload"]
+    env = F.when(wrapped, inner).otherwise(bare)
+    has_op = F.when(wrapped, member(v, "$.payload.op")).otherwise(member(v, "$.op")).isNotNull()
+    return decoded.where((F.col("value_type") == "object") & has_op).select(*KEY, env.alias("_env")).select(
+        *KEY, "_env.*"
+    )

@@ -140,3 +140,14 @@ DEAD_LETTER = T.StructType(
         T.StructField("reason", T.StringType()),
     ]
 )
+
+# A change envelope as published on a change topic.
+CHANGE_ENVELOPE = T.StructType(
+    [
+        T.StructField("before", USER_IMAGE),
+        T.StructField("after", USER_IMAGE),
+        T.StructField("source", CHANGE_SOURCE),
+        T.StructField("op", T.StringType()),
+        T.StructField("ts_ms", T.LongType()),
+    ]
+)

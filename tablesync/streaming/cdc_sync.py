@@ -14,16 +14,31 @@ query with Spark's RocksDB state store provider.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablesync.operators import cdc
-from tablesync.sources.messages import stream_table
+from tablesync.operators import messages as M
+from tablesync.schemas import CHANGE_ENVELOPE, USER_IMAGE
+from tablesync.sources.messages import MessageSource, stream_table
 from tablesync.sources.stores import VersionedTable
+from tablesync.streaming.consumer import topic_stream
 from tablesync.streaming.runner import each_batch, run_available
 from tablesync.tables import table_path
 from tablesync.workspace import new_run_dir
 
 STREAM_OPS = ("c", "u", "r")
 
+_LOG_POSITION = T.StructType([T.StructField("file", T.StringType()), T.StructField("pos", T.LongType())])
+TOPIC_STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("user_id", T.LongType()),
+        T.StructField("image", USER_IMAGE),
+        T.StructField("image_seq", _LOG_POSITION),
+        T.StructField("delete_seq", _LOG_POSITION),
+    ]
+)
+
 
 def run_replica_sync(spark: SparkSession, changes: DataFrame, replica: VersionedTable, checkpoint: str,
                      image_ops=STREAM_OPS, db: str = "appdb", table: str = "users",
@@ -44,6 +59,39 @@ def replica_state(replica: VersionedTable) -> DataFrame:
     return cdc.fold(replica.read())
 
 
+def topic_sync_state(decoded: DataFrame, image_ops=STREAM_OPS, db: str = "appdb", table: str = "users") -> DataFrame:
+    """The fold state of a change topic: envelopes of ``db.table`` ordered by their position in
+    the source's log (binlog file, then position), which is commit order and is the same on a
+    redelivered copy, so replays and redeliveries fold to the same state."""
+    envelopes = M.change_envelopes(decoded, CHANGE_ENVELOPE).withColumn(
+        "log_position", F.struct(F.col("source.file"), F.col("source.pos")))
+    return cdc.fold(cdc.to_state(cdc.users_feed(envelopes, db, table), image_ops, seq="log_position"))
+
+
+def run_topic_sync(spark: SparkSession, source: MessageSource, replica: VersionedTable, checkpoint: str,
+                   topic: str = "corehub.appdb.users", compact_every: int = 50) -> None:
+    """Apply a change topic to ``replica`` continuously: decode, parse envelopes, fold in Spark's
+    state store, and append each micro-batch's changed keys as a segment."""
+
+    def write_batch(updated: DataFrame, batch_id: int) -> None:
+        replica.append(updated, number=2 * (batch_id + 1))
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            replica.replace(cdc.fold(replica.read()), number=2 * (batch_id + 1) + 1)
+
+    decoded = M.decode(topic_stream(spark, source, topic))
+    run_available(each_batch(topic_sync_state(decoded), write_batch, checkpoint, output_mode="update"))
+
+
+def cdc_topic_sync(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The document replica kept from the change topic of appdb.users read as a stream: soft,
+    sticky deletes, snapshot reads counted as creates, changes ordered by log position."""
+    run = run_dir or new_run_dir(spark, "cdc_topic_sync")
+    replica = VersionedTable(spark, f"{run}/replica_state", TOPIC_STATE_SCHEMA)
+    run_topic_sync(spark, MessageSource(path=table_path(data_dir, "broker_messages")), replica,
+                   f"{run}/checkpoint")
+    return cdc.soft_view(replica_state(replica))
+
+
 def change_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     path = table_path(data_dir, "user_changes")
     schema = spark.read.parquet(path).schema

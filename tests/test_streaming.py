@@ -99,3 +99,32 @@ def test_stream_sync_restart_adds_nothing(spark, sf_small):
     first = cdc_sync.cdc_stream_sync(spark, sf_small, run).collect()
     again = cdc_sync.cdc_stream_sync(spark, sf_small, run).collect()
     assert bag(first) == bag(again)
+
+
+def test_topic_sync_equals_batch_fold(spark, data_root):
+    folder = f"{data_root}/odd"
+    streamed = cdc_sync.cdc_topic_sync(spark, folder).collect()
+    decoded = PM.decoded_log(spark, folder).where(F.col("topic") == "corehub.appdb.users")
+    batch = cdc.soft_view(cdc_sync.topic_sync_state(decoded)).collect()
+    assert bag(streamed) == bag(batch) and len(streamed) > 0
+
+
+def test_topic_sync_orders_by_log_position(spark):
+    root = tempfile.mkdtemp(prefix="tablesync-topic-")
+    ts = datetime.datetime(2026, 3, 2)
+
+    def env(op, login, pos, wrapped=False):
+        after = None if op == "d" else {"user_id": 1, "login": login, "gravatar_id": "", "avatar_url": "a", "url": "u"}
+        before = {"user_id": 1, "login": login, "gravatar_id": "", "avatar_url": "a", "url": "u"} if op == "d" else None
+        body = {"before": before, "after": after, "op": op, "ts_ms": pos,
+                "source": {"db": "appdb", "table": "users", "file": "binlog.000001", "pos": pos}}
+        import json
+
+        return json.dumps({"schema": {}, "payload": body} if wrapped else body).encode()
+
+    # Made-up topic: an update redelivered at a later offset after a newer update, then a delete.
+    values = [env("c", "a", 10), env("u", "b", 20), env("u", "c", 30), env("u", "b", 20), env("d", "c", 40, True)]
+    rows = [("corehub.appdb.users", 0, i, b'{"user_id": 1}', v, ts, 0) for i, v in enumerate(values)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{root}/broker_messages.parquet")
+    got = cdc_sync.cdc_topic_sync(spark, root).collect()
+    assert [(r.user_id, r.login, r.deleted) for r in got] == [(1, "c", True)]
