@@ -13,8 +13,9 @@ def _col(c: str | Column) -> Column:
 
 
 def is_blank(text: str | Column) -> Column:
-    """True for the empty string and for text made only of white space."""
-    return _col(text).rlike(r"^\s*$")
+    """True for the empty string and for text made only of white space (Unicode white space,
+    so a no-break space counts too)."""
+    return _col(text).rlike(r"(?U)^\s*$")
 
 
 def code_points(text: str | Column) -> Column:
