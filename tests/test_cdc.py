@@ -196,3 +196,42 @@ def test_purge_forgets_only_old_deletes(spark):
     horizon = seqs[1][1] + 1  # after key 1's delete, before key 4's
     kept = {r.user_id for r in cdc.purge_deleted(state, horizon).collect()}
     assert 1 not in kept and 4 in kept and 2 in kept and kept >= {3, 5, 6, 7}
+
+
+def _sequential(events, mode):
+    """Made-up histories applied one event at a time in sequence order, as a replica applying
+    each change in turn would: the model the fold must agree with."""
+    rows = {}
+    for seq, op, key, login in sorted(events):
+        if mode == "hard":
+            if op in ("c", "u", "r"):
+                rows[key] = (login,)
+            elif op == "d":
+                rows.pop(key, None)
+        else:
+            if op in ("c", "u") or (mode == "stream" and op == "r"):
+                fields, deleted = rows.get(key, (None, False))
+                rows[key] = ((login,), deleted)
+            elif op == "d":
+                fields, _ = rows.get(key, (None, False))
+                rows[key] = (fields, True)
+    if mode == "hard":
+        return rows
+    return {k: ((f[0] if f else None), d) for k, (f, d) in rows.items()}
+
+
+event = st.tuples(st.sampled_from(["c", "u", "d", "r", "x"]), st.integers(1, 4), st.sampled_from(["a", "b", None]))
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(event, min_size=1, max_size=14), st.data())
+def test_fold_equals_sequential_apply(spark, history, data):
+    events = [(seq, op, key, login) for seq, (op, key, login) in enumerate(history, start=1)]
+    copies = data.draw(st.lists(st.sampled_from(events), max_size=4))
+    rows = [(seq, op, (key, login, "", "", "") if op == "d" else None,
+             None if op == "d" else (key, login, "", "", "")) for seq, op, key, login in events + copies]
+    df = spark.createDataFrame(data.draw(st.permutations(rows)), CHANGE_SCHEMA)
+    hard = _pick(cdc.hard_view(cdc.apply_changes(df, ("c", "u", "r"))), ["login"])
+    soft = _pick(cdc.soft_view(cdc.apply_changes(df, ("c", "u", "r"))), ["login", "deleted"])
+    assert hard == _sequential(events, "hard")
+    assert soft == _sequential(events, "stream")

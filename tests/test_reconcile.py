@@ -104,3 +104,13 @@ def test_unkeyed_comparison_both_ways(spark):
 
     got = compare_unkeyed(_rows(spark, [A, A, B]), _rows(spark, [A, C, C]), USER_FIELDS).collect()
     assert bag(got) == bag([(*A, "left", 1), (*B, "left", 1), (*C, "right", 2)])
+
+
+def test_after_repair_only_rejected_rows_are_missing(spark):
+    root = tempfile.mkdtemp(prefix="tablesync-complete-")
+    target = VersionedTable(spark, f"{root}/doc", DOC_USERS)
+    batch = _batch(spark, [A, A2, A, B, C, (None, "x", "", "", ""), ("4", None, "", "", ""), C])
+    _, report = repair_documents(batch, ["created_at", "event_id"], target, f"{root}/run")
+    still_missing = difference_counts(batch.select(*USER_FIELDS), target.read().select(*USER_FIELDS), USER_FIELDS)
+    left = still_missing.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    assert left == report.n_rejected == spark.read.parquet(report.rejected_path).agg(F.sum("copies")).first()[0]
