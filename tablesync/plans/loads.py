@@ -164,7 +164,7 @@ def repair_relational(batch: DataFrame, target: VersionedTable | JdbcTable, run_
     source = to_relational(batch)
     missing, n_missing = stage_counted(difference_counts(source, tagged, SQL_FIELDS),
                                        f"{run_dir}/stage/sql_missing", F.sum("n"))
-    rule = failed_rules(RELATIONAL_USERS)
+    rule = failed_rules(RELATIONAL_USERS, {"gravatar_id": "gravatar_ID"})
     with_rules = missing.withColumn("reasons", rule)
     appended, n_appended = stage_counted(
         tag_batch(expand_counts(with_rules.where(F.size("reasons") == 0), SQL_FIELDS), batch_id),

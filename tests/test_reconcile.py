@@ -114,3 +114,15 @@ def test_after_repair_only_rejected_rows_are_missing(spark):
     still_missing = difference_counts(batch.select(*USER_FIELDS), target.read().select(*USER_FIELDS), USER_FIELDS)
     left = still_missing.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     assert left == report.n_rejected == spark.read.parquet(report.rejected_path).agg(F.sum("copies")).first()[0]
+
+
+def test_relational_repair_in_a_case_sensitive_session(spark, sf_small):
+    from tablesync.plans import users
+
+    previous = spark.conf.get("spark.sql.caseSensitive")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        rows = users.reconcile_batch(spark, sf_small).count()
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", previous)
+    assert rows == users.reconcile_batch(spark, sf_small).count()
