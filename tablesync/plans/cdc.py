@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tablesync.operators import cdc
 from tablesync.operators.joins import BROADCAST_MAX_ROWS
-from tablesync.plans.loads import stage
+from tablesync.staging import stage
 from tablesync.schemas import DOC_USERS, USER_FIELDS
 from tablesync.sources.messages import MessageSource, write_messages
 from tablesync.sources.stores import VersionedTable, read_small_text, write_small_text

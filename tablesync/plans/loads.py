@@ -16,13 +16,10 @@ comparison only looks at the target's rows tagged with this batch id.
 from __future__ import annotations
 
 import json
-import uuid
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.operators.contracts import (
@@ -35,12 +32,12 @@ from tablesync.operators.setops import difference_counts, expand_counts, rows_fo
 from tablesync.operators.shape import filter_by_tag, tag_batch, to_relational
 from tablesync.schemas import DEFAULT_BATCH_ID, TAG_COLUMN, USER_FIELDS
 from tablesync.sources.jdbc import JdbcTable
+from tablesync.staging import both, stage, stage_counted
 from tablesync.sources.stores import VersionedTable, write_small_text
 
 SQL_FIELDS = ["user_id", "login", "gravatar_ID", "avatar_url", "url"]
 
-A = TypeVar("A")
-B = TypeVar("B")
+
 
 
 @dataclass
@@ -69,29 +66,6 @@ def _write_report(spark: SparkSession, path: str, report: LoadReport) -> None:
     write_small_text(spark, f"{path}.json", json.dumps(report.__dict__))
 
 
-def both(first: Callable[[], A], second: Callable[[], B]) -> tuple[A, B]:
-    """Run two independent loads at once: each submits its own Spark jobs from its own driver
-    thread, so their small stages overlap instead of queueing one after the other."""
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        a, b = pool.submit(first), pool.submit(second)
-        return a.result(), b.result()
-
-
-def stage(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` once to shared storage and read it back, cutting its lineage."""
-    spark = df.sparkSession
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
-def stage_counted(df: DataFrame, path: str, total: Column) -> tuple[DataFrame, int]:
-    """``stage`` that also returns an aggregate of the written rows, observed while writing
-    (no separate counting job)."""
-    seen = Observation(f"stage_{uuid.uuid4().hex}")
-    staged = stage(df.observe(seen, F.coalesce(total, F.lit(0)).alias("total")), path)
-    return staged, int(seen.get["total"])
-
-
 def document_id(batch_id: str) -> F.Column:
     """A 24-hex document id for a new document, derived from its key and the batch."""
     return F.substring(F.sha2(F.concat_ws("\u0001", F.col("user_id"), F.lit(batch_id)), 256), 1, 24)

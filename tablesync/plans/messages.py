@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.operators import messages as M
-from tablesync.plans.loads import stage
+from tablesync.staging import stage
 from tablesync.sources.json_lines import spread
 from tablesync.sources.messages import MessageSource, read_messages
 from tablesync.tables import table_path

@@ -31,15 +31,12 @@ from tablesync.operators.shape import (
 )
 from tablesync.plans.loads import (
     SQL_FIELDS,
-    both,
     accepted_relational,
     document_id,
     new_documents,
     repair_documents,
     repair_relational,
     report_frame,
-    stage,
-    stage_counted,
 )
 from tablesync.schemas import (
     DEFAULT_BATCH_ID,
@@ -50,6 +47,7 @@ from tablesync.schemas import (
     USER_TEXT_FIELDS,
 )
 from tablesync.sources import json_lines
+from tablesync.staging import both, stage, stage_counted
 from tablesync.sources.stores import VersionedTable, read_if_exists
 from tablesync.tables import read_table, table_path
 from tablesync.workspace import new_run_dir

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablesync.operators import messages as M
+from tablesync.staging import both
 from tablesync.schemas import ACTIVITY_EVENT, DEAD_LETTER, LANDED_USER, LOG_LINE, USER_FIELDS, WINDOW_COUNTS
 from tablesync.sources.json_lines import text_field
 from tablesync.sources.messages import MessageSource, stream_messages
@@ -54,8 +55,8 @@ def run_console_consumer(spark: SparkSession, source: MessageSource, topic: str
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        lines_t.append(M.log_lines(batch), number=batch_id + 1)
-        dead_t.append(M.dead_letters(batch), number=batch_id + 1)
+        both(lambda: lines_t.append(M.log_lines(batch), number=batch_id + 1),
+             lambda: dead_t.append(M.dead_letters(batch), number=batch_id + 1))
         batch.unpersist()
 
     decoded = M.decode(topic_stream(spark, source, topic))
@@ -77,8 +78,8 @@ def run_activity_ingest(spark: SparkSession, source: MessageSource, run_dir: str
             event["actor"]["id"].cast("string").alias("user_id"),
             *[text_field(event, text, "actor", f).alias(f) for f in USER_FIELDS[1:]],
         )
-        landing_t.append(rows, number=batch_id + 1)
-        dead_t.append(M.dead_letters(batch), number=batch_id + 1)
+        both(lambda: landing_t.append(rows, number=batch_id + 1),
+             lambda: dead_t.append(M.dead_letters(batch), number=batch_id + 1))
         batch.unpersist()
 
     decoded = M.decode(topic_stream(spark, source, topic))
