@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablesync.operators.joins import BROADCAST_MAX_ROWS
+from tablesync.operators.joins import BROADCAST_MAX_WIDE_ROWS
 from tablesync.schemas import USER_FIELDS, USER_IMAGE
 
 # Operation codes and their names.
@@ -251,7 +251,7 @@ def apply_changes(changes: DataFrame, image_ops: Sequence[str], state: DataFrame
     return merge_states(state, fold(to_state(changes, image_ops)))
 
 
-def merge_states(state: DataFrame, delta: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def merge_states(state: DataFrame, delta: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_WIDE_ROWS) -> DataFrame:
     """Merge a folded ``delta`` into a stored ``state`` (both one row per key).
 
     When the delta's row count is checked to be small it is broadcast: stored rows stream past it

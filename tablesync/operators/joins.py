@@ -7,8 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Most rows a side may hold to be broadcast to every executor.
+# Most rows a side may hold to be broadcast to every executor: a million for narrow sides such as
+# a column of keys (about 10-20 MB), and 200,000 for wide rows such as fold state or documents
+# (about 40 MB at 200 bytes a row).
 BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_WIDE_ROWS = 200_000
 
 
 def join_small(big: DataFrame, small: DataFrame, on: Sequence[str] | str, how: str = "inner",

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablesync.operators import cdc
-from tablesync.operators.joins import BROADCAST_MAX_ROWS
+from tablesync.operators.joins import BROADCAST_MAX_WIDE_ROWS
 from tablesync.staging import stage
 from tablesync.schemas import DOC_USERS, USER_FIELDS
 from tablesync.sources.messages import MessageSource, write_messages
@@ -157,7 +157,7 @@ SELECT user_id, image.login, image.gravatar_id, image.avatar_url, image.url, ima
 """)
 
 
-def sync_documents(docs: DataFrame, state: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def sync_documents(docs: DataFrame, state: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_WIDE_ROWS) -> DataFrame:
     """Documents after applying a soft-delete fold ``state``: keys with changes take the latest
     image (or keep their fields when only deleted), deletes set the flag, other documents keep
     every value, and keys without a document become new documents.
