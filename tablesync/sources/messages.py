@@ -26,15 +26,18 @@ class MessageSource:
     max_files_per_trigger: int | None = None
 
     @staticmethod
-    def kafka(bootstrap_servers: str, topic: str, starting_offsets: str = "earliest") -> "MessageSource":
-        return MessageSource(
-            fmt="kafka",
-            options={
-                "kafka.bootstrap.servers": bootstrap_servers,
-                "subscribe": topic,
-                "startingOffsets": starting_offsets,
-            },
-        )
+    def kafka(bootstrap_servers: str, topic: str, starting_offsets: str = "earliest",
+              max_offsets_per_trigger: int | None = None) -> "MessageSource":
+        """A Kafka topic from its earliest offset; ``max_offsets_per_trigger`` bounds the size of
+        a micro-batch so a backlog is worked off in steady batches."""
+        options = {
+            "kafka.bootstrap.servers": bootstrap_servers,
+            "subscribe": topic,
+            "startingOffsets": starting_offsets,
+        }
+        if max_offsets_per_trigger:
+            options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+        return MessageSource(fmt="kafka", options=options)
 
 
 def _file_stream_path(spark: SparkSession, path: str) -> str:

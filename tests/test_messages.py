@@ -181,3 +181,12 @@ def test_write_messages_to_a_folder(spark):
     write_messages(msgs, MessageSource(path=f"{folder}/topic", fmt="json"))
     write_messages(msgs, MessageSource(path=f"{folder}/topic", fmt="json"))
     assert spark.read.json(f"{folder}/topic").count() == 2
+
+
+def test_kafka_source_options():
+    from tablesync.sources.messages import MessageSource
+
+    src = MessageSource.kafka("broker:9092", "corehub.appdb.users", max_offsets_per_trigger=10_000)
+    assert src.fmt == "kafka"
+    assert src.options == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "corehub.appdb.users",
+                           "startingOffsets": "earliest", "maxOffsetsPerTrigger": "10000"}
