@@ -602,18 +602,21 @@ WHERE rn = 1 AND user_id NOT IN (SELECT user_id FROM doc_users)
 
 
 def validate_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every batch row accepted or rejected with reasons under the users contract; accepted rows
-    and rejected rows are written to their own tables before the result is returned."""
+    """Every batch row accepted or rejected with reasons under the users contract. Accepted rows
+    are appended to the document collection and rejected rows, with their reasons, to a
+    quarantine table; returns the split."""
     run = new_run_dir(spark, "validate_users")
-    stored = read_table(spark, data_dir, "doc_users")
-    checked = C.validate_rows(activity_batch(spark, data_dir), stored, [C.DOCUMENT_USERS, C.RELATIONAL_USERS],
+    target = doc_target(spark, data_dir, run)
+    checked = C.validate_rows(activity_batch(spark, data_dir), target.read(), [C.DOCUMENT_USERS, C.RELATIONAL_USERS],
                               "user_id", BATCH_ORDER)
-    out = stage(checked.select("event_id", "user_id", "login", "accepted", "reasons"), f"{run}/validated")
+    staged = stage(checked, f"{run}/validated")
     both(
-        lambda: out.where("accepted").write.mode("overwrite").parquet(f"{run}/accepted"),
-        lambda: out.where("NOT accepted").write.mode("overwrite").parquet(f"{run}/quarantine"),
+        lambda: target.append(staged.where("accepted").select(
+            document_id(DEFAULT_BATCH_ID).alias("_id"), *USER_FIELDS, F.lit(None).cast("boolean").alias("deleted"))),
+        lambda: staged.where("NOT accepted").select("event_id", *USER_FIELDS, "reasons").write.mode(
+            "overwrite").parquet(f"{run}/quarantine"),
     )
-    return out
+    return staged.select("event_id", "user_id", "login", "accepted", "reasons")
 
 
 VALIDATE_USERS_SQL = _with_flat("""

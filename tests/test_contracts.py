@@ -67,3 +67,11 @@ def test_castable_columns(spark):
                                "event_id long, user_id string")
     got = C.check_castable(df, {"user_id": "bigint"}, ["event_id"]).collect()
     assert bag(got) == bag([(3, "user_id", "x1"), (5, "user_id", "99999999999999999999")])
+
+
+def test_validation_job_splits_every_row(spark, sf_small):
+    from tablesync.plans import users
+
+    got = users.validate_users(spark, sf_small)
+    accepted = got.where("accepted").count()
+    assert accepted > 0 and got.count() == users.activity_batch(spark, sf_small).count()
