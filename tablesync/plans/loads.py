@@ -150,6 +150,8 @@ def repair_relational(batch: DataFrame, target: VersionedTable | JdbcTable, run_
     report = LoadReport("sql_users", n_missing, n_appended, rejected_path)
     _write_report(spark, f"{run_dir}/reports/sql_users", report)
 
+    if isinstance(target, JdbcTable) and TAG_COLUMN not in stored.columns:
+        target.add_column(TAG_COLUMN, "VARCHAR(100)")
     target.append(appended)
     if drop_tag:
         target.drop_column(TAG_COLUMN)
