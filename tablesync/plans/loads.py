@@ -129,7 +129,12 @@ def repair_relational(batch: DataFrame, target: VersionedTable | JdbcTable, run_
     versioned file table or a JDBC table; on JDBC the tag filter runs in the database."""
     spark = batch.sparkSession
     # Only this load's rows are compared; the tag filter runs in the source (file scan or SQL).
-    tagged = filter_by_tag(target.read(), batch_id).select(*SQL_FIELDS)
+    # A table without the tag column holds no rows of this load.
+    current = target.read()
+    if TAG_COLUMN in current.columns:
+        tagged = filter_by_tag(current, batch_id).select(*SQL_FIELDS)
+    else:
+        tagged = current.select(*SQL_FIELDS).limit(0)
     stored = target.read()
     if not isinstance(target, VersionedTable):
         # A database read runs again whenever it is used; pin the rows as they were before the
