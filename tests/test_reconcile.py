@@ -126,3 +126,14 @@ def test_relational_repair_in_a_case_sensitive_session(spark, sf_small):
     finally:
         spark.conf.set("spark.sql.caseSensitive", previous)
     assert rows == users.reconcile_batch(spark, sf_small).count()
+
+
+def test_relational_repair_of_a_table_without_the_tag_column(spark):
+    root = tempfile.mkdtemp(prefix="tablesync-notag-")
+    seed = f"{root}/seed"
+    spark.createDataFrame([(1, "a", "", "img/1", "u/1")],
+                          "user_id long, login string, gravatar_ID string, avatar_url string, url string").write.parquet(seed)
+    target = VersionedTable(spark, f"{root}/sql", None, seed=seed)
+    out, report = repair_relational(_batch(spark, [A, B]), target, f"{root}/run")
+    assert (report.n_missing, report.n_appended) == (2, 2)
+    assert out.count() == 3 and "spark_temp" not in target.read().columns
