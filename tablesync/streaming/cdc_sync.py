@@ -19,9 +19,10 @@ from pyspark.sql import types as T
 
 from tablesync.operators import cdc
 from tablesync.operators import messages as M
-from tablesync.schemas import CHANGE_ENVELOPE, USER_IMAGE
+from tablesync.schemas import CHANGE_ENVELOPE, DEAD_LETTER, USER_IMAGE
 from tablesync.sources.messages import MessageSource, stream_table
 from tablesync.sources.stores import VersionedTable
+from tablesync.staging import both
 from tablesync.streaming.consumer import topic_stream
 from tablesync.streaming.runner import each_batch, run_available
 from tablesync.tables import table_path
@@ -69,17 +70,33 @@ def topic_sync_state(decoded: DataFrame, image_ops=STREAM_OPS, db: str = "appdb"
 
 
 def run_topic_sync(spark: SparkSession, source: MessageSource, replica: VersionedTable, checkpoint: str,
-                   topic: str = "corehub.appdb.users", compact_every: int = 50) -> None:
+                   topic: str = "corehub.appdb.users", compact_every: int = 50,
+                   dead_letters: VersionedTable | None = None) -> None:
     """Apply a change topic to ``replica`` continuously: decode, parse envelopes, fold in Spark's
-    state store, and append each micro-batch's changed keys as a segment."""
+    state store, and append each micro-batch's changed keys as a segment. With ``dead_letters``,
+    a second query over the same topic (its own checkpoint) sets undecodable records aside; the
+    fold is a stateful aggregation, so the raw records need a query of their own."""
 
     def write_batch(updated: DataFrame, batch_id: int) -> None:
         replica.append(updated, number=2 * (batch_id + 1))
         if compact_every and (batch_id + 1) % compact_every == 0:
             replica.replace(cdc.fold(replica.read()), number=2 * (batch_id + 1) + 1)
 
-    decoded = M.decode(topic_stream(spark, source, topic))
-    run_available(each_batch(topic_sync_state(decoded), write_batch, checkpoint, output_mode="update"))
+    def write_dead(batch: DataFrame, batch_id: int) -> None:
+        dead_letters.append(M.dead_letters(batch), number=batch_id + 1)
+
+    def sync() -> None:
+        decoded = M.decode(topic_stream(spark, source, topic))
+        run_available(each_batch(topic_sync_state(decoded), write_batch, checkpoint, output_mode="update"))
+
+    def set_aside() -> None:
+        decoded = M.decode(topic_stream(spark, source, topic)).where(F.col("bad"))
+        run_available(each_batch(decoded, write_dead, f"{checkpoint}-dead-letters"))
+
+    if dead_letters is None:
+        sync()
+    else:
+        both(sync, set_aside)
 
 
 def cdc_topic_sync(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -87,8 +104,9 @@ def cdc_topic_sync(spark: SparkSession, data_dir: str, run_dir: str | None = Non
     sticky deletes, snapshot reads counted as creates, changes ordered by log position."""
     run = run_dir or new_run_dir(spark, "cdc_topic_sync")
     replica = VersionedTable(spark, f"{run}/replica_state", TOPIC_STATE_SCHEMA)
+    dead = VersionedTable(spark, f"{run}/dead_letters", DEAD_LETTER)
     run_topic_sync(spark, MessageSource(path=table_path(data_dir, "broker_messages")), replica,
-                   f"{run}/checkpoint")
+                   f"{run}/checkpoint", dead_letters=dead)
     return cdc.soft_view(replica_state(replica))
 
 

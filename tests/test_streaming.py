@@ -122,9 +122,16 @@ def test_topic_sync_orders_by_log_position(spark):
 
         return json.dumps({"schema": {}, "payload": body} if wrapped else body).encode()
 
-    # Made-up topic: an update redelivered at a later offset after a newer update, then a delete.
-    values = [env("c", "a", 10), env("u", "b", 20), env("u", "c", 30), env("u", "b", 20), env("d", "c", 40, True)]
+    # Made-up topic: an update redelivered at a later offset after a newer update, a delete, and
+    # a corrupted message.
+    values = [env("c", "a", 10), env("u", "b", 20), env("u", "c", 30), env("u", "b", 20), env("d", "c", 40, True),
+              b'{"op": "u", "after": ']
     rows = [("corehub.appdb.users", 0, i, b'{"user_id": 1}', v, ts, 0) for i, v in enumerate(values)]
     spark.createDataFrame(rows, SCHEMA).write.parquet(f"{root}/broker_messages.parquet")
-    got = cdc_sync.cdc_topic_sync(spark, root).collect()
+    run = f"{root}/run"
+    got = cdc_sync.cdc_topic_sync(spark, root, run).collect()
     assert [(r.user_id, r.login, r.deleted) for r in got] == [(1, "c", True)]
+    from tablesync.schemas import DEAD_LETTER
+
+    dead = VersionedTable(spark, f"{run}/dead_letters", DEAD_LETTER).read()
+    assert [(r.offset, r.reason) for r in dead.collect()] == [(5, "value_not_json")]
