@@ -437,9 +437,11 @@ def sink_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     target = doc_target(spark, data_dir, run)
     batch = activity_batch(spark, data_dir)
     stored = target.read()
-    new = stage(new_documents(batch, stored, BATCH_ORDER), f"{run}/stage/new_documents")
     validated = C.validate_rows(batch, stored, [C.DOCUMENT_USERS], "user_id", BATCH_ORDER)
-    validated.where(~F.col("accepted")).write.mode("overwrite").parquet(f"{run}/rejects/doc_users")
+    new, _ = both(
+        lambda: stage(new_documents(batch, stored, BATCH_ORDER), f"{run}/stage/new_documents"),
+        lambda: validated.where(~F.col("accepted")).write.mode("overwrite").parquet(f"{run}/rejects/doc_users"),
+    )
     target.append(
         add_tag(new, DEFAULT_BATCH_ID).select(
             document_id(DEFAULT_BATCH_ID).alias("_id"), *USER_FIELDS, TAG_COLUMN,
