@@ -156,11 +156,18 @@ def ngrams(hashes: np.ndarray, bounds: np.ndarray, n: int) -> tuple[np.ndarray,
     return mix(sums[whole]), np.concatenate(([0], np.cumsum(kept)))
 
 
-def pack_sorted(values: np.ndarray) -> bytes:
-    """Ascending 64-bit values with equal-ranking bytes side by side, which compresses well."""
-    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
+def pack(values: np.ndarray) -> bytes:
+    """Integers with their bytes of equal rank side by side, which Spark compresses well when the
+    values are sorted or small."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
 
 
-def unpack_sorted(data: bytes) -> np.ndarray:
-    """The values that ``pack_sorted`` packed."""
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+def unpack(data: bytes, kind: type = np.uint64) -> np.ndarray:
+    """The integers that ``pack`` packed."""
+    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def runs(ordered: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts in an ordered array."""
+    return np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1]))) if len(ordered) else np.empty(0, np.int64)

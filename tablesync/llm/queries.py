@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.llm import bpe, exact_dedup
+from tablesync.llm import bpe, exact_dedup, ngram_model
 from tablesync.tables import read_table
 
 #: The vocabulary that training uses, in the folder named by TOKENIZER_DIR.
@@ -34,3 +34,25 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the newest document with the same text: the one that stays."""
     return exact_dedup.duplicate_groups(read_table(spark, data_dir, "documents"), keep="largest")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is under a model of the corpus. The model learns from six of
+    seven documents, so the others show how well it does on texts that it hasn't seen."""
+    held_out = _held_out(7, 2)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = ngram_model.train(docs.where(~held_out))
+    return ngram_model.score(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def _held_out(parts: int, part: int) -> Column:
+    """Whether a document is in the part that no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part
