@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.llm import bpe, exact_dedup, ngram_model
+from tablesync.llm import bpe, exact_dedup, near_duplicates, ngram_model
 from tablesync.tables import read_table
 
 #: The vocabulary that training uses, in the folder named by TOKENIZER_DIR.
@@ -56,3 +56,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def _held_out(parts: int, part: int) -> Column:
     """Whether a document is in the part that no model learns from."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near duplicates that each document belongs to, and how many it is linked to."""
+    return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"))
