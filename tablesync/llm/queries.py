@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.llm import bpe, exact_dedup, near_duplicates, ngram_model
+from tablesync.llm import bpe, exact_dedup, near_duplicates, ngram_model, url_filters
 from tablesync.tables import read_table
 
 #: The vocabulary that training uses, in the folder named by TOKENIZER_DIR.
@@ -61,3 +61,13 @@ def _held_out(parts: int, part: int) -> Column:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near duplicates that each document belongs to, and how many it is linked to."""
     return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+#: Which sites the crawl may use: a host with all its subdomains, then the start of the path.
+URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages of the crawl the URL rules allow, and the rule that decides."""
+    rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
+    return url_filters.judge_urls(read_table(spark, data_dir, "pages"), rules)
