@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.llm import bpe, exact_dedup, near_duplicates, ngram_model, url_filters
+from tablesync.llm import bpe, exact_dedup, near_duplicates, ngram_model, page_text, url_filters
 from tablesync.tables import read_table
 
 #: The vocabulary that training uses, in the folder named by TOKENIZER_DIR.
@@ -71,3 +71,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pages of the crawl the URL rules allow, and the rule that decides."""
     rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
     return url_filters.judge_urls(read_table(spark, data_dir, "pages"), rules)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every crawled page, and its length."""
+    texts = page_text.main_texts(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
