@@ -25,6 +25,9 @@ _LOWER[ord("A") : ord("Z") + 1] += 32
 _IN_WORD = np.ones(256, dtype=bool)
 _IN_WORD[[0x20, *range(0x09, 0x0E)]] = False
 
+_LETTERS = np.zeros(256, dtype=bool)
+_LETTERS[[*range(ord("0"), ord("9") + 1), *range(ord("a"), ord("z") + 1), *range(0x80, 0x100)]] = True
+
 _RANDOM = np.random.default_rng(20_240_501)
 _BYTE_VALUES = _RANDOM.integers(0, 2**64, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
@@ -100,10 +103,11 @@ def text_blocks(batch: pa.RecordBatch, column: str, most: int = BLOCK_BYTES) ->
         at = stop
 
 
-def words_of(texts: Texts) -> Words:
-    """Split texts into words: runs of bytes other than space, tab, line and page breaks."""
+def words_of(texts: Texts, letters: bool = False) -> Words:
+    """Split texts into words: runs of bytes other than space, tab, line and page breaks, or with
+    ``letters`` runs of ASCII letters, digits and whatever is beyond ASCII."""
     data = _LOWER[texts.data]
-    inside = _IN_WORD[data]
+    inside = (_LETTERS if letters else _IN_WORD)[data]
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
     closes[:-1] &= ~inside[1:]

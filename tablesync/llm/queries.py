@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.llm import bpe, exact_dedup, near_duplicates, ngram_model, page_text, url_filters
+from tablesync.llm import bpe, exact_dedup, near_duplicates, ngram_model, page_text, toxicity, url_filters
 from tablesync.tables import read_table
 
 #: The vocabulary that training uses, in the folder named by TOKENIZER_DIR.
@@ -77,3 +77,19 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every crawled page, and its length."""
     texts = page_text.main_texts(read_table(spark, data_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+#: From this score on a document counts as toxic.
+TOXIC = 0.3
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic each document is. A quarter of the documents is kept from training, to judge by."""
+    held_out = _held_out(4, 2)
+    docs = read_table(spark, data_dir, "documents")
+    model = toxicity.train(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return _judged(toxicity.score(docs, model), held_out, TOXIC)
+
+
+def _judged(scores: DataFrame, held_out: Column, least: float) -> DataFrame:
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted"))
