@@ -112,9 +112,9 @@ def _probability(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _fit(terms: list[np.ndarray], labels: np.ndarray, weights: np.ndarray, epochs: int = 12, rate: float = 0.2, sparsity: float = 2e-4) -> FactorizationMachine:
-    """Adaptive gradient steps on batches of texts. Each step also draws weights towards zero, so
-    that terms without a lasting effect drop out of the model."""
+def _fit(terms: list[np.ndarray], labels: np.ndarray, weights: np.ndarray, epochs: int = 20, rate: float = 0.2, sparsity: float = 3e-3) -> FactorizationMachine:
+    """Adaptive gradient steps on batches of texts. Each step also draws weights towards zero; terms
+    that have arrived there after a pass over the texts leave the model, so later passes are short."""
     share = float(np.average(labels, weights=weights)) if len(labels) else 0.0
     bias = float(np.log(max(share, 1e-9) / max(1 - share, 1e-9)))
     slots = np.zeros(TERMS, np.int32)
@@ -143,8 +143,11 @@ def _fit(terms: list[np.ndarray], labels: np.ndarray, weights: np.ndarray, epoch
                 _step(linear, linear_seen, touched, np.bincount(at, error[doc]), rate, sparsity)
                 slopes = error[doc, None] * (sums[doc] - vectors[slot])
                 slopes = np.stack([np.bincount(at, s) for s in slopes.T], 1)
-                _step(vectors, vectors_seen, touched, slopes, rate / 4, sparsity)
-    kept = (np.abs(linear) > 1e-3) | (np.abs(vectors) > 0.05).any(1)
+                _step(vectors, vectors_seen, touched, slopes, rate / 4, sparsity / 20)
+            alive = (linear != 0) | (np.abs(vectors) > 0.05).any(1)
+            known = [k[alive[k]] for k in known]
+            linear[~alive], vectors[~alive] = 0, 0
+    kept = (linear != 0) | vectors.any(1)
     kept[0] = True
     places = np.where(kept, np.cumsum(kept) - 1, 0)
     return FactorizationMachine(bias, places[slots].astype(np.int32), linear[kept], vectors[kept])
