@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.llm import bpe, exact_dedup, near_duplicates, ngram_model, page_text, toxicity, url_filters
+from tablesync.llm import bpe, exact_dedup, mixing, near_duplicates, ngram_model, page_text, quality, toxicity, url_filters
 from tablesync.tables import read_table
 
 #: The vocabulary that training uses, in the folder named by TOKENIZER_DIR.
@@ -93,3 +93,25 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _judged(scores: DataFrame, held_out: Column, least: float) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted"))
+
+
+#: From this score on a document counts as good.
+GOOD = 0.3
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good each document is. A fifth of the documents is kept from training, to judge by."""
+    held_out = _held_out(5, 0)
+    docs = read_table(spark, data_dir, "documents")
+    model = quality.train(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return _judged(quality.score(docs, model), held_out, GOOD)
+
+
+#: The share of tokens that each language should have in training.
+LANGUAGE_TARGETS = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
+
+
+def language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each document enters a mix with the wanted shares of languages."""
+    docs = read_table(spark, data_dir, "documents")
+    return mixing.mixing_rates(docs, docs, "lang", LANGUAGE_TARGETS)
