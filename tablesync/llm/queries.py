@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.llm import bpe, exact_dedup, mixing, near_duplicates, ngram_model, page_text, quality, toxicity, url_filters
+from tablesync.llm import bpe, exact_dedup, mixing, near_duplicates, ngram_model, page_text, quality, toxicity, url_filters, vector_search
 from tablesync.tables import read_table
 
 #: The vocabulary that training uses, in the folder named by TOKENIZER_DIR.
@@ -115,3 +115,14 @@ def language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each document enters a mix with the wanted shares of languages."""
     docs = read_table(spark, data_dir, "documents")
     return mixing.mixing_rates(docs, docs, "lang", LANGUAGE_TARGETS)
+
+
+#: How much of the exact search's reach is used: at this factor more than nine of ten of the true
+#: neighbours are found.
+SEARCH_FACTOR = 0.3
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth vector, among all others."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return vector_search.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20, factor=SEARCH_FACTOR)
