@@ -64,7 +64,10 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int =
     rows = sample.withColumn("label", F.col("label").cast("int")).mapInArrow(terms, "label int, weight double, terms binary")
     # Sorted, so that the model doesn't depend on the order in which tasks end.
     found = sorted(rows.collect(), key=lambda r: (r.terms, r.label))
-    return _fit([np.frombuffer(r.terms, "<u4") for r in found], np.array([r.label for r in found]), np.array([r.weight for r in found]))
+    labels, weights = np.array([r.label for r in found]), np.array([r.weight for r in found])
+    terms_of = [np.frombuffer(r.terms, "<u4") for r in found]
+    del found
+    return _fit(terms_of, labels, weights)
 
 
 def score(docs: DataFrame, model: FactorizationMachine, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -113,13 +116,18 @@ def _probability(x: np.ndarray) -> np.ndarray:
 
 
 def _fit(terms: list[np.ndarray], labels: np.ndarray, weights: np.ndarray, epochs: int = 20, rate: float = 0.2, sparsity: float = 3e-3) -> FactorizationMachine:
-    """Adaptive gradient steps on batches of texts. Each step also draws weights towards zero; terms
+    """``terms`` is emptied, as it may take much of the driver's memory.
+
+    Adaptive gradient steps on batches of texts. Each step also draws weights towards zero; terms
     that have arrived there after a pass over the texts leave the model, so later passes are short."""
     share = float(np.average(labels, weights=weights)) if len(labels) else 0.0
     bias = float(np.log(max(share, 1e-9) / max(1 - share, 1e-9)))
     slots = np.zeros(TERMS, np.int32)
     if 0 < share < 1:
-        frequent = np.bincount(np.concatenate(terms), minlength=TERMS) >= LEAST_DOCUMENTS
+        documents = np.zeros(TERMS, np.int32)
+        for some in terms:
+            documents[some] += 1
+        frequent = documents >= LEAST_DOCUMENTS
         slots[frequent] = np.arange(1, frequent.sum() + 1)
     size = int(slots.max()) + 1
     random = np.random.default_rng(5)
@@ -127,12 +135,15 @@ def _fit(terms: list[np.ndarray], labels: np.ndarray, weights: np.ndarray, epoch
     vectors, vectors_seen = random.normal(0, 0.01, (size, FACTORS)), np.full((size, FACTORS), 1e-2)
     vectors[0] = 0
     if size > 1:
-        known = [slots[t] for t in terms]
-        known = [k[k > 0] for k in known]
+        known = []
+        while terms:
+            slot = slots[terms.pop()]
+            known.append(slot[slot > 0])
+        known.reverse()
         scale = weights / weights.mean()
         bias_seen = 1e-6
         for _ in range(epochs):
-            for batch in np.array_split(random.permutation(len(terms)), max(1, len(terms) // 256)):
+            for batch in np.array_split(random.permutation(len(known)), max(1, len(known) // 256)):
                 slot = np.concatenate([known[i] for i in batch])
                 doc = np.repeat(np.arange(len(batch)), [len(known[i]) for i in batch])
                 products, sums = _pairs(doc, vectors[slot], len(batch))
