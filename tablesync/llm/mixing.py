@@ -59,9 +59,9 @@ def train_domains(docs: DataFrame, labelled: DataFrame, domain: str, domains: li
         return weights
     bags = np.array([np.frombuffer(r.bag, "<f2") for r in rows], np.float32)
     bags = np.hstack([bags, np.ones((len(bags), 1), np.float32)])
-    truth = np.array([[r.label == d for d in domains] for r in rows], float)
-    importance = np.array([r.weight for r in rows])
-    seen = np.full(weights.shape, 1e-8)
+    truth = np.array([[r.label == d for d in domains] for r in rows], np.float32)
+    importance = np.array([r.weight for r in rows], np.float32)
+    weights, seen = weights.astype(np.float32), np.full(weights.shape, 1e-8, np.float32)
     for _ in range(200):
         slope = bags.T @ ((_shares(bags @ weights) - truth) * (importance / importance.sum())[:, None]) + 1e-6 * weights
         seen += slope**2

@@ -158,7 +158,9 @@ def _verified(texts: DataFrame, wordings: DataFrame, candidates: DataFrame, thre
     paired = blocked.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "id", "copies", "text"
     )
-    together = paired.repartition("component", "i", "j").sortWithinPartitions("component", "i", "j")
+    # As many partitions as the session wants: comparing takes long for its bytes, so Spark shouldn't join them.
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    together = paired.repartition(partitions, "component", "i", "j").sortWithinPartitions("component", "i", "j")
 
     def compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches, ["component", "i", "j"]):
@@ -215,8 +217,9 @@ def similar(sets: list[np.ndarray], threshold: float) -> np.ndarray:
     column = np.repeat(np.cumsum(counts > 1) - 1, counts)[shared]
     owner = owner[order][shared]
     both = np.zeros((n, n), np.float32)
-    width = max(64, (1 << 22) // n)
-    for a in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+    columns = int(column[-1]) + 1 if len(column) else 0
+    width = max(1, min(columns, (1 << 22) // n))
+    for a in range(0, columns, width):
         part = slice(*np.searchsorted(column, [a, a + width]))
         matrix = np.zeros((n, width), np.float32)
         matrix[owner[part], column[part] - a] = 1
