@@ -27,7 +27,9 @@ SHORT = 64
 WHITE_SPACE = regex.compile(r"\p{White_Space}+")
 SEPARATORS = regex.compile(r"[\x1c-\x1f]")
 #: Encoded words that a worker remembers; it starts afresh beyond.
-KNOWN_WORDS = 800_000
+KNOWN_WORDS = 250_000
+#: Texts that are cut into words at once.
+TEXTS_AT_ONCE = 512
 NO_RANK = 1 << 62
 
 
@@ -206,7 +208,7 @@ def encode(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFram
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(specification)
-        for batch in batches:
+        for batch in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, len(b), TEXTS_AT_ONCE)):
             ids = tokenizer.encode([t or "" for t in batch.column(text).to_pylist()])
             columns = {c: batch.column(c) for c in others}
             columns["n_tokens"] = pa.array([len(i) // 4 for i in ids], pa.int64())
