@@ -115,7 +115,7 @@ def _probability(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _fit(terms: list[np.ndarray], labels: np.ndarray, weights: np.ndarray, epochs: int = 20, rate: float = 0.2, sparsity: float = 3e-3) -> FactorizationMachine:
+def _fit(terms: list[np.ndarray], labels: np.ndarray, weights: np.ndarray, steps: int = 1_200, rate: float = 0.2, sparsity: float = 3e-3) -> FactorizationMachine:
     """``terms`` is emptied, as it may take much of the driver's memory.
 
     Adaptive gradient steps on batches of texts. Each step also draws weights towards zero; terms
@@ -142,8 +142,9 @@ def _fit(terms: list[np.ndarray], labels: np.ndarray, weights: np.ndarray, epoch
         known.reverse()
         scale = weights / weights.mean()
         bias_seen = 1e-6
-        for _ in range(epochs):
-            for batch in np.array_split(random.permutation(len(known)), max(1, len(known) // 256)):
+        batches = max(1, len(known) // 256)
+        for _ in range(-(-steps // batches)):
+            for batch in np.array_split(random.permutation(len(known)), batches):
                 slot = np.concatenate([known[i] for i in batch])
                 doc = np.repeat(np.arange(len(batch)), [len(known[i]) for i in batch])
                 products, sums = _pairs(doc, vectors[slot], len(batch))
