@@ -15,11 +15,11 @@ _DATE_HOUR = r"(\d{4}-\d{2}-\d{2})-(\d{1,2})(?:/|\.|$)"
 
 
 def landing_time(path: str | Column) -> Column:
-    """Timestamp of the date and hour written in an archive path; null when there is none."""
+    """Timestamp of the date and hour (UTC) written in an archive path; null when there is none."""
     path = F.col(path) if isinstance(path, str) else path
     day = F.regexp_extract(path, _DATE_HOUR, 1)
     hour = F.regexp_extract(path, _DATE_HOUR, 2)
     return F.when(
         day != "",
-        F.try_to_timestamp(F.concat(day, F.lit(" "), F.lpad(hour, 2, "0")), F.lit("yyyy-MM-dd HH")),
+        F.try_to_timestamp(F.concat(day, F.lit(" "), F.lpad(hour, 2, "0"), F.lit("Z")), F.lit("yyyy-MM-dd HHX")),
     )

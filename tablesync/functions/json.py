@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 # Possessive quantifiers keep the Java regex engine from backtracking on long strings.
 _STRING_LITERAL = r'"(?:[^"\\\x00-\x1F]++|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+"'
 # A JSON scalar once strings are blanked to "".
-_SCALAR = r"^(?:-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null|\"\")$"
-_JSON_SPACE_EDGES = r"^[ \t\n\r]+|[ \t\n\r]+$"
+_SCALAR = r"^(?:-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null|\"\")\z"
+_JSON_SPACE_EDGES = r"^[ \t\n\r]+|[ \t\n\r]+\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -72,7 +72,7 @@ def is_strict_json(text: str | Column) -> Column:
     """
     text = _col(text)
     skeleton = F.regexp_replace(F.regexp_replace(text, _STRING_LITERAL, '""'), _JSON_SPACE_EDGES, "")
-    container = skeleton.rlike(r"^[\[{]") & skeleton.rlike(r"[\]}]$")
+    container = skeleton.rlike(r"^[\[{]") & skeleton.rlike(r"[\]}]\z")
     brackets = F.regexp_replace(skeleton, r"[^\[\]{}]", "")
     shape_ok = F.when(container, _closes_once_at_end(brackets)).otherwise(skeleton.rlike(_SCALAR))
     return F.coalesce(parse(text).isNotNull() & shape_ok, F.lit(False))

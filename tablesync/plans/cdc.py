@@ -365,7 +365,7 @@ def cdc_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return cdc.latency_percentiles(users_feed(spark, data_dir))
 
 
-POLL_CURSOR = (dt.datetime(2026, 3, 15, 12, 0, 0), 0)
+POLL_CURSOR = (dt.datetime(2026, 3, 15, 12, tzinfo=dt.timezone.utc), 0)
 
 
 def cdc_poll_since(spark: SparkSession, data_dir: str) -> DataFrame:

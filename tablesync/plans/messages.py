@@ -45,7 +45,7 @@ def isolate_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage(M.dead_letters(decoded), f"{run}/dead_letters")
 
 
-LAG_CUTOFF = dt.datetime(2026, 3, 20, 0, 0, 0)
+LAG_CUTOFF = dt.datetime(2026, 3, 20, tzinfo=dt.timezone.utc)
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:

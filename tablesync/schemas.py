@@ -61,7 +61,6 @@ SQL_USERS = T.StructType(
         T.StructField("spark_temp", T.StringType()),
     ]
 )
-SQL_USERS_DECLARED = T.StructType([f for f in SQL_USERS.fields if f.name != TAG_COLUMN])
 
 # Row image of the relational users table inside a change envelope.
 USER_IMAGE = T.StructType(

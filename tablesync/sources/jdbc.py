@@ -84,8 +84,3 @@ class JdbcTable:
     def drop_column(self, name: str) -> None:
         """Drop a column in place. Never done by overwriting the table from a read of itself."""
         self._alter(f"DROP COLUMN {name}")
-
-
-def tag_filter(tag_column: str, batch_id: str) -> Column:
-    """Equality on the tag column, which Spark pushes into the database query."""
-    return F.col(tag_column) == F.lit(batch_id)

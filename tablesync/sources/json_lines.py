@@ -37,6 +37,14 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def _array_elements(line: Column) -> Column:
+    """The JSON text of each element of an array; strings keep their quotes, so that the text in
+    one is not taken for an event."""
+    texts = F.from_json(line, T.ArrayType(T.StringType()))
+    values = F.try_variant_get(parse(line), "$", "array<variant>")
+    return F.zip_with(texts, values, lambda text, value: F.when(schema_of(value) == "STRING", F.to_json(value)).otherwise(text))
+
+
 def split_events(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """One row per event with ``elem`` (position in an array line, else 0) and ``event_text``.
 
@@ -47,7 +55,7 @@ def split_events(lines: DataFrame, line_col: str = "line") -> DataFrame:
     valid = is_strict_json(line)
     elements = (
         F.when(~valid, F.array(F.lit(None).cast("string")))
-        .when(line.rlike(r"^\s*\["), F.from_json(line, T.ArrayType(T.StringType())))
+        .when(line.rlike(r"^\s*\["), _array_elements(line))
         .otherwise(F.array(line))
     )
     return spread(lines.where(~is_blank(line))).select(

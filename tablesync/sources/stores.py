@@ -164,6 +164,10 @@ class VersionedTable:
         """Write a new full version; readers keep the old one until this one is committed."""
         return self._write(df, "base", number)
 
+    def has_base(self, number: int) -> bool:
+        """Whether the full version with this number is committed."""
+        return any(n == number and kind == "base" and done for n, kind, _, done in self._segments())
+
     def drop_column(self, name: str) -> None:
         """Remove a column from every row: a new full version without it (files are immutable)."""
         self.replace(self.read().drop(name))

@@ -48,8 +48,10 @@ def append_changed_keys(replica: VersionedTable, compact_every: int):
 
     def write_batch(updated: DataFrame, batch_id: int) -> None:
         replica.append(updated, number=2 * (batch_id + 1))
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            replica.replace(cdc.fold(replica.read()), number=2 * (batch_id + 1) + 1)
+        base = 2 * (batch_id + 1) + 1
+        # A replayed batch must not rewrite a base that it would read at the same time.
+        if compact_every and (batch_id + 1) % compact_every == 0 and not replica.has_base(base):
+            replica.replace(cdc.fold(replica.read()), number=base)
 
     return write_batch
 

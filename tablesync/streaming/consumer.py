@@ -133,9 +133,10 @@ def run_window_counts(spark: SparkSession, source: MessageSource, table: Version
 
     def write_batch(updated: DataFrame, batch_id: int) -> None:
         table.append(updated.withColumn("_batch", F.lit(batch_id).cast("long")), number=2 * (batch_id + 1))
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            table.replace(latest_windows(table.read()).withColumn("_batch", F.lit(batch_id).cast("long")),
-                          number=2 * (batch_id + 1) + 1)
+        base = 2 * (batch_id + 1) + 1
+        # A replayed batch must not rewrite a base that it would read at the same time.
+        if compact_every and (batch_id + 1) % compact_every == 0 and not table.has_base(base):
+            table.replace(latest_windows(table.read()).withColumn("_batch", F.lit(batch_id).cast("long")), number=base)
 
     counts = M.counts_per_window(M.decode(topic_stream(spark, source)), duration)
     run_available(each_batch(counts, write_batch, checkpoint, output_mode="update"))
