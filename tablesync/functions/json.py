@@ -1,9 +1,10 @@
-"""Column expressions for JSON text: strict validity, value type and truthiness.
+"""Column expressions for JSON text: strict validity, value type, truthiness and typed members.
 
-``try_parse_json`` is the workhorse but it is lenient about what follows the first value
-(``{"a":1} x`` parses), so strict validity adds a check on the text's skeleton: string literals
-are blanked out, and the remaining brackets must close exactly once, at the end of the text.
-Everything stays JVM-side; no Python runs per row.
+Validity follows the grammar of RFC 8259 and nothing else, so objects that repeat a member name,
+numbers of any length and any nesting are valid. It is decided on the text's skeleton: string
+literals and scalars are replaced by short tokens, then innermost objects and arrays are replaced by
+a scalar until one value is left. Members are read with ``from_json``; of repeated names the last
+counts. Everything stays JVM-side; no Python runs per row.
 """
 
 from __future__ import annotations
@@ -11,78 +12,78 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A JSON string literal (RFC 8259): no raw control characters, only the standard escapes.
-# Possessive quantifiers keep the Java regex engine from backtracking on long strings.
-_STRING_LITERAL = r'"(?:[^"\\\x00-\x1F]++|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+"'
-# A JSON scalar once strings are blanked to "".
-_SCALAR = r"^(?:-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null|\"\")\z"
-_JSON_SPACE_EDGES = r"^[ \t\n\r]+|[ \t\n\r]+\z"
+# A JSON string literal: no raw control characters, only the standard escapes. Possessive
+# quantifiers keep the Java regex engine from backtracking on long strings.
+STRING_BODY = r'(?:[^"\\\x00-\x1F]++|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+"'
+STRING_LITERAL = '"' + STRING_BODY
+_SCALAR = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+|true|false|null"
+_SPACE = r"[ \t\n\r]*+"
+# An innermost object or array of the skeleton, where strings are "" and other values 0.
+_VALUE = r'(?:0|"")'
+_CONTAINER = rf'\[(?:{_VALUE}(?:,{_VALUE})*+)?+\]|\{{(?:"":{_VALUE}(?:,"":{_VALUE})*+)?+\}}'
+# Spark's JSON parser refuses numbers of more than 1,000 digits.
+_LONG_NUMBER = "[0-9]{1000}"
 
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def schema_of(variant: Column) -> Column:
-    """Spark's type description of a VARIANT (OBJECT<...>, ARRAY<...>, STRING, BIGINT, VOID, ...)."""
-    return F.schema_of_variant(variant)
+def is_strict_json(text: str | Column) -> Column:
+    """True when the whole text is exactly one RFC 8259 JSON value (surrounding white space allowed)."""
+    skeleton = F.regexp_replace(_col(text), STRING_LITERAL, '""')
+    skeleton = F.regexp_replace(skeleton, _SCALAR, "0")
+    skeleton = F.regexp_replace(skeleton, rf"{_SPACE}([\[\]{{}}:,]){_SPACE}", "$1")
+    skeleton = F.regexp_replace(skeleton, r"^[ \t\n\r]++|[ \t\n\r]++\z", "")
+    # Each pass removes one level of nesting, so as many passes as opening brackets always suffice.
+    levels = F.length(F.regexp_replace(skeleton, r"[^\[{]++", ""))
+    value = F.aggregate(
+        F.sequence(F.lit(0), levels), skeleton,
+        lambda rest, _: F.when(F.length(rest) > 2, F.regexp_replace(rest, _CONTAINER, "0"))
+        .when(rest.isin("[]", "{}"), "0").otherwise(rest),
+    )
+    return F.coalesce(value.isin("0", '""'), F.lit(False))
 
 
-def parse(text: str | Column) -> Column:
-    """The text as a VARIANT, or null when it does not start with a JSON value."""
-    return F.try_parse_json(_col(text))
+def json_type(text: str | Column) -> Column:
+    """JSON type name of valid JSON text: object, array, string, number, boolean or null."""
+    first = F.substring(F.regexp_replace(_col(text), r"^[ \t\n\r]++", ""), 1, 1)
+    return (
+        F.when(first.isNull(), F.lit(None).cast("string"))
+        .when(first == "{", "object")
+        .when(first == "[", "array")
+        .when(first == '"', "string")
+        .when(first.isin("t", "f"), "boolean")
+        .when(first == "n", "null")
+        .otherwise("number")
+    )
 
 
-def _closes_once_at_end(brackets: Column, quick_depth: int = 8) -> Column:
-    """True when a string of brackets (opening first, closing last) is one balanced group.
+def is_truthy(text: str | Column) -> Column:
+    """Python-style truthiness of valid JSON text.
 
-    The text before the brackets' end already parsed as one value, so bracket kinds need no
-    matching: the group is one exactly when its interior is balanced. The interior is reduced by
-    deleting innermost pairs ``quick_depth`` times; only rows nested deeper than that take the
-    exact character scan.
+    False for SQL null, JSON null, {}, [], "", false and numbers equal to zero; true otherwise.
     """
-    interior = F.regexp_replace(F.translate(brackets, "[{]}", "(())"), r"^\(|\)$", "")
-    reduced = interior
-    for _ in range(quick_depth):
-        reduced = F.regexp_replace(reduced, r"\(\)", "")
-    return F.when(reduced == "", F.lit(True)).otherwise(_closes_once_by_scan(brackets))
-
-
-def _closes_once_by_scan(brackets: Column) -> Column:
-    """The same test by scanning the brackets once, tracking depth and returns to zero."""
-
-    def step(c: Column) -> Column:
-        return F.when(c.isin("[", "{"), F.lit(1)).otherwise(F.lit(-1))
-
-    state = F.aggregate(
-        F.split(brackets, ""),
-        F.struct(F.lit(0).alias("depth"), F.lit(0).alias("zeros")),
-        lambda acc, c: F.struct(
-            (acc["depth"] + step(c)).alias("depth"),
-            (acc["zeros"] + F.when(acc["depth"] + step(c) == 0, 1).otherwise(0)).alias("zeros"),
-        ),
-    )
-    return (state["depth"] == 0) & (state["zeros"] == 1)
+    falsy = rf'^{_SPACE}(?:null|false|""|\{{{_SPACE}\}}|\[{_SPACE}\]|-?0(?:\.0++)?+(?:[eE][+-]?[0-9]++)?+){_SPACE}\z'
+    return F.coalesce(~_col(text).rlike(falsy), F.lit(False))
 
 
-def is_strict_json(text: str | Column) -> Column:
-    """True when the whole text is exactly one RFC 8259 JSON value (surrounding white space allowed).
+def read_fields(text: str | Column, schema: str) -> Column:
+    """The declared members of a JSON object. A member declared as VARIANT keeps its JSON type.
 
-    Objects with repeated member names count as invalid, as Spark's VARIANT parser rejects them.
+    Numbers too long for Spark's parser are cut to 400 digits first; they exceed every numeric type
+    either way.
     """
     text = _col(text)
-    skeleton = F.regexp_replace(F.regexp_replace(text, _STRING_LITERAL, '""'), _JSON_SPACE_EDGES, "")
-    container = skeleton.rlike(r"^[\[{]") & skeleton.rlike(r"[\]}]\z")
-    brackets = F.regexp_replace(skeleton, r"[^\[\]{}]", "")
-    shape_ok = F.when(container, _closes_once_at_end(brackets)).otherwise(skeleton.rlike(_SCALAR))
-    return F.coalesce(parse(text).isNotNull() & shape_ok, F.lit(False))
+    cut = F.regexp_replace(text, f"({STRING_LITERAL})|([0-9]{{400}})[0-9]++", "$1$2")
+    return F.from_json(F.when(text.rlike(_LONG_NUMBER), cut).otherwise(text), schema)
 
 
-def json_type(variant: Column) -> Column:
-    """JSON type name of a VARIANT: object, array, string, number, boolean or null."""
-    t = F.schema_of_variant(variant)
+def type_of(value: Column) -> Column:
+    """JSON type name of a member read as VARIANT; null when the member is absent."""
+    t = F.schema_of_variant(value)
     return (
-        F.when(variant.isNull(), F.lit(None).cast("string"))
+        F.when(value.isNull(), F.lit(None).cast("string"))
         .when(t.startswith("OBJECT"), "object")
         .when(t.startswith("ARRAY"), "array")
         .when(t == "STRING", "string")
@@ -92,35 +93,11 @@ def json_type(variant: Column) -> Column:
     )
 
 
-def is_truthy(variant: Column) -> Column:
-    """Python-style truthiness of a decoded JSON value.
-
-    False for SQL null, JSON null, {}, [], "", false and numbers equal to zero; true otherwise.
-    """
-    kind = json_type(variant)
-    truth = (
-        F.when(kind == "object", F.schema_of_variant(variant) != "OBJECT<>")
-        .when(kind == "array", F.size(F.try_variant_get(variant, "$", "array<variant>")) > 0)
-        .when(kind == "string", F.try_variant_get(variant, "$", "string") != "")
-        .when(kind == "boolean", F.try_variant_get(variant, "$", "boolean"))
-        .when(kind == "number", F.try_variant_get(variant, "$", "double") != 0)
-        .otherwise(F.lit(False))
-    )
-    return F.coalesce(truth, F.lit(False))
-
-
-def member(variant: Column, path: str) -> Column:
-    """A member of a VARIANT object as a VARIANT; SQL null when absent, VARIANT null for JSON null."""
-    return F.try_variant_get(variant, path, "variant")
-
-
-def integer_member(variant: Column, path: str) -> Column:
-    """A member as BIGINT when it is a JSON integer that fits 64 bits, else null."""
-    m = member(variant, path)
-    return F.when(F.schema_of_variant(m) == "BIGINT", F.try_variant_get(m, "$", "bigint"))
+def as_integer(value: Column) -> Column:
+    """A VARIANT member as BIGINT when it is a JSON integer that fits 64 bits, else null."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "bigint"))
 
 
-def string_member(variant: Column, path: str) -> Column:
-    """A member as text when it is a JSON string, else null."""
-    m = member(variant, path)
-    return F.when(F.schema_of_variant(m) == "STRING", F.try_variant_get(m, "$", "string"))
+def as_string(value: Column) -> Column:
+    """A VARIANT member as text when it is a JSON string, else null."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))

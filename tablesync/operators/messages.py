@@ -11,16 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.functions.json import (
-    integer_member,
-    is_strict_json,
-    is_truthy,
-    json_type,
-    member,
-    parse,
-    schema_of,
-    string_member,
-)
+from tablesync.functions.json import as_integer, as_string, is_strict_json, is_truthy, json_type, read_fields
 from tablesync.operators.joins import join_small
 
 KEY = ["topic", "partition", "offset"]
@@ -35,7 +26,7 @@ def _text(raw: Column) -> tuple[Column, Column, Column]:
 
 
 def decode(messages: DataFrame) -> DataFrame:
-    """Add key_text, value_text, value_type, bad, and the decoded value ``_value`` (VARIANT)."""
+    """Add key_text, value_text, value_type and bad."""
     key_present, key_utf8, key_text = _text(F.col("key"))
     val_present, val_utf8, val_text = _text(F.col("value"))
     val_json = F.coalesce(is_strict_json(val_text), F.lit(False))
@@ -53,7 +44,7 @@ def decode(messages: DataFrame) -> DataFrame:
         bad.alias("bad"),
         reason.alias("_reason"),
     )
-    return out.withColumn("_value", parse("value_text")).withColumn("value_type", json_type(F.col("_value")))
+    return out.withColumn("value_type", json_type("value_text"))
 
 
 def decoded_columns(decoded: DataFrame) -> DataFrame:
@@ -79,7 +70,7 @@ def log_lines(decoded: DataFrame, with_topic: bool = True) -> DataFrame:
         F.col("offset"),
         F.coalesce(F.col("key_text"), F.lit("None")),
     )
-    value_line = F.when(is_truthy(F.col("_value")), F.concat(F.lit("Message value: "), F.col("value_text")))
+    value_line = F.when(is_truthy("value_text"), F.concat(F.lit("Message value: "), F.col("value_text")))
     lines = F.array_compact(
         F.array(
             F.struct(F.lit(1).alias("line_no"), header.alias("text")),
@@ -145,36 +136,41 @@ def envelope_fields(decoded: DataFrame) -> DataFrame:
 
     Only objects with an ``op`` member are envelopes; tombstones and other values give nothing.
     """
-    v = F.col("_value")
-    payload = member(v, "$.payload")
+    image = "struct<user_id: variant>"
+    members = (f"op: variant, before: {image}, after: {image}, "
+               "source: struct<db: variant, table: variant, ts_ms: variant>, ts_ms: variant")
     env = F.col("_env")
     return (
-        decoded.where(F.col("value_type") == "object")
-        .select(*KEY, F.when(schema_of(payload).startswith("OBJECT"), payload).otherwise(v).alias("_env"))
-        .where(member(env, "$.op").isNotNull())
+        _envelopes(decoded, members)
+        .where(env["op"].isNotNull())
         .select(
             *KEY,
-            string_member(env, "$.op").alias("op"),
-            integer_member(env, "$.before.user_id").alias("before_user_id"),
-            integer_member(env, "$.after.user_id").alias("after_user_id"),
-            F.try_variant_get(env, "$.source.db", "string").alias("db"),
-            F.coalesce(F.try_variant_get(env, "$.source.table", "string"), F.lit("")).alias("table_name"),
-            F.try_variant_get(env, "$.source.ts_ms", "bigint").alias("source_ts_ms"),
-            F.try_variant_get(env, "$.ts_ms", "bigint").alias("ts_ms"),
+            as_string(env["op"]).alias("op"),
+            as_integer(env["before"]["user_id"]).alias("before_user_id"),
+            as_integer(env["after"]["user_id"]).alias("after_user_id"),
+            F.try_variant_get(env["source"]["db"], "$", "string").alias("db"),
+            F.coalesce(F.try_variant_get(env["source"]["table"], "$", "string"), F.lit("")).alias("table_name"),
+            F.try_variant_get(env["source"]["ts_ms"], "$", "bigint").alias("source_ts_ms"),
+            F.try_variant_get(env["ts_ms"], "$", "bigint").alias("ts_ms"),
         )
     )
 
 
+def _envelopes(decoded: DataFrame, members: str) -> DataFrame:
+    """The given members of each JSON object, or of its ``payload`` where that is an object, as ``_env``."""
+    bare = read_fields("value_text", f"struct<{members}>")
+    wrapped = read_fields("value_text", f"struct<payload: struct<{members}>>")["payload"]
+    return decoded.where(F.col("value_type") == "object").select(*KEY, F.coalesce(wrapped, bare).alias("_env"))
+
+
 def change_envelopes(decoded: DataFrame, envelope_schema) -> DataFrame:
     """Full change envelopes (before, after, source, op, ts_ms) parsed with a declared schema from
     decoded change-topic records, bare or wrapped in ``{"payload": ...}``; records that are not
     JSON objects with an ``op`` member give nothing."""
-    v = F.col("_value")
-    wrapped = schema_of(member(v, "$.payload")).startswith("OBJECT")
-    bare = F.from_json(F.col("value_text"), envelope_schema)
-    inner = F.from_json(F.col("value_text"), f"struct<payload: {envelope_schema.simpleString()}>")["payload"]
-    env = F.when(wrapped, inner).otherwise(bare)
-    has_op = F.when(wrapped, member(v, "$.payload.op")).otherwise(member(v, "$.op")).isNotNull()
-    return decoded.where((F.col("value_type") == "object") & has_op).select(*KEY, env.alias("_env")).select(
-        *KEY, "_env.*"
+    members = ", ".join(f"{f.name}: {f.dataType.simpleString()}" for f in envelope_schema if f.name != "op")
+    env = F.col("_env")
+    return _envelopes(decoded, f"{members}, op: variant").where(env["op"].isNotNull()).select(
+        *KEY,
+        *[(F.try_variant_get(env["op"], "$", "string") if f.name == "op" else env[f.name]).alias(f.name)
+          for f in envelope_schema],
     )

@@ -13,7 +13,7 @@ from tablesync.operators import messages as M
 from tablesync.staging import stage
 from tablesync.sources.json_lines import spread
 from tablesync.sources.messages import MessageSource, read_messages
-from tablesync.tables import table_path
+from tablesync.tables import read_table, table_path
 from tablesync.workspace import new_run_dir
 
 
@@ -45,6 +45,17 @@ def isolate_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage(M.dead_letters(decoded), f"{run}/dead_letters")
 
 
+def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earlier dead letters decoded afresh, once each: recovered ones go on to their own table as
+    decoded messages, the others stay dead letters with the reason found now."""
+    run = new_run_dir(spark, "dead_letter_replay")
+    letters = read_table(spark, data_dir, "dead_letters").drop("reason").dropDuplicates(M.KEY)
+    decoded = stage(M.decode(spread(letters)), f"{run}/decoded")
+    M.decoded_columns(decoded.where(~F.col("bad"))).write.parquet(f"{run}/recovered")
+    M.dead_letters(decoded).write.parquet(f"{run}/dead_letters")
+    return decoded.select(*M.KEY, (~F.col("bad")).alias("recovered"), "value_type", F.col("_reason").alias("reason"))
+
+
 LAG_CUTOFF = dt.datetime(2026, 3, 20, tzinfo=dt.timezone.utc)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablesync.functions.json import is_strict_json, member, parse, schema_of
+from tablesync.functions.json import STRING_BODY, STRING_LITERAL, is_strict_json, json_type, read_fields, type_of
 from tablesync.functions.text import is_blank
 from tablesync.schemas import ACTIVITY_EVENT
 
@@ -37,12 +37,16 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+# A string within an array whose text starts like an object or array (plainly or escaped), or any string.
+_NESTED_TEXT = (
+    r'([\[,][ \t\n\r]*+")(?:[ \t\n\r\[{]|\\[tnr]|\\u00[57][bB])++(' + STRING_BODY + ")|(" + STRING_LITERAL + ")"
+)
+
+
 def _array_elements(line: Column) -> Column:
-    """The JSON text of each element of an array; strings keep their quotes, so that the text in
-    one is not taken for an event."""
-    texts = F.from_json(line, T.ArrayType(T.StringType()))
-    values = F.try_variant_get(parse(line), "$", "array<variant>")
-    return F.zip_with(texts, values, lambda text, value: F.when(schema_of(value) == "STRING", F.to_json(value)).otherwise(text))
+    """The JSON text of each element of an array. Strings lose their quotes, and also leading
+    brackets, so that the text in one is not taken for an event."""
+    return read_fields(F.regexp_replace(line, _NESTED_TEXT, "$1$2$3"), "array<string>")
 
 
 def split_events(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -68,9 +72,8 @@ def text_field(parsed: Column, event_text: Column, parent: str, name: str) -> Co
     and null for an object or array (Spark's parser would render those as JSON text). Only a
     value that starts like an object or array has its JSON type looked up."""
     value = parsed[parent][name]
-    container = schema_of(member(parse(event_text), f"$.{parent}.{name}"))
-    is_container = container.startswith("OBJECT") | container.startswith("ARRAY")
-    return F.when(value.startswith("{") | value.startswith("["), F.when(~is_container, value)).otherwise(value)
+    typed = read_fields(event_text, f"struct<{parent}: struct<{name}: variant>>")[parent][name]
+    return F.when(value.startswith("{") | value.startswith("["), F.when(type_of(typed) == "string", value)).otherwise(value)
 
 
 def flatten_event_columns(parsed: Column, event_text: Column | None = None) -> list[Column]:
@@ -96,20 +99,15 @@ def scan_declared(lines: DataFrame, schema: T.StructType = ACTIVITY_EVENT) -> Da
     """Events of JSON lines read with a declared schema: source_file, line_no, elem and the
     flattened actor and repo fields."""
     events = split_events(lines)
-    parsed = F.from_json(F.col("event_text"), schema)
+    parsed = read_fields("event_text", schema.simpleString())
     return events.select("source_file", "line_no", "elem", *flatten_event_columns(parsed, F.col("event_text")))
 
 
 def quarantine(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Lines that are neither blank nor exactly one JSON object or array of objects."""
     line = F.col(line_col)
-    v = parse(line)
-    kind = F.schema_of_variant(v)
-    elements = F.try_variant_get(v, "$", "array<variant>")
-    all_objects = F.forall(elements, lambda e: F.schema_of_variant(e).startswith("OBJECT"))
-    good = is_strict_json(line) & (
-        kind.startswith("OBJECT") | (kind.startswith("ARRAY") & all_objects)
-    )
+    all_objects = F.forall(_array_elements(line), lambda e: F.coalesce(e.startswith("{"), F.lit(False)))
+    good = is_strict_json(line) & ((json_type(line) == "object") | ((json_type(line) == "array") & all_objects))
     return spread(lines).where(~is_blank(line) & ~F.coalesce(good, F.lit(False)))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablesync.functions.json import read_fields
 from tablesync.operators import messages as M
 from tablesync.staging import both
 from tablesync.schemas import ACTIVITY_EVENT, DEAD_LETTER, LANDED_USER, LOG_LINE, USER_FIELDS, WINDOW_COUNTS
@@ -71,7 +72,7 @@ def run_activity_ingest(spark: SparkSession, source: MessageSource, run_dir: str
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        event, text = F.from_json(F.col("value_text"), ACTIVITY_EVENT), F.col("value_text")
+        event, text = read_fields("value_text", ACTIVITY_EVENT.simpleString()), F.col("value_text")
         rows = batch.where(F.col("value_type") == "object").select(
             "partition",
             "offset",

@@ -13,9 +13,13 @@ from tablesync.sources.json_lines import quarantine, scan_declared, split_events
 from tests.conftest import bag
 
 VALID = ['{"a":1}', ' [1,2] ', "null", "0", '"x"', "false", "{}", "[]", '{"a":"}{"}', '{"a":[1,{"b":2}]} ',
-         "-0.5e+3", '"a\\"b"', '{"a":"' + "y" * 50000 + '"}', "[[[[[[[[[[[[1]]]]]]]]]]]]"]
+         "-0.5e+3", '"a\\"b"', '{"a":"' + "y" * 50000 + '"}', "[[[[[[[[[[[[1]]]]]]]]]]]]",
+         '{"a":1,"a":{"b":1,"b":2}}', "9" * 5000, '["\\u0000"]', "[" * 1500 + "]" * 1500, "[ 1 , true,null ]\r\n",
+         '{"a":"' + "\\n" * 20000 + '"}', "[" + "1," * 20000 + "1]"]
 INVALID = ['{"a":1} x', '{"a":1}{', '{"a":1}}', '{"a":1} {"b":[]}', "0 1", '"a" "b"', '{"a":1,}',
-           '{"a":"b\u0001"}', "abc", "", "  ", "NaN", "{'a':1}", '{"a":01}', "[1]]", "[[[[[[[[[[[[1]]]]]]]]]]]]]"]
+           '{"a":"b\u0001"}', "abc", "", "  ", "NaN", "{'a':1}", '{"a":01}', "[1]]", "[[[[[[[[[[[[1]]]]]]]]]]]]]",
+           "[1 2]", "[1,]", "[,1]", '{"a"}', '{1:2}', '{"a":1]', '["\n"]', '"\n"', "-", "--1", "1.", ".5", "+1", "1[2]",
+           "truefalse", "tru", "[1]2", '["a" 1]', "-[1]", "{,}", "[:]", '{"a":1 "b":2}', "\u00a0{}", "[1]\u2028"]
 
 
 def test_strict_json(spark):
@@ -55,6 +59,20 @@ def test_declared_scan_cases(spark):
     ])
 
 
+def test_repeated_names_read_the_last_value(spark):
+    texts = [
+        '{"actor":{"id":1,"id":2,"login":"a","login":"b"},"x":1,"x":2}',
+        '{"actor":{"id":3,"login":{"k":1,"k":2}},"n":' + "9" * 3000 + "}",
+        '[{"actor":{"id":4,"id":5}},"{\\"actor\\":{\\"id\\":9}}","\\u007b\\"actor\\":{\\"id\\":9}}"]',
+    ]
+    lines = _lines(spark, texts)
+    got = scan_declared(lines).select("line_no", "elem", "actor_id", "actor_login").collect()
+    assert bag(got) == bag([(1, 0, 2, "b"), (2, 0, 3, None), (3, 0, 5, None), (3, 1, None, None), (3, 2, None, None)])
+    assert [r.line_no for r in quarantine(lines).collect()] == [3]
+    types = check_json_types(split_events(lines)).select("line_no", "field", "found_type").collect()
+    assert bag(types) == bag([(2, "login", "object")])
+
+
 def test_quarantine_cases(spark):
     texts = ['{"actor":{"id":"7"}}', "[]", '[{"a":1}]', "[1,2]", '{"a":1,}', "plain words", "", "\t",
              '{"a":1} x', "42", '{"a":"\u0002"}']
@@ -92,15 +110,10 @@ def _python_scan(rows):
         return v if isinstance(v, int) and not isinstance(v, bool) and -(2**63) <= v < 2**63 else None
 
     def strict(t):
-        def pairs(p):
-            if len({k for k, _ in p}) != len(p):
-                raise ValueError("repeated name")
-            return dict(p)
-
         def no_constants(x):
             raise ValueError(x)
 
-        return json.loads(t, object_pairs_hook=pairs, parse_constant=no_constants)
+        return json.loads(t, parse_constant=no_constants)
 
     out = []
     for r in rows:
@@ -159,15 +172,10 @@ def _python_events(rows):
     """(source_file, line_no, elem, actor dict or None) per event, read with Python's strict json."""
 
     def strict(t):
-        def pairs(p):
-            if len({k for k, _ in p}) != len(p):
-                raise ValueError("repeated name")
-            return dict(p)
-
         def no_constants(x):
             raise ValueError(x)
 
-        return json.loads(t, object_pairs_hook=pairs, parse_constant=no_constants)
+        return json.loads(t, parse_constant=no_constants)
 
     for r in rows:
         if r.line.strip() == "":

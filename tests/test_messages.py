@@ -190,3 +190,30 @@ def test_kafka_source_options():
     assert src.fmt == "kafka"
     assert src.options == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "corehub.appdb.users",
                            "startingOffsets": "earliest", "maxOffsetsPerTrigger": "10000"}
+
+
+def test_replayed_dead_letters_match_python(spark, sf_odd):
+    def expected(r):
+        def text(raw):
+            return raw.decode("utf-8") if raw else None
+
+        kind = reason = None
+        try:
+            value = text(r.value)
+            if value is not None:
+                found = json.loads(value, parse_constant=lambda x: int(x), parse_int=lambda x: 0)
+                kind = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}.get(type(found), "number")
+        except UnicodeDecodeError:
+            reason = "value_not_utf8"
+        except ValueError:
+            reason = "value_not_json"
+        try:
+            text(r.key)
+        except UnicodeDecodeError:
+            reason = "key_not_utf8"
+        return r.topic, r.partition, r.offset, reason is None, kind, reason
+
+    letters = spark.read.parquet(f"{sf_odd}/dead_letters.parquet").collect()
+    got = PM.dead_letter_replay(spark, sf_odd).collect()
+    assert bag(got) == bag({expected(r) for r in letters})
+    assert {r.recovered for r in got} == {True, False}
