@@ -15,10 +15,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tablesync.plans import cdc, messages, users
+from tablesync.plans import cdc, messages, replication, users
 from tablesync.streaming import cdc_sync, consumer
 
-MODULES = (users, cdc, messages, consumer, cdc_sync)
+MODULES = (users, cdc, messages, replication, consumer, cdc_sync)
 
 
 def find_job(name: str):
