@@ -35,9 +35,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", help="job name, e.g. etl_users, cdc_apply_soft, decode_messages")
     parser.add_argument("data_dir", help="folder holding the input tables as <name>.parquet")
     parser.add_argument("output", help="where to write the result as Parquet")
+    parser.add_argument("--lines-dir", help="etl_users: folder of JSON-lines files to load")
+    parser.add_argument("--target-dir", help="etl_users, etl_users_nightly: folder that keeps the collection between loads")
     args = parser.parse_args(argv)
+    options = {k: v for k, v in (("lines_dir", args.lines_dir), ("target_dir", args.target_dir)) if v}
     spark = SparkSession.builder.appName(f"tablesync-{args.job}").getOrCreate()
-    find_job(args.job)(spark, args.data_dir).write.mode("overwrite").parquet(args.output)
+    find_job(args.job)(spark, args.data_dir, **options).write.mode("overwrite").parquet(args.output)
 
 
 if __name__ == "__main__":

@@ -12,6 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DATE_HOUR = r"(\d{4}-\d{2}-\d{2})-(\d{1,2})(?:/|\.|$)"
+# The date in an archive path, as its first group.
+LANDING_DATE = _DATE_HOUR
 
 
 def landing_time(path: str | Column) -> Column:

@@ -19,14 +19,14 @@ Deleted keys stay in the state, so a late update cannot bring a deleted row back
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablesync.operators.joins import BROADCAST_MAX_WIDE_ROWS
 from tablesync.schemas import USER_FIELDS, USER_IMAGE
+from tablesync.sources.stores import VersionedTable
 
 # Operation codes and their names.
 OP_NAMES = {"c": "CREATE", "u": "UPDATE", "d": "DELETE", "r": "READ"}
@@ -239,43 +239,25 @@ def fold(state_rows: DataFrame) -> DataFrame:
     )
 
 
-def apply_changes(changes: DataFrame, image_ops: Sequence[str], state: DataFrame | None = None,
-                  in_place: bool = True) -> DataFrame:
-    """State after applying ``changes`` on top of ``state`` (empty when None). With ``in_place``
-    the changes' fold is merged into the state by ``merge_states``; otherwise state rows and
-    change rows go through one grouped fold together."""
-    if state is None:
-        return fold(to_state(changes, image_ops))
-    if not in_place:
-        return fold(state.select(*STATE_COLUMNS).unionByName(to_state(changes, image_ops)))
-    return merge_states(state, fold(to_state(changes, image_ops)))
-
-
-def merge_states(state: DataFrame, delta: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_WIDE_ROWS) -> DataFrame:
-    """Merge a folded ``delta`` into a stored ``state`` (both one row per key).
-
-    When the delta's row count is checked to be small it is broadcast: stored rows stream past it
-    map-side and only keys the delta brings for the first time are added, so the large state is
-    never shuffled. A large delta goes through the grouped fold instead.
-    """
-    state = state.select(*STATE_COLUMNS)
-    if delta.limit(max_broadcast_rows + 1).count() > max_broadcast_rows:
-        return fold(state.unionByName(delta.select(*STATE_COLUMNS)))
-    d = F.broadcast(delta.select(*[F.col(c).alias(f"d_{c}") for c in STATE_COLUMNS]))
-    s = state
-    joined = s.join(d, s["user_id"] == d["d_user_id"], "left")
-    newer = F.col("d_image_seq").isNotNull() & (
-        F.col("image_seq").isNull() | (F.col("d_image_seq") > F.col("image_seq"))
-    )
-    merged = joined.select(
-        "user_id",
-        F.when(newer, F.col("d_image")).otherwise(F.col("image")).alias("image"),
-        F.greatest("image_seq", "d_image_seq").alias("image_seq"),
-        F.greatest("delete_seq", "d_delete_seq").alias("delete_seq"),
-    )
-    known = s.join(F.broadcast(delta.select("user_id")), "user_id", "left_semi").select("user_id")
-    fresh = delta.select(*STATE_COLUMNS).join(known, "user_id", "left_anti")
-    return merged.unionByName(fresh)
+def apply_changes(changes: DataFrame, image_ops: Sequence[str], state: DataFrame | None = None) -> DataFrame:
+    """State after applying ``changes`` on top of ``state`` (empty when None)."""
+    rows = to_state(changes, image_ops)
+    return fold(rows if state is None else state.select(*STATE_COLUMNS).unionByName(rows))
+
+
+def append_changed_keys(replica: VersionedTable, compact_every: int) -> Callable[[DataFrame, int], None]:
+    """A writer of batches: the keys a batch changed become a segment named by the batch id (a
+    replayed batch rewrites its own segment), and every ``compact_every`` batches the segments are
+    folded into one new base version."""
+
+    def write_batch(updated: DataFrame, batch_id: int) -> None:
+        replica.append(updated, number=2 * (batch_id + 1))
+        base = 2 * (batch_id + 1) + 1
+        # A replayed batch must not rewrite a base that it would read at the same time.
+        if compact_every and (batch_id + 1) % compact_every == 0 and not replica.has_base(base):
+            replica.replace(fold(replica.read()), number=base)
+
+    return write_batch
 
 
 def purge_deleted(state: DataFrame, horizon_seq: int) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions.json import as_integer, as_string, is_strict_json, is_truthy, json_type, read_fields
-from tablesync.operators.joins import join_small
 
 KEY = ["topic", "partition", "offset"]
 
@@ -112,8 +111,8 @@ def consumer_lag(messages: DataFrame, cutoff) -> DataFrame:
     """Per topic partition: end offset, the offset a consumer that applied everything before
     ``cutoff`` has committed, and how many records lie beyond it.
 
-    Two grouped passes; the second joins a table with one row per topic partition, broadcast
-    when its size is checked to be small.
+    Two grouped passes; the second joins a table with one row per topic partition. Only that one is
+    broadcast: a broker holds some thousand partitions, however long the log is.
     """
     parts = ["topic", "partition"]
     ends = messages.groupBy(*parts).agg(
@@ -121,7 +120,7 @@ def consumer_lag(messages: DataFrame, cutoff) -> DataFrame:
         F.max(F.when(F.col("timestamp") < F.lit(cutoff), F.col("offset"))).alias("committed_offset"),
     )
     behind = (
-        join_small(messages, ends.select(*parts, "committed_offset"), parts)
+        messages.join(F.broadcast(ends.select(*parts, "committed_offset")), parts)
         .where(F.col("committed_offset").isNull() | (F.col("offset") > F.col("committed_offset")))
         .groupBy(*parts)
         .agg(F.count(F.lit(1)).alias("lag"))

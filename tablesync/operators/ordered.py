@@ -33,9 +33,9 @@ def with_neighbour(ranges: DataFrame, key: str, order: str, fields: Sequence[str
     return ranges.withColumn(name, within).join(F.broadcast(carried), "_range").withColumn(name, near).drop("_edge")
 
 
-def with_number(ranges: DataFrame, group: Sequence[str], order: str, name: str) -> DataFrame:
+def with_number(ranges: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Adds ``name``: the row's number within its group, from 1. Nulls in a group's columns are equal."""
-    number = F.row_number().over(Window.partitionBy("_range", *group).orderBy(order))
+    number = F.row_number().over(Window.partitionBy("_range", *group).orderBy(*order))
     last = (
         ranges.groupBy("_range", *group).agg(F.count(F.lit(1)).alias("n"))
         .groupBy("_range").agg(F.max(F.struct(*group, "n")).alias("last"))

@@ -14,29 +14,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.operators.joins import join_small
-
 # Largest number of copies of one row that a single task emits.
 EXPANSION_CHUNK = 100_000
 
 
-def rows_for_keys(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The target rows that can cancel batch rows: those whose ``key`` occurs in the batch, plus
-    rows with a null key (null matches null in the comparison). Rows of other keys only ever
-    count as extras, so a batch-versus-target difference can skip them; the batch's distinct keys
-    are broadcast when their number is checked to be small, keeping the target scan map-only."""
-    keys = batch.select(key).where(F.col(key).isNotNull()).distinct()
-    matched = join_small(target, keys, key, "left_semi")
-    return matched.unionByName(target.where(F.col(key).isNull()))
+def count_rows(batch: DataFrame, columns: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """Per distinct row: its number of copies ``n`` and the smallest value of each row's ``order``,
+    as one struct ``first``. Combined map-side, so it reads the batch once and shuffles little."""
+    first = [F.min(F.struct(*order)).alias("first")] if order else []
+    return batch.groupBy(*columns).agg(F.count(F.lit(1)).alias("n"), *first)
 
 
 def signed_counts(source: DataFrame, target: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per distinct row: ``n`` = copies in source minus copies in target."""
+    """Per distinct row: ``n`` = copies in source minus copies in target. A source that
+    ``count_rows`` has counted already is taken as it is."""
     cols = list(columns)
-    both = source.select(*cols, F.lit(1).alias("_sign")).unionByName(
-        target.select(*cols, F.lit(-1).alias("_sign"))
+    copies = F.col("n") if "n" in source.columns else F.lit(1)
+    both = source.select(*cols, copies.cast("bigint").alias("_sign")).unionByName(
+        target.select(*cols, F.lit(-1).cast("bigint").alias("_sign"))
     )
-    return both.groupBy(*cols).agg(F.sum("_sign").cast("bigint").alias("n"))
+    return both.groupBy(*cols).agg(F.sum("_sign").alias("n"))
 
 
 def difference_counts(source: DataFrame, target: DataFrame, columns: Sequence[str]) -> DataFrame:

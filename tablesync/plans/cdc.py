@@ -13,9 +13,10 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablesync.operators import cdc
-from tablesync.operators.joins import BROADCAST_MAX_WIDE_ROWS
+from tablesync.operators.ordered import cut_in_ranges, with_number
 from tablesync.staging import stage
 from tablesync.schemas import DOC_USERS, USER_FIELDS
 from tablesync.sources.messages import MessageSource, write_messages
@@ -23,10 +24,6 @@ from tablesync.sources.stores import VersionedTable, read_small_text, write_smal
 from tablesync.tables import read_table, table_path
 from tablesync.workspace import new_run_dir
 
-# Stored state below this size is merged by a grouped fold (one small shuffle); above it, a
-# batch's fold is broadcast and merged map-side so the state itself is never shuffled.
-MERGE_IN_PLACE_BYTES = 256 * 1024 * 1024
-
 SOFT_OPS = ("c", "u")
 HARD_OPS = ("c", "u", "r")
 
@@ -122,9 +119,9 @@ FROM keyed WHERE user_id IS NOT NULL GROUP BY user_id
 """)
 
 
-def cdc_incremental_fold(spark: SparkSession, data_dir: str, n_batches: int = 10) -> DataFrame:
-    """Fold the changes batch by batch (ten equal ranges of capture time), persisting the state
-    after each batch and reading it back as the input of the next."""
+def cdc_incremental_fold(spark: SparkSession, data_dir: str, n_batches: int = 10, compact_every: int = 5) -> DataFrame:
+    """Fold the changes batch by batch (ten equal ranges of capture time) into a stored state. A
+    batch writes only the keys it changed; every few batches the state is read back and compacted."""
     changes = read_table(spark, data_dir, "user_changes")
     lo, hi = changes.agg(F.min("ts_ms"), F.max("ts_ms")).first()
     span = max((hi or 0) - (lo or 0), 1)
@@ -136,20 +133,10 @@ def cdc_incremental_fold(spark: SparkSession, data_dir: str, n_batches: int = 10
         f"{run}/batches")
     batches = spark.read.parquet(f"{run}/batches")
     state_table = VersionedTable(spark, f"{run}/state", cdc.STATE_SCHEMA)
-    state = None
+    write_batch = cdc.append_changed_keys(state_table, compact_every)
     for i in range(n_batches):
-        batch = batches.where(F.col("batch") == i)
-        if state is None:
-            merged = cdc.fold(cdc.to_state(batch, HARD_OPS))
-        elif state_table.size_bytes() < MERGE_IN_PLACE_BYTES:
-            merged = cdc.apply_changes(batch, HARD_OPS, state, in_place=False)
-        else:
-            # A large state: stage the batch's small fold once and merge it map-side.
-            delta = stage(cdc.fold(cdc.to_state(batch, HARD_OPS)), f"{run}/delta/batch={i}")
-            merged = cdc.merge_states(state, delta)
-        state_table.replace(merged)
-        state = state_table.read()
-    return cdc.fold_view(state)
+        write_batch(cdc.apply_changes(batches.where(F.col("batch") == i), HARD_OPS), i)
+    return cdc.fold_view(cdc.fold(state_table.read()))
 
 
 CDC_INCREMENTAL_FOLD_SQL = _with_feed(_state_sql(HARD_OPS) + """
@@ -157,13 +144,10 @@ SELECT user_id, image.login, image.gravatar_id, image.avatar_url, image.url, ima
 """)
 
 
-def sync_documents(docs: DataFrame, state: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_WIDE_ROWS) -> DataFrame:
+def sync_documents(docs: DataFrame, state: DataFrame) -> DataFrame:
     """Documents after applying a soft-delete fold ``state``: keys with changes take the latest
     image (or keep their fields when only deleted), deletes set the flag, other documents keep
     every value, and keys without a document become new documents.
-
-    When the changed keys are checked to be few, they are broadcast and the documents stream past
-    them map-side; otherwise documents and changes meet in a full outer join on the key.
     """
     changed = state.select(
         F.col("user_id").cast("string").alias("c_key"),
@@ -171,7 +155,6 @@ def sync_documents(docs: DataFrame, state: DataFrame, max_broadcast_rows: int =
         F.col("image_seq").isNotNull().alias("c_has_image"),
         F.col("delete_seq").isNotNull().alias("c_has_delete"),
     )
-    small = changed.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
 
     def merged_columns(has_change, take_image):
         return [
@@ -187,21 +170,8 @@ def sync_documents(docs: DataFrame, state: DataFrame, max_broadcast_rows: int =
 
     has_change = F.col("c_key").isNotNull()
     take_image = has_change & F.col("c_has_image")
-    if not small:
-        joined = docs.join(changed, docs["user_id"] == changed["c_key"], "full")
-        return joined.select(*merged_columns(has_change, take_image))
-    kept = docs.join(F.broadcast(changed), docs["user_id"] == changed["c_key"], "left")
-    known = docs.join(F.broadcast(changed.select("c_key")), docs["user_id"] == F.col("c_key"), "left_semi")
-    fresh = changed.join(known.select(F.col("user_id").alias("c_key")), "c_key", "left_anti")
-    fresh_docs = fresh.select(
-        F.lit(None).cast("string").alias("_id"),
-        F.lit(None).cast("string").alias("user_id"),
-        *[F.lit(None).cast("string").alias(f) for f in USER_FIELDS[1:]],
-        F.lit(None).cast("string").alias("spark_temp"),
-        F.lit(None).cast("boolean").alias("deleted"),
-        "c_key", "c_image", "c_has_image", "c_has_delete",
-    )
-    return kept.unionByName(fresh_docs).select(*merged_columns(has_change, take_image))
+    joined = docs.join(changed, docs["user_id"] == changed["c_key"], "full")
+    return joined.select(*merged_columns(has_change, take_image))
 
 
 def cdc_batch_sync(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -387,11 +357,11 @@ def _cursor_store_write(spark: SparkSession, path: str, cursor: dict) -> None:
 
 def drain_log(spark: SparkSession, log: DataFrame, run_dir: str, batch_size: int = 1000,
               ts_col: str = "changed_at", id_col: str = "log_id") -> DataFrame:
-    """Poll ``log`` in rounds of at most ``batch_size`` rows in ``(ts, id)`` order until a round
-    reads nothing. Each round's rows are written with their round number, then the cursor moves
-    to the last row read and is stored; a restarted drain resumes from the stored cursor. Returns
-    every row read with its round."""
-    out = VersionedTable(spark, f"{run_dir}/rounds")
+    """Poll ``log`` in rounds of at most ``batch_size`` rows in ``(ts, id)`` order until nothing is
+    left. The rows after the stored cursor are ordered and cut into rounds once, so a round reads only
+    its own rows. They are written with their round number, then the cursor moves to the last row read
+    and is stored; a restarted drain resumes from it. Returns every row read with its round."""
+    out = VersionedTable(spark, f"{run_dir}/rounds", T.StructType([*log.schema.fields, T.StructField("round", T.IntegerType())]))
     cursor_path = f"{run_dir}/cursor"
     stored = read_small_text(spark, f"{cursor_path}.json")
     if stored:
@@ -399,22 +369,20 @@ def drain_log(spark: SparkSession, log: DataFrame, run_dir: str, batch_size: int
         round_no, cursor_ts, cursor_id = saved["round"], dt.datetime.fromisoformat(saved[ts_col]), saved[id_col]
     else:
         round_no, cursor_ts, cursor_id = 0, dt.datetime(1, 1, 1), -(2**63)
-    while True:
-        round_no += 1
-        rows = (
-            cdc.poll_since(log, ts_col, id_col, cursor_ts, cursor_id)
-            .orderBy(ts_col, id_col)
-            .limit(batch_size)
-            .withColumn("round", F.lit(round_no))
-        )
+    left = f"{run_dir}/left-{round_no}"
+    after_cursor = cdc.poll_since(log, ts_col, id_col, cursor_ts, cursor_id)
+    numbered = with_number(cut_in_ranges(after_cursor, [ts_col, id_col], f"{left}/ordered"), [], [ts_col, id_col], "n")
+    rounds = numbered.withColumn("round", (F.lit(round_no) + F.floor((F.col("n") - 1) / batch_size) + 1).cast("int"))
+    seen = Observation(f"rounds_{uuid.uuid4().hex}")
+    rounds.observe(seen, F.max("round").alias("last")).drop("n", "_range").write.mode("overwrite").partitionBy(
+        "round").parquet(f"{left}/rounds")
+    for number in range(round_no + 1, (seen.get["last"] or round_no) + 1):
+        rows = spark.read.schema(log.schema).parquet(f"{left}/rounds/round={number}").withColumn("round", F.lit(number))
         # The last row read is observed while the round is written: no second pass over it.
         seen = Observation(f"round_{uuid.uuid4().hex}")
-        out.append(rows.observe(seen, F.max(F.struct(ts_col, id_col)).alias("last")), number=round_no)
+        out.append(rows.observe(seen, F.max(F.struct(ts_col, id_col)).alias("last")), number=number)
         last = seen.get["last"]
-        if last is None:
-            break
-        cursor_ts, cursor_id = last[0], last[1]
-        _cursor_store_write(spark, cursor_path, {"round": round_no, ts_col: cursor_ts.isoformat(), id_col: cursor_id})
+        _cursor_store_write(spark, cursor_path, {"round": number, ts_col: last[0].isoformat(), id_col: last[1]})
     return out.read()
 
 

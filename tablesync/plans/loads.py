@@ -28,7 +28,7 @@ from tablesync.operators.contracts import (
     enforce_unique,
     failed_rules,
 )
-from tablesync.operators.setops import difference_counts, expand_counts, rows_for_keys
+from tablesync.operators.setops import count_rows, difference_counts, expand_counts
 from tablesync.operators.shape import filter_by_tag, tag_batch, to_relational
 from tablesync.schemas import DEFAULT_BATCH_ID, TAG_COLUMN, USER_FIELDS
 from tablesync.sources.jdbc import JdbcTable
@@ -38,14 +38,13 @@ from tablesync.sources.stores import VersionedTable, write_small_text
 SQL_FIELDS = ["user_id", "login", "gravatar_ID", "avatar_url", "url"]
 
 
-
-
 @dataclass
 class LoadReport:
     target: str
     n_missing: int
     n_appended: int
     rejected_path: str
+    n_batch: int | None = None
 
     @property
     def n_rejected(self) -> int:
@@ -81,11 +80,12 @@ def repair_documents(batch: DataFrame, order: Sequence[str], target: VersionedTa
     target and repair it. Returns the collection after repair with ``deleted`` and ``appended``."""
     spark = batch.sparkSession
     stored = target.read()
-    relevant = rows_for_keys(stored.select(*USER_FIELDS), batch, "user_id")
-    candidates = batch.where(F.col("user_id").isNotNull() & F.col("login").isNotNull())
+    # The batch is read once: its distinct rows, counted, serve the comparison and the choice of rows.
+    counted, n_batch = stage_counted(count_rows(batch, USER_FIELDS, order), f"{run_dir}/stage/doc_batch", F.sum("n"))
+    candidates = counted.where(F.col("user_id").isNotNull() & F.col("login").isNotNull()).select(*USER_FIELDS, "first.*")
     chosen = enforce_unique(candidates, stored, "user_id", order, USER_FIELDS[1:]).select(*USER_FIELDS)
     (missing, n_missing), (appended, n_appended) = both(
-        lambda: stage_counted(difference_counts(batch.select(*USER_FIELDS), relevant, USER_FIELDS),
+        lambda: stage_counted(difference_counts(counted, stored, USER_FIELDS),
                               f"{run_dir}/stage/doc_missing", F.sum("n")),
         lambda: stage_counted(tag_batch(chosen, batch_id), f"{run_dir}/stage/doc_append", F.count(F.lit(1))),
     )
@@ -102,7 +102,7 @@ def repair_documents(batch: DataFrame, order: Sequence[str], target: VersionedTa
     rejected_path = f"{run_dir}/rejects/doc_users"
     rejected.write.mode("overwrite").parquet(rejected_path)
 
-    report = LoadReport("doc_users", n_missing, n_appended, rejected_path)
+    report = LoadReport("doc_users", n_missing, n_appended, rejected_path, n_batch)
     _write_report(spark, f"{run_dir}/reports/doc_users", report)
 
     # The tag marks this load's rows while they are compared; the collection keeps no tag. New

@@ -246,7 +246,7 @@ def relay_polled(spark: SparkSession, before_log: DataFrame, after_log: DataFram
     ranges = cut_in_ranges(rows, [*group, "log_id"], f"{folder}/polled/{poll}")
 
     half = F.struct("log_id", *TEXTS)
-    updates = with_number(ranges.where(F.col("action") == "UPDATE"), group, "log_id", "k").select(
+    updates = with_number(ranges.where(F.col("action") == "UPDATE"), group, ["log_id"], "k").select(
         "action", "user_id", "changed_at", "k", "side", half.alias("half"))
     singles = ranges.where(F.col("action") != "UPDATE").select(
         "action", "user_id", "changed_at", F.col("log_id").alias("k"), "side", half.alias("half"))

@@ -14,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.functions.files import landing_time
+from tablesync.functions.files import LANDING_DATE, landing_time
 from tablesync.operators import contracts as C
-from tablesync.operators.setops import difference_counts, expand_counts, rows_for_keys
+from tablesync.operators.setops import difference_counts, expand_counts
 from tablesync.operators.setops import missing_summary as summarize
 from tablesync.operators.shape import (
     align_columns as align,
@@ -83,7 +83,7 @@ def activity_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def doc_target(spark: SparkSession, data_dir: str, run_dir: str) -> VersionedTable:
-    """The document collection: the landed doc_users is its first version."""
+    """The document collection kept in ``run_dir``: the landed doc_users is its first version."""
     return VersionedTable(spark, f"{run_dir}/doc_users", DOC_USERS, seed=table_path(data_dir, "doc_users"))
 
 
@@ -92,14 +92,19 @@ def sql_target(spark: SparkSession, data_dir: str, run_dir: str) -> VersionedTab
     return VersionedTable(spark, f"{run_dir}/sql_users", SQL_USERS, seed=table_path(data_dir, "sql_users"))
 
 
-def lines_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """User rows of the activity JSON lines, with the order of landing: file time, line, element."""
-    scanned = json_lines.scan_declared(read_table(spark, data_dir, "activity_lines"))
+def user_rows(lines: DataFrame) -> DataFrame:
+    """User rows of activity JSON lines, with the order of landing: file time, line, element."""
+    scanned = json_lines.scan_declared(lines)
     return flatten_scanned(scanned, keep=("source_file", "line_no", "elem")).withColumn(
         "file_time", landing_time("source_file")
     )
 
 
+def lines_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User rows of the landed activity lines."""
+    return user_rows(read_table(spark, data_dir, "activity_lines"))
+
+
 LINES_ORDER = ["file_time", "line_no", "elem", "source_file"]
 
 # ---------------------------------------------------------------------------------------------
@@ -228,8 +233,7 @@ def _doc_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def except_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch rows the document target lacks, repeats counted."""
     batch = activity_batch(spark, data_dir)
-    target = rows_for_keys(_doc_fields(spark, data_dir), batch, "user_id")
-    return expand_counts(difference_counts(batch, target, USER_FIELDS), USER_FIELDS)
+    return expand_counts(difference_counts(batch, _doc_fields(spark, data_dir), USER_FIELDS), USER_FIELDS)
 
 
 EXCEPT_ALL_SQL = _with_flat("""
@@ -242,8 +246,7 @@ SELECT user_id, login, gravatar_id, avatar_url, url FROM doc_users
 def missing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the load is complete in the document target, and how many rows are missing."""
     batch = activity_batch(spark, data_dir)
-    target = rows_for_keys(_doc_fields(spark, data_dir), batch, "user_id")
-    return summarize(difference_counts(batch, target, USER_FIELDS))
+    return summarize(difference_counts(batch, _doc_fields(spark, data_dir), USER_FIELDS))
 
 
 MISSING_SUMMARY_SQL = f"SELECT count(*) AS n_missing, count(*) = 0 AS is_complete FROM ({EXCEPT_ALL_SQL}) d"
@@ -336,15 +339,46 @@ SELECT target, n_missing, n_appended, n_missing - n_appended AS n_rejected FROM
 """)
 
 
-def etl_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def etl_users(spark: SparkSession, data_dir: str, lines_dir: str | None = None,
+              target_dir: str | None = None) -> DataFrame:
     """The flagship load: JSON lines read with the declared schema, tagged, flattened, reconciled
-    against the document collection and repaired. Returns the collection after repair."""
+    against the document collection and repaired. Returns the collection after repair.
+
+    ``lines_dir`` names a folder of JSON-lines files to load instead of the landed lines. A
+    ``target_dir`` keeps the collection between loads, so that each load builds on the last.
+    """
     run = new_run_dir(spark, "etl_users")
-    batch = stage(lines_batch(spark, data_dir), f"{run}/stage/batch")
-    out, _ = repair_documents(batch, LINES_ORDER, doc_target(spark, data_dir, run), run)
+    lines = json_lines.read_line_files(spark, lines_dir) if lines_dir else read_table(spark, data_dir, "activity_lines")
+    batch = stage(user_rows(lines), f"{run}/stage/batch")
+    out, _ = repair_documents(batch, LINES_ORDER, doc_target(spark, data_dir, target_dir or run), run)
     return out
 
 
+def etl_users_nightly(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """One load per landing date, in date order, into one lasting collection; a report row per load.
+
+    Lines of files without a date in their path belong to no night and aren't loaded.
+    """
+    run = new_run_dir(spark, "etl_users_nightly")
+    target = doc_target(spark, data_dir, target_dir or run)
+    lines = read_table(spark, data_dir, "activity_lines")
+    # The date as the path writes it, whatever the session's time zone.
+    night = F.regexp_extract("source_file", LANDING_DATE, 1)
+    user_rows(lines).withColumn("night", night).write.partitionBy("night").parquet(f"{run}/batches")
+    batches = spark.read.option("basePath", f"{run}/batches").schema(
+        f"user_id string, login string, gravatar_id string, avatar_url string, url string, source_file string, "
+        f"line_no bigint, elem int, file_time timestamp, night string").parquet(f"{run}/batches")
+    nights = [r.night for r in lines.select(night.alias("night")).distinct().orderBy("night").collect() if r.night]
+    report = []
+    for name in nights:
+        _, load = repair_documents(batches.where(F.col("night") == name), LINES_ORDER, target, f"{run}/{name}",
+                                   batch_id=f"{DEFAULT_BATCH_ID}-{name}")
+        report.append((name, load.n_batch, load.n_missing, load.n_appended, load.n_rejected, target.read().count()))
+    return spark.createDataFrame(
+        report, "load_date string, n_batch bigint, n_missing bigint, n_appended bigint, n_rejected bigint, "
+                "n_documents bigint").withColumn("load_date", F.col("load_date").cast("date"))
+
+
 def etl_users_all_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON batch reconciled with both targets; one report row per target."""
     run = new_run_dir(spark, "etl_users_all_targets")
@@ -412,13 +446,37 @@ FROM keys k
 # ---------------------------------------------------------------------------------------------
 
 
+def _write_relational(batch: DataFrame, target: VersionedTable, run: str) -> int:
+    """Append the batch rows that the relational table accepts, keep the others with their reasons."""
+    accepted, rejected = accepted_relational(batch)
+    rejected.write.mode("overwrite").parquet(f"{run}/rejects/sql_users")
+    staged, n = stage_counted(add_tag(accepted, DEFAULT_BATCH_ID), f"{run}/stage/sql_accepted", F.count(F.lit(1)))
+    target.append(staged)
+    return n
+
+
+def _write_documents(batch: DataFrame, target: VersionedTable, run: str) -> int:
+    """Append the batch's new users as documents, keep all other rows with their reasons."""
+    stored = target.read()
+    validated = C.validate_rows(batch, stored, [C.DOCUMENT_USERS], "user_id", BATCH_ORDER)
+    (new, n), _ = both(
+        lambda: stage_counted(new_documents(batch, stored, BATCH_ORDER), f"{run}/stage/new_documents", F.count(F.lit(1))),
+        lambda: validated.where(~F.col("accepted")).write.mode("overwrite").parquet(f"{run}/rejects/doc_users"),
+    )
+    target.append(
+        add_tag(new, DEFAULT_BATCH_ID).select(
+            document_id(DEFAULT_BATCH_ID).alias("_id"), *USER_FIELDS, TAG_COLUMN,
+            F.lit(None).cast("boolean").alias("deleted"),
+        )
+    )
+    return n
+
+
 def sink_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the accepted batch rows, tagged, to the relational table; the table after."""
     run = new_run_dir(spark, "sink_jdbc")
     target = sql_target(spark, data_dir, run)
-    accepted, rejected = accepted_relational(flatten_struct(spark, data_dir))
-    rejected.write.mode("overwrite").parquet(f"{run}/rejects/sql_users")
-    target.append(add_tag(accepted, DEFAULT_BATCH_ID))
+    _write_relational(flatten_struct(spark, data_dir), target, run)
     return target.read()
 
 
@@ -435,19 +493,7 @@ def sink_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append new users as documents, honouring required fields and the unique user_id."""
     run = new_run_dir(spark, "sink_documents")
     target = doc_target(spark, data_dir, run)
-    batch = activity_batch(spark, data_dir)
-    stored = target.read()
-    validated = C.validate_rows(batch, stored, [C.DOCUMENT_USERS], "user_id", BATCH_ORDER)
-    new, _ = both(
-        lambda: stage(new_documents(batch, stored, BATCH_ORDER), f"{run}/stage/new_documents"),
-        lambda: validated.where(~F.col("accepted")).write.mode("overwrite").parquet(f"{run}/rejects/doc_users"),
-    )
-    target.append(
-        add_tag(new, DEFAULT_BATCH_ID).select(
-            document_id(DEFAULT_BATCH_ID).alias("_id"), *USER_FIELDS, TAG_COLUMN,
-            F.lit(None).cast("boolean").alias("deleted"),
-        )
-    )
+    _write_documents(activity_batch(spark, data_dir), target, run)
     return target.read().drop("_id")
 
 
@@ -463,32 +509,15 @@ SELECT user_id, login, gravatar_id, avatar_url, url, 'spark_write', CAST(NULL AS
 """)
 
 
-def sink_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write one batch, computed once, to both targets; rows written and refused per target."""
-    run = new_run_dir(spark, "sink_fanout")
-    batch = stage(activity_batch(spark, data_dir), f"{run}/stage/batch")
-    sql_t, doc_t = sql_target(spark, data_dir, run), doc_target(spark, data_dir, run)
-
-    def write_relational() -> int:
-        accepted, _ = accepted_relational(batch)
-        staged, n = stage_counted(add_tag(accepted, DEFAULT_BATCH_ID), f"{run}/stage/sql_accepted",
-                                  F.count(F.lit(1)))
-        sql_t.append(staged)
-        return n
-
-    def write_documents() -> int:
-        new, n = stage_counted(new_documents(batch, doc_t.read(), BATCH_ORDER), f"{run}/stage/new_documents",
-                               F.count(F.lit(1)))
-        doc_t.append(
-            add_tag(new, DEFAULT_BATCH_ID).select(
-                document_id(DEFAULT_BATCH_ID).alias("_id"), *USER_FIELDS, TAG_COLUMN,
-                F.lit(None).cast("boolean").alias("deleted"),
-            )
-        )
-        return n
-
-    n_sql, n_doc = both(write_relational, write_documents)
-    n_batch = batch.count()
+def sink_fanout(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Write one batch, computed once, to both targets; rows written and refused per target. The
+    refused rows stay in ``rejects`` of ``run_dir`` with their reasons."""
+    run = run_dir or new_run_dir(spark, "sink_fanout")
+    batch, n_batch = stage_counted(activity_batch(spark, data_dir), f"{run}/stage/batch", F.count(F.lit(1)))
+    n_sql, n_doc = both(
+        lambda: _write_relational(batch, sql_target(spark, data_dir, run), run),
+        lambda: _write_documents(batch, doc_target(spark, data_dir, run), run),
+    )
     return spark.createDataFrame(
         [("sql_users", n_sql, n_batch - n_sql), ("doc_users", n_doc, n_batch - n_doc)],
         "target string, n_written bigint, n_rejected bigint",

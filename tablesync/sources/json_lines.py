@@ -20,9 +20,11 @@ from tablesync.schemas import ACTIVITY_EVENT
 
 
 def read_line_files(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of text files as ``(source_file, line)``; line numbers are not kept by the reader."""
-    return spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("line")
+    """Lines of text files as ``(source_file, line_no, line)``. The reader doesn't count lines, so
+    ``line_no`` is the line's place: the start of its block in the file, then its order within."""
+    place = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"))
+    return spark.read.option("recursiveFileLookup", "true").text(path).select(
+        F.col("_metadata.file_path").alias("source_file"), place.alias("line_no"), F.col("value").alias("line")
     )
 
 
@@ -111,16 +113,35 @@ def quarantine(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return spread(lines).where(~is_blank(line) & ~F.coalesce(good, F.lit(False)))
 
 
+def _distinct_names(kind: T.DataType) -> T.DataType:
+    """The type with a number added to field names that repeat an earlier one in another case."""
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_distinct_names(kind.elementType), kind.containsNull)
+    if not isinstance(kind, T.StructType):
+        return kind
+    taken, fields = {f.name.lower() for f in kind}, []
+    seen: set[str] = set()
+    for f in sorted(kind, key=lambda f: f.name, reverse=True):  # lower case sorts last and keeps its name
+        name, number = f.name, 2
+        while name.lower() in seen or (name != f.name and name.lower() in taken):
+            name, number = f"{f.name.lower()}_{number}", number + 1
+        seen.add(name.lower())
+        fields.append((f.name, T.StructField(name, _distinct_names(f.dataType), f.nullable)))
+    renamed = dict(fields)
+    return T.StructType([renamed[f.name] for f in kind])
+
+
 def scan_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
     """JSON-lines files read with a schema Spark infers from (a sample of) the data.
 
-    Field names are inferred case-sensitively, so ``gravatar_id`` and ``gravatar_ID`` become two
-    fields instead of a name clash; the session's own setting is restored afterwards.
+    Field names are inferred case-sensitively. Of names that differ only in case, such as
+    ``gravatar_id`` and ``gravatar_ID``, the later ones get a number (``gravatar_id_2``), so that
+    every field can be selected.
     """
-    key = "spark.sql.caseSensitive"
-    previous = spark.conf.get(key, "false")
-    spark.conf.set(key, "true")
-    try:
-        return spark.read.option("samplingRatio", sampling_ratio).json(path)
-    finally:
-        spark.conf.set(key, previous)
+    session = spark.newSession()  # its settings are its own
+    session.conf.set("spark.sql.caseSensitive", "true")
+    schema = session.read.option("samplingRatio", sampling_ratio).json(path).schema
+    events = split_events(read_line_files(spark, path))
+    # A line that isn't JSON has no event; its text goes to the reader's field for corrupt records.
+    event = F.from_json(F.coalesce("event_text", "line"), schema)
+    return events.select(event.cast(_distinct_names(schema)).alias("event")).select("event.*")

@@ -124,14 +124,6 @@ class VersionedTable:
     def exists(self) -> bool:
         return bool(self.live_paths())
 
-    def size_bytes(self) -> int:
-        """Bytes on storage of the live version (file-system metadata, no Spark job)."""
-        total = 0
-        for path in self.live_paths():
-            fs, jpath = _fs_and_path(self.spark, path)
-            total += int(fs.getContentSummary(jpath).getLength())
-        return total
-
     def read(self, merge_schema: bool = False) -> DataFrame:
         """The live version; empty with the declared schema when the table does not exist yet."""
         paths = self.live_paths()

@@ -41,27 +41,12 @@ TOPIC_STATE_SCHEMA = T.StructType(
 )
 
 
-def append_changed_keys(replica: VersionedTable, compact_every: int):
-    """A micro-batch writer: the keys a batch changed become a segment named by the batch id (a
-    replayed batch rewrites its own segment), and every ``compact_every`` batches the segments are
-    folded into one new base version."""
-
-    def write_batch(updated: DataFrame, batch_id: int) -> None:
-        replica.append(updated, number=2 * (batch_id + 1))
-        base = 2 * (batch_id + 1) + 1
-        # A replayed batch must not rewrite a base that it would read at the same time.
-        if compact_every and (batch_id + 1) % compact_every == 0 and not replica.has_base(base):
-            replica.replace(cdc.fold(replica.read()), number=base)
-
-    return write_batch
-
-
 def run_replica_sync(spark: SparkSession, changes: DataFrame, replica: VersionedTable, checkpoint: str,
                      image_ops=STREAM_OPS, db: str = "appdb", table: str = "users",
                      compact_every: int = 50) -> None:
     """Fold every available change of ``changes`` (a stream) into ``replica``."""
 
-    write_batch = append_changed_keys(replica, compact_every)
+    write_batch = cdc.append_changed_keys(replica, compact_every)
 
     state = cdc.fold(cdc.to_state(cdc.users_feed(changes, db, table), image_ops))
     run_available(each_batch(state, write_batch, checkpoint, output_mode="update"))
@@ -89,7 +74,7 @@ def run_topic_sync(spark: SparkSession, source: MessageSource, replica: Versione
     a second query over the same topic (its own checkpoint) sets undecodable records aside; the
     fold is a stateful aggregation, so the raw records need a query of their own."""
 
-    write_batch = append_changed_keys(replica, compact_every)
+    write_batch = cdc.append_changed_keys(replica, compact_every)
 
     def write_dead(batch: DataFrame, batch_id: int) -> None:
         dead_letters.append(M.dead_letters(batch), number=batch_id + 1)

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from tablesync.operators import cdc
 from tablesync.plans import cdc as PC
+from tablesync.sources.stores import VersionedTable
 from tests.conftest import bag, duck_over
 
 CHANGE_SCHEMA = (
@@ -138,27 +139,23 @@ def test_drain_resumes_from_stored_cursor(spark, sf_small):
     assert bag(resumed.select("log_id").collect()) == bag(log.select("log_id").collect())
 
 
-def test_broadcast_merge_equals_grouped_fold(spark):
-    rows = _changes()
-    ops = ("c", "u", "r")
-    first = spark.createDataFrame(rows[: len(rows) // 2], CHANGE_SCHEMA)
-    second = spark.createDataFrame(rows[len(rows) // 2:] + rows[:3], CHANGE_SCHEMA)
-    state = cdc.apply_changes(first, ops)
-    delta = cdc.fold(cdc.to_state(second, ops))
-    by_broadcast = cdc.merge_states(state, delta)
-    by_fold = cdc.merge_states(state, delta, max_broadcast_rows=0)
-    assert bag(cdc.fold_view(by_broadcast).collect()) == bag(cdc.fold_view(by_fold).collect())
-    assert by_broadcast.count() == by_broadcast.select("user_id").distinct().count()
-
-
-def test_document_sync_same_either_way(spark, sf_small):
-    from tablesync.schemas import DOC_USERS
-
-    docs = spark.read.schema(DOC_USERS).parquet(f"{sf_small}/doc_users.parquet")
-    state = cdc.apply_changes(PC.users_feed(spark, sf_small), PC.SOFT_OPS)
-    broadcast = PC.sync_documents(docs, state)
-    shuffled = PC.sync_documents(docs, state, max_broadcast_rows=0)
-    assert bag(broadcast.collect()) == bag(shuffled.collect())
+def test_a_batch_writes_only_the_keys_it_changed(spark, tmp_path):
+    rows, ops = _changes(), ("c", "u", "r")
+    state = VersionedTable(spark, f"{tmp_path}/state", cdc.STATE_SCHEMA)
+    write_batch = cdc.append_changed_keys(state, compact_every=3)
+    batches = [rows[1:], rows[:1], rows[:3]]
+    for i, batch in enumerate(batches[:2]):
+        write_batch(cdc.apply_changes(spark.createDataFrame(batch, CHANGE_SCHEMA), ops), i)
+    assert spark.read.parquet(state.live_paths()[-1]).count() == 1
+    write_batch(cdc.apply_changes(spark.createDataFrame(batches[2], CHANGE_SCHEMA), ops), 2)
+    assert len(state.live_paths()) == 1
+    whole = cdc.apply_changes(spark.createDataFrame(rows, CHANGE_SCHEMA), ops)
+    assert bag(cdc.fold_view(state.read()).collect()) == bag(cdc.fold_view(whole).collect())
+
+
+def test_drain_of_an_empty_log(spark, sf_small, tmp_path):
+    log = PC.read_table(spark, sf_small, "user_log_after").limit(0)
+    assert PC.drain_log(spark, log, f"{tmp_path}/drain").count() == 0
 
 
 def test_relay_publishes_only_new_rows_on_rerun(spark, sf_small):

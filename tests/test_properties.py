@@ -51,6 +51,15 @@ def test_tag_filter_reaches_the_scan(spark, sf_small):
     assert "PushedFilters: [IsNotNull(spark_temp), EqualTo(spark_temp,spark_write)]" in plan
 
 
+def test_comparison_reads_the_batch_once(spark, sf_small):
+    tracker = spark.sparkContext.statusTracker()
+    jobs = set(tracker.getJobIdsForGroup(None))
+    plan = _plan(users.except_all(spark, sf_small))
+    new_jobs = set(tracker.getJobIdsForGroup(None)) - jobs
+    assert plan.count("activity_events.parquet") == 1
+    assert len(new_jobs) <= 2  # reading the two tables' schemas
+
+
 def test_hot_keys_are_combined_before_the_shuffle(spark, sf_small):
     """Rows of one key are pre-aggregated in every task, so a key holding a third of all rows
     sends one partial row per task through the shuffle."""

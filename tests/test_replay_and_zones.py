@@ -38,7 +38,7 @@ def test_same_rows_in_another_time_zone(spark, sf_small, monkeypatch, job):
 def test_replayed_compaction_keeps_the_replica(spark, sf_small):
     state = VersionedTable(spark, os.path.join(tempfile.mkdtemp(prefix="tablesync-replay-"), "state"), cdc.STATE_SCHEMA)
     changed = cdc.apply_changes(cdc.users_feed(read_table(spark, sf_small, "user_changes")), cdc_sync.STREAM_OPS)
-    write = cdc_sync.append_changed_keys(state, compact_every=1)
+    write = cdc.append_changed_keys(state, compact_every=1)
     adaptive = spark.conf.get("spark.sql.adaptive.enabled")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:

@@ -17,7 +17,7 @@ def test_neighbours_and_numbers_of_a_key_over_many_ranges(spark, tmp_path):
     rows = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k string, i int")
     ranges = cut_in_ranges(rows, ["k", "i"], f"{tmp_path}/ranges")
     assert ranges.where("k = 'hot'").select("_range").distinct().count() > 3
-    numbered = with_number(ranges, ["k"], "i", "n").collect()
+    numbered = with_number(ranges, ["k"], ["i"], "n").collect()
     starts = {k: keys.index(k) for k in set(keys)}
     assert all(r.n == r.i - starts[r.k] + 1 for r in numbered) and len(numbered) == len(keys)
     keyed = ranges.where("k is not null")
