@@ -117,6 +117,22 @@ LANDED_USER = T.StructType(
     + [T.StructField(f, T.StringType()) for f in USER_FIELDS]
 )
 
+# Newest details per user, with what orders the events they came from.
+NEWEST_USER = T.StructType(
+    [
+        T.StructField("user_id", T.StringType()),
+        T.StructField("event", T.StructType(
+            [
+                T.StructField("created_at", T.StringType()),
+                T.StructField("id", T.StringType()),
+                T.StructField("partition", T.IntegerType()),
+                T.StructField("offset", T.LongType()),
+            ]
+        )),
+    ]
+    + [T.StructField(f, T.StringType()) for f in USER_TEXT_FIELDS]
+)
+
 # Records and dead letters per topic and time window.
 WINDOW_COUNTS = T.StructType(
     [

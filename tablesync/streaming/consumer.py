@@ -13,16 +13,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
-from tablesync.functions.json import read_fields
+from tablesync.functions.json import as_string, read_fields
 from tablesync.operators import messages as M
 from tablesync.staging import both
-from tablesync.schemas import ACTIVITY_EVENT, DEAD_LETTER, LANDED_USER, LOG_LINE, USER_FIELDS, WINDOW_COUNTS
+from tablesync.schemas import ACTIVITY_EVENT, DEAD_LETTER, LANDED_USER, LOG_LINE, NEWEST_USER, USER_FIELDS, WINDOW_COUNTS
 from tablesync.sources.json_lines import text_field
 from tablesync.sources.messages import MessageSource, stream_messages
 from tablesync.sources.stores import VersionedTable
 from tablesync.streaming.runner import each_batch, run_available, to_files
-from tablesync.tables import table_path
+from tablesync.tables import read_table, table_path
 from tablesync.workspace import new_run_dir
 
 
@@ -64,6 +65,18 @@ def run_console_consumer(spark: SparkSession, source: MessageSource, topic: str
     run_available(each_batch(decoded, write_batch, f"{run_dir}/checkpoint"))
 
 
+def activity_users(decoded: DataFrame) -> DataFrame:
+    """User rows of decoded activity events: one per record that holds an object, with its text."""
+    event, text = read_fields("value_text", ACTIVITY_EVENT.simpleString()), F.col("value_text")
+    return decoded.where(F.col("value_type") == "object").select(
+        "partition",
+        "offset",
+        event["actor"]["id"].cast("string").alias("user_id"),
+        *[text_field(event, text, "actor", f).alias(f) for f in USER_FIELDS[1:]],
+        "value_text",
+    )
+
+
 def run_activity_ingest(spark: SparkSession, source: MessageSource, run_dir: str,
                         topic: str = "codehub.activity") -> None:
     """Flat user rows of the activity topic into ``run_dir/landing``; dead letters apart."""
@@ -72,14 +85,7 @@ def run_activity_ingest(spark: SparkSession, source: MessageSource, run_dir: str
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        event, text = read_fields("value_text", ACTIVITY_EVENT.simpleString()), F.col("value_text")
-        rows = batch.where(F.col("value_type") == "object").select(
-            "partition",
-            "offset",
-            event["actor"]["id"].cast("string").alias("user_id"),
-            *[text_field(event, text, "actor", f).alias(f) for f in USER_FIELDS[1:]],
-        )
-        both(lambda: landing_t.append(rows, number=batch_id + 1),
+        both(lambda: landing_t.append(activity_users(batch).drop("value_text"), number=batch_id + 1),
              lambda: dead_t.append(M.dead_letters(batch), number=batch_id + 1))
         batch.unpersist()
 
@@ -87,6 +93,58 @@ def run_activity_ingest(spark: SparkSession, source: MessageSource, run_dir: str
     run_available(each_batch(decoded, write_batch, f"{run_dir}/checkpoint"))
 
 
+def newest_users(rows: DataFrame) -> DataFrame:
+    """Per user the row of the newest event; ``event`` orders events the same in every batch."""
+    return rows.groupBy("user_id").agg(F.max(F.struct("event", *USER_FIELDS[1:])).alias("newest")).select("user_id", "newest.*")
+
+
+def run_live_users(spark: SparkSession, source: MessageSource, run_dir: str, topic: str = "codehub.activity",
+                   available_now: bool = True, compact_every: int = 50) -> StreamingQuery:
+    """Keep each user's newest details from the activity topic in ``run_dir/users``.
+
+    Records that can't be decoded go to ``dead_letters``, rows without a user_id or login to
+    ``rejects``. A micro-batch writes only its own users. With ``available_now`` off the query runs
+    until it is stopped; started again on the same folder it resumes.
+    """
+    users = VersionedTable(spark, f"{run_dir}/users", NEWEST_USER)
+    rejects = VersionedTable(spark, f"{run_dir}/rejects")
+    dead = VersionedTable(spark, f"{run_dir}/dead_letters", DEAD_LETTER)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        event = read_fields("value_text", "struct<created_at: variant, id: variant>")
+        rows = activity_users(batch).withColumn("event", F.struct(
+            as_string(event["created_at"]).alias("created_at"), as_string(event["id"]).alias("id"), "partition", "offset"))
+        reasons = F.array_compact(F.array(
+            *[F.when(F.col(f).isNull(), F.lit(f"required:{f}")) for f in ("user_id", "login")]))
+        rows = rows.drop("value_text").withColumn("reasons", reasons)
+        both(lambda: users.append(newest_users(rows.where(F.size("reasons") == 0)), number=2 * batch_id + 1),
+             lambda: rejects.append(rows.where(F.size("reasons") > 0), number=batch_id + 1))
+        dead.append(M.dead_letters(batch), number=batch_id + 1)
+        batch.unpersist()
+        # A replayed batch must not rewrite a base that it would read at the same time.
+        base = 2 * batch_id + 2
+        if (batch_id + 1) % compact_every == 0 and not users.has_base(base):
+            users.replace(newest_users(users.read()), number=base)
+
+    decoded = M.decode(topic_stream(spark, source, topic))
+    query = each_batch(decoded, write_batch, f"{run_dir}/checkpoint", available_now=available_now)
+    if available_now:
+        run_available(query)
+    return query
+
+
+def update_documents(documents: DataFrame, users: DataFrame) -> DataFrame:
+    """The documents with the users' newest details, and new documents for users without one."""
+    d, u = documents.alias("d"), newest_users(users).alias("u")
+    found = F.col("u.user_id").isNotNull()
+    return d.join(u, F.col("d.user_id") == F.col("u.user_id"), "full").select(
+        F.coalesce("u.user_id", "d.user_id").alias("user_id"),
+        *[F.when(found, F.col(f"u.{f}")).otherwise(F.col(f"d.{f}")).alias(f) for f in USER_FIELDS[1:]],
+        "d.deleted",
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Jobs over a data folder
 # ---------------------------------------------------------------------------------------------
@@ -163,3 +221,11 @@ def message_counts_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_SOURCE_SQL = """
 SELECT topic, partition, "offset", key, value, timestamp FROM broker_messages WHERE topic = 'codehub.activity'
 """
+
+
+def live_user_sync(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The document collection with the newest user details from the activity topic."""
+    run = run_dir or new_run_dir(spark, "live_user_sync")
+    run_live_users(spark, _log(data_dir), run)
+    users = VersionedTable(spark, f"{run}/users", NEWEST_USER).read()
+    return update_documents(read_table(spark, data_dir, "doc_users"), users)
