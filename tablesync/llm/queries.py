@@ -117,9 +117,8 @@ def language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.mixing_rates(docs, docs, "lang", LANGUAGE_TARGETS)
 
 
-#: How much of the exact search's reach is used: at this factor more than nine of ten of the true
-#: neighbours are found.
-SEARCH_FACTOR = 0.3
+#: How much of the exact search's reach is used: all of it, so that no neighbour is missed.
+SEARCH_FACTOR = 1.0
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

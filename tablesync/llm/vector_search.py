@@ -1,9 +1,10 @@
-"""Approximate nearest neighbours by inner product, with a vantage-point tree per shard.
+"""Nearest neighbours by inner product, with a vantage-point tree per shard.
 
 Vectors get one more component that makes them equally long, so that the largest inner product is
 the smallest distance and the triangle inequality holds. Shards are built, and searched for blocks
 of queries, in separate tasks. A subtree is skipped if nothing in it can be nearer than ``factor``
-times the distance of the farthest neighbour found so far; factor one makes the search exact.
+times the distance of the farthest neighbour found so far. Factor one makes the search exact. What
+a smaller one misses depends on the data: where lengths differ much, it misses most neighbours.
 """
 
 from __future__ import annotations
@@ -22,10 +23,12 @@ from tablesync.workspace import new_run_dir
 #: Vectors of a shard, and queries that search it together.
 SHARD_VECTORS, BLOCK_QUERIES = 8192, 4096
 LEAF_VECTORS = 256
+#: How far rounding may move a squared distance, as a share of the squared lengths.
+ROUNDING = 1e-12
 
 
 class VantagePointTree:
-    """A binary tree over the rows of ``points``. Each node splits its rows in halves by their
+    """A binary tree over the rows of ``points``, which are equally long. Each node splits its rows in halves by their
     distance from one of them, and keeps the range of distances in each half."""
 
     def __init__(self, points: np.ndarray):
@@ -48,26 +51,28 @@ class VantagePointTree:
         self.points = points[self.order]
 
     def search(self, queries: np.ndarray, k: int, factor: float) -> tuple[np.ndarray, np.ndarray]:
-        """For each query the rows of its ``k`` nearest points found, and their squared distances;
-        missing ones are -1 at an infinite distance."""
+        """For each query the rows of its ``k`` nearest points found, and their negated inner products;
+        missing ones are -1 at infinity.
+
+        Points are compared by inner product, as the differences between distances are lost in
+        rounding when one vector is far longer than the others."""
         found = np.full((len(queries), k), -1)
-        distances = np.full((len(queries), k), np.inf)
-        length = (queries**2).sum(1)
+        worth = np.full((len(queries), k), np.inf)
+        lengths = (queries**2).sum(1) + (self.points[:1] ** 2).sum()
         waiting = [(0, len(self.order), np.arange(len(queries)), np.zeros(len(queries)))]
         while waiting:
             start, end, some, bound = waiting.pop()
-            near = bound <= factor * np.sqrt(distances[some, -1])
-            some = some[near]
+            farthest = np.maximum(lengths[some] + 2 * worth[some, -1], 0)
+            some = some[bound**2 <= factor**2 * farthest + ROUNDING * lengths[some]]
             if not len(some):
                 continue
             if (node := self.nodes.get((start, end))) is None:
-                points = self.points[start:end]
-                far = np.maximum(length[some, None] + (points**2).sum(1) - 2 * queries[some] @ points.T, 0)
-                both = np.hstack([distances[some], far])
-                rows = np.hstack([found[some], np.broadcast_to(self.order[start:end], far.shape)])
+                here = -(queries[some] @ self.points[start:end].T)
+                both = np.hstack([worth[some], here])
+                rows = np.hstack([found[some], np.broadcast_to(self.order[start:end], here.shape)])
                 best = np.argpartition(both, k - 1, axis=1)[:, :k]
                 best = np.take_along_axis(best, np.argsort(np.take_along_axis(both, best, 1), axis=1), 1)
-                distances[some], found[some] = np.take_along_axis(both, best, 1), np.take_along_axis(rows, best, 1)
+                worth[some], found[some] = np.take_along_axis(both, best, 1), np.take_along_axis(rows, best, 1)
                 continue
             vantage, (inner, outer) = node
             far = np.linalg.norm(queries[some] - vantage, axis=1)
@@ -76,7 +81,7 @@ class VantagePointTree:
             for half, first in ((outer, inside), (inner, ~inside), (outer, ~inside), (inner, inside)):
                 least = np.maximum(np.maximum(half[2] - far, far - half[3]), 0)
                 waiting.append((*half[:2], some[first], least[first]))
-        return found, distances
+        return found, worth
 
 
 def usable(vector: Column) -> Column:
@@ -156,8 +161,8 @@ def _search_shard(
     starts = np.searchsorted(copies[by_point], np.arange(len(distinct) + 1))
     members = ids[order][by_point]
     lift = np.sqrt(np.maximum(longest - (distinct**2).sum(1), 0))
-    tree = VantagePointTree(np.column_stack([distinct, lift]).astype(np.float32))
-    rows, _ = tree.search(np.column_stack([wanted, np.zeros(len(wanted))]).astype(np.float32), k + 1, factor)
+    tree = VantagePointTree(np.column_stack([distinct, lift]))
+    rows, _ = tree.search(np.column_stack([wanted, np.zeros(len(wanted))]), k + 1, factor)
     counts, below, neighbours = [], [], []
     for query, query_id, some in zip(wanted, query_ids, rows):
         some = some[some >= 0]

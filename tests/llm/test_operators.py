@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tablesync.llm import bpe, exact_dedup, mixing, near_duplicates, ngram_model, page_text, quality, toxicity, url_filters, vector_search
 from tablesync.llm.components import connected_components
-from tablesync.llm.queries import vocabulary_path
+from tablesync.llm.queries import nearest_vectors, vocabulary_path
 
 RANDOM = random.Random(4)
 VOCABULARY = ["river", "stone", "lamp", "green", "walks", "under", "seven", "paper", "cloud", "engine", "quiet", "north"] + [f"word{i}" for i in range(300)]
@@ -212,6 +212,19 @@ def test_exact_search_equals_brute_force(spark, monkeypatch):
         assert ids == [i for i in np.lexsort((np.arange(700), -scores)) if i != q][:10]
 
 
+def test_search_finds_all_neighbours_of_vectors_of_unequal_length(spark, tmp_path):
+    random = np.random.default_rng(5)
+    values = random.normal(size=(3000, 24)) * random.lognormal(0, 0.3, (3000, 1))
+    for longest in (2, 1000, 1e7):
+        values[7] *= longest * np.linalg.norm(values, axis=1).max() / np.linalg.norm(values[7])
+        folder = tmp_path / str(longest)
+        spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "vec_id long, embedding array<double>").write.parquet(f"{folder}/embeddings.parquet")
+        found = {(r.query_id, r.vec_id) for r in nearest_vectors(spark, str(folder)).collect()}
+        scores = values[::20] @ values.T
+        scores[np.arange(150), np.arange(0, 3000, 20)] = -np.inf
+        assert found == {(20 * q, i) for q, row in enumerate(np.argsort(-scores, axis=1)[:, :20]) for i in row.tolist()}
+
+
 def test_empty_tables(spark, odd):
     none = odd.limit(0)
     assert bpe.encode(none, vocabulary_path()).count() == 0
