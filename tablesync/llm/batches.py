@@ -149,7 +149,7 @@ def ngrams(hashes: np.ndarray, bounds: np.ndarray, n: int) -> tuple[np.ndarray,
     last = np.repeat(bounds[1:], counts)
     at = np.arange(len(hashes))
     sums = hashes.copy()
-    for k in range(1, n):
+    for k in range(1, min(n, len(hashes))):
         factor = np.uint64(pow(_BASE, k, 2**64))
         following = np.zeros_like(hashes)
         following[: len(hashes) - k] = hashes[k:] * factor

@@ -94,6 +94,12 @@ def test_near_duplicates_equal_brute_force(spark):
     assert [rows[i].class_id for i in range(len(texts))] == label
 
 
+@pytest.mark.parametrize("text", ["one", "two words", "now three words", "here are four words"])
+def test_a_single_short_text_is_its_own_class(spark, text):
+    docs = spark.createDataFrame([(5, text)], "doc_id long, text string").coalesce(1)
+    assert [(r.class_id, r.n_links) for r in near_duplicates.near_duplicates(docs).collect()] == [(5, 0)]
+
+
 def test_blocks_give_the_same_links(spark, monkeypatch):
     docs = spark.createDataFrame([(i, "a b c d e f g h i j k l m n o p q r s t u v w x y z " * 3 + str(i)) for i in range(30)], "doc_id long, text string")
     whole = sorted(near_duplicates.near_duplicates(docs).collect())
