@@ -9,7 +9,7 @@ long comments or a short article, then can't mislead its own extraction.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -31,15 +31,19 @@ CONTAINERS = {"html": 0.7, "body": 0.8, "table": 0.8, "td": 0.9, "div": 1.0, "se
 INNER_BONUS = 1.05
 #: Elements that never belong to the article.
 NO_ARTICLE = frozenset(
-    "aside button datalist dialog footer form head header iframe menu nav noscript object select svg template textarea".split()
+    "aside button datalist dialog footer head header iframe menu nav noscript object select svg template textarea".split()
 )
-#: The same for elements with one of these words in their class, id or role.
+#: The same for forms and for elements with one of these words in their class, id or role, unless
+#: they hold most of the page's text: then they are a frame around the article, like "has-sidebar".
 NO_ARTICLE_NAMES = frozenset(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent contentinfo cookie "
     "cookies discussion disqus footer gdpr header login menu nav navbar navigation newsletter notice notices pagination popup "
     "promo promoted promotion related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe "
     "toolbar widget widgets".split()
 )
+#: Those of the words that also head parts of an article, which then is a section with that id.
+TOPICS = frozenset("advertising consent cookies discussion navigation notice notices promotion related sharing social".split())
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 #: Elements that always stay open to the article, whatever their class says.
 FRAMES = frozenset(("html", "body", "main", "article"))
 INLINE = frozenset(
@@ -66,6 +70,19 @@ class Element:
     path: str
     depth: int
     dropped: bool
+    doubt: int = 0
+
+
+@dataclass
+class Doubt:
+    """An element that only its name, or being a form, speaks against; ``parent`` is the doubt around
+    it. ``plain`` and ``linked`` are the lengths of its text outside and inside links."""
+
+    parent: int
+    name: str
+    topic: bool
+    plain: int = 0
+    linked: int = 0
 
 
 @dataclass
@@ -91,17 +108,22 @@ def read_page(html: str) -> Page:
     page, at = Page(), 0
     stack = [Element("html", "html", 0, False)]
     containers: tuple[str, ...] = ("html",)
+    doubts = [Doubt(0, "", False)]  # the first is the page itself
+    read: list[tuple[int, str, tuple[str, ...], list[tuple[str, float]]]] = []
 
     def add(text: str) -> None:
         if stack[-1].dropped or not text:
             return
-        page.pieces.append((text, containers))
+        scores, doubt = [], stack[-1].doubt
         if length := len(text.strip()):
             linked = any(e.tag == "a" for e in stack)
+            doubts[doubt].linked += length * linked
+            doubts[doubt].plain += length * (not linked)
             for element in stack:
                 if element.tag in CONTAINERS:
                     worth = CONTAINERS[element.tag] * INNER_BONUS**element.depth
-                    page.scores[element.path] += -length if linked else length * worth
+                    scores.append((element.path, -length if linked else length * worth))
+        read.append((doubt, text, containers, scores))
 
     for markup in _MARKUP.finditer(html):
         add(unescape(html[at : markup.start()]))
@@ -117,12 +139,40 @@ def read_page(html: str) -> Page:
                     break
         elif tag not in EMPTY and tag != "html":
             _close_open(stack, tag)
-            stack.append(_opened(stack[-1], tag, markup["attributes"]))
+            stack.append(_opened(stack[-1], tag, markup["attributes"], doubts))
         containers = tuple(dict.fromkeys(e.path for e in stack if e.tag in CONTAINERS))
     add(unescape(html[at:]))
+    dropped = _dropped(doubts)
+    for doubt, text, paths, scores in read:
+        if not dropped[doubt]:
+            page.pieces.append((text, paths))
+            for path, score in scores:
+                page.scores[path] += score
     return page
 
 
+def _dropped(doubts: list[Doubt]) -> list[bool]:
+    """Which doubtful elements don't belong to the article.
+
+    Inner ones are settled first and their text is taken off, so a frame is recognised by the article
+    in it even if most of the page is comments. Dropped neighbours of the same name still count, so
+    the last of many comments doesn't pass for the article."""
+    left, gone = sum(d.plain for d in doubts), Counter()
+    dropped = [False] * len(doubts)
+    for i in range(len(doubts) - 1, 0, -1):
+        doubt = doubts[i]
+        if 2 * doubt.plain > left + gone[doubt.parent, doubt.name] or (doubt.topic and doubt.plain > doubt.linked):
+            doubts[doubt.parent].plain += doubt.plain
+            doubts[doubt.parent].linked += doubt.linked
+        else:
+            dropped[i] = True
+            left -= doubt.plain
+            gone[doubt.parent, doubt.name] += doubt.plain
+    for i, doubt in enumerate(doubts):
+        dropped[i] |= dropped[doubt.parent]
+    return dropped
+
+
 def _close_open(stack: list[Element], tag: str) -> None:
     """End the elements that can't contain the one that starts: a paragraph ends where the next
     block starts, a list item at the next item."""
@@ -136,16 +186,26 @@ def _close_open(stack: list[Element], tag: str) -> None:
             return
 
 
-def _opened(parent: Element, tag: str, attributes: str) -> Element:
-    """An element below ``parent``. Its path has the tag and the class without digits, so pages whose
+def _opened(parent: Element, tag: str, attributes: str, doubts: list[Doubt]) -> Element:
+    """An element below ``parent``, added to ``doubts`` if it may not belong to the article. Its path has the tag and the class without digits, so pages whose
     classes are numbered still agree."""
     named = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _NAMES.finditer(attributes)} if attributes else {}
-    words = set(re.findall(r"[a-z]+", " ".join(named.values())))
-    dropped = parent.dropped or tag in NO_ARTICLE or (tag not in FRAMES and not words.isdisjoint(NO_ARTICLE_NAMES))
+    dropped, doubt = parent.dropped or tag in NO_ARTICLE, parent.doubt
+    if not dropped and tag not in FRAMES and (named or tag == "form"):
+        # Elementor calls every block a widget, also those of the article.
+        words = {k: NO_ARTICLE_NAMES.intersection(re.findall(r"[a-z]+", v.replace("elementor-widget", ""))) for k, v in named.items()}
+        by_id = words.pop("id", set())
+        if tag in HEADINGS:  # their ids repeat their text
+            by_id = set()
+        others = set().union(*words.values())
+        if by_id or others or tag == "form":
+            topic = tag == "section" and not others and by_id <= TOPICS
+            doubts.append(Doubt(doubt, min(by_id | others, default=tag).rstrip("s"), topic))
+            doubt = len(doubts) - 1
     if tag not in CONTAINERS:
-        return Element(tag, parent.path, parent.depth, dropped)
+        return Element(tag, parent.path, parent.depth, dropped, doubt)
     classes = sorted(set(re.sub(r"\d+", "", named.get("class", "")).split()))
-    return Element(tag, "/".join((parent.path, ".".join((tag, *classes)))), parent.depth + 1, dropped)
+    return Element(tag, "/".join((parent.path, ".".join((tag, *classes)))), parent.depth + 1, dropped, doubt)
 
 
 def main_texts(pages: DataFrame, id_column: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -153,7 +213,7 @@ def main_texts(pages: DataFrame, id_column: str = "page_id", url: str = "url", h
 
     Character references are decoded, white space inside a block becomes one space, and blocks are
     joined by one space. A page without markup is all text. Null and empty pages, and pages with
-    nothing but menus and the like, have an empty text. Pages without a host vote together. An
+    nothing but menus, have an empty text. Pages without a host vote together. An
     empty table gives an empty result.
     """
     read = pages.select(

@@ -186,6 +186,31 @@ def test_main_text(spark):
     assert found == {0: "T & x Some words more. end", 1: "T & x Some words more. end", 2: "T & x Some words more. end", 3: "", 4: "", 5: "plain 1 < 2 < 3", 6: ""}
 
 
+ARTICLE = "<h1>Title</h1><p>" + "The article has several sentences. " * 5 + "</p>"
+ARTICLE_TEXT = "Title " + ("The article has several sentences. " * 5).strip()
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='site-content has-sidebar'>{}<div class='sidebar'>Older posts</div></div>",
+        "<div class='elementor-widget elementor-widget-text'><div class='elementor-widget-container'>{}</div></div>",
+        "<form id='aspnetForm'><div class='menu'>Home</div><div>{}</div></form>",
+        "<div class='with-comments'><div>{}</div><div id='comments'>" + "<div class='comment'>A reader says something longer.</div>" * 20 + "</div></div>",
+    ],
+)
+def test_frames_with_names_of_side_parts_keep_the_article(page):
+    read = page_text.read_page(f"<html><body><nav>menu</nav>{page.format(ARTICLE)}<footer>f</footer></body></html>")
+    assert read.text(read.best()) == ARTICLE_TEXT
+
+
+def test_sections_and_headings_named_after_their_topic_stay():
+    parts = "<h2 id='related-work'>Related work</h2><p>Others did it.</p><section id='discussion'><h2>Discussion</h2><p>It works.</p></section>"
+    links = "<section id='related'><a href='/1'>Another article</a></section><div class='share'>Share this</div>"
+    read = page_text.read_page(f"<article>{ARTICLE}{parts}{links}</article>")
+    assert read.text(read.best()) == ARTICLE_TEXT + " Related work Others did it. Discussion It works."
+
+
 def test_url_rules_equal_brute_force(spark):
     rules = [(f"site{i}.com/", "block") for i in range(0, 60, 2)] + [("site2.com/ok", "allow"), ("com/", "allow"), ("site4.com/", "allow")]
     urls = [f"http://{s}site{i}.com{p}" for i in range(60) for s in ("", "WWW.", "not") for p in ("", "/", "/ok?x", "/o#ok")] + [None, "", "site2.com/", "a://b://c"]
