@@ -24,6 +24,8 @@ from tablesync.workspace import new_run_dir
 
 #: Share of a host's votes with which a path wins; so a host has five of them at most.
 WINNING_SHARE = 0.2
+#: A winning path is taken for a page if it scores at least this share of the page's own best path.
+FAIR_SHARE = 0.25
 
 #: How well tags serve as the container of an article. Other tags don't hold articles.
 CONTAINERS = {"html": 0.7, "body": 0.8, "table": 0.8, "td": 0.9, "div": 1.0, "section": 1.0, "main": 1.2, "article": 1.3}
@@ -94,9 +96,14 @@ class Page:
     scores: dict[str, float] = field(default_factory=lambda: defaultdict(float))
 
     def best(self, among: Iterable[str] | None = None) -> str | None:
-        """The path with the highest score, of those in ``among`` that the page has, if any."""
-        some = self.scores.keys() & set(among or ()) or self.scores
-        return max(some, key=lambda p: (self.scores[p], p), default=None)
+        """The path with the highest score, of those in ``among`` if one of them holds a fair part of
+        the page's text. Otherwise the page has another layout, and its own best path counts."""
+
+        def highest(paths: Iterable[str]) -> str | None:
+            return max(paths, key=lambda p: (self.scores[p], p), default=None)
+
+        own, won = highest(self.scores), highest(self.scores.keys() & set(among or ()))
+        return own if won is None or self.scores[won] < FAIR_SHARE * self.scores[own] else won
 
     def text(self, path: str | None) -> str:
         """All text in the containers of a path, with single spaces between words and blocks."""

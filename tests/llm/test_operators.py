@@ -204,6 +204,14 @@ def test_frames_with_names_of_side_parts_keep_the_article(page):
     assert read.text(read.best()) == ARTICLE_TEXT
 
 
+def test_pages_of_a_rare_layout_keep_their_article(spark):
+    common = f"<div class='text'>{ARTICLE}</div>"
+    rare = f"<div class='text'>Read this.</div><div class='story'>{ARTICLE}</div>"
+    rows = [(i, f"http://a.org/{i}", rare if i == 0 else common) for i in range(10)]
+    found = page_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.text for r in found.collect()} == {ARTICLE_TEXT}
+
+
 def test_sections_and_headings_named_after_their_topic_stay():
     parts = "<h2 id='related-work'>Related work</h2><p>Others did it.</p><section id='discussion'><h2>Discussion</h2><p>It works.</p></section>"
     links = "<section id='related'><a href='/1'>Another article</a></section><div class='share'>Share this</div>"
