@@ -18,11 +18,13 @@ from tablesync.workspace import new_run_dir
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the toxicity model, learnt from all labels, doesn't reject."""
+    """Documents that the toxicity model, learnt from all labels, doesn't reject. It judges texts, so
+    rows go by their text, whatever their identifier."""
     model = toxicity.train(docs, read_table(spark, data_dir, "labels"))
-    rejected = toxicity.score(docs, model).where(F.col("score") >= TOXIC).select("doc_id").distinct()
+    rows = docs.withColumn("_digest", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256))
+    rejected = toxicity.score(rows, model, "_digest").where(F.col("score") >= TOXIC).select("_digest").distinct()
     rejected = stage(rejected, new_run_dir(spark, "rejected"))
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return rows.join(rejected, "_digest", "left_anti").select(docs.columns)
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -13,10 +13,11 @@ import hashlib
 import pickle
 import tempfile
 from collections.abc import Callable, Iterable, Iterator
+from string import ascii_lowercase, ascii_uppercase
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.staging import stage
@@ -194,10 +195,23 @@ def _owner_rows(trie: PatriciaTrie) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
 
+def text_digest(text: Column) -> Column:
+    """The ``text_sha256`` of ``duplicate_groups``. Read as Latin-1 every byte is a character, so that
+    only A-Z change."""
+    characters = F.decode(F.coalesce(text.cast("string"), F.lit("")).cast("binary"), "ISO-8859-1")
+    return F.sha2(F.encode(F.translate(characters, ascii_uppercase, ascii_lowercase), "ISO-8859-1"), 256)
+
+
 def drop_duplicates(docs: DataFrame, keep: str = "smallest", id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one document for each distinct text, all columns unchanged (see
-    ``duplicate_groups`` for what counts as equal and which document stays)."""
-    groups = duplicate_groups(docs, keep, id_column, text)
-    dropped = groups.where(~F.col("kept")).select(id_column).distinct()
-    dropped = stage(dropped, new_run_dir(docs.sparkSession, "duplicates"))
-    return docs.join(dropped, id_column, "left_anti").select(docs.columns)
+    """``docs`` with one row for each distinct text, all columns unchanged (see ``duplicate_groups``
+    for what counts as equal and which document stays).
+
+    Rows go by identifier and text, so an identifier used for two texts loses neither. Of rows that
+    repeat both, or have no identifier, one stays."""
+    groups = duplicate_groups(docs, keep, id_column, text).where("group_size > 1")
+    groups = groups.groupBy(F.col(f"`{id_column}`").alias("_id"), F.col("text_sha256").alias("_text")).agg(F.first("kept").alias("_kept"), F.count("*").alias("_rows"))
+    settled = stage(groups.where("not _kept or _rows > 1"), new_run_dir(docs.sparkSession, "duplicates"))
+    rows = docs.withColumn("_digest", text_digest(F.col(f"`{text}`")))
+    same = (F.col("_digest") == F.col("_text")) & F.col(f"`{id_column}`").cast("long").eqNullSafe(F.col("_id"))
+    repeated = rows.join(settled.where("_kept"), same, "left_semi").dropDuplicates(["_digest"])
+    return rows.join(settled, same, "left_anti").unionByName(repeated).select(docs.columns)

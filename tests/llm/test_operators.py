@@ -61,6 +61,22 @@ def test_exact_groups_equal_brute_force(odd):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(min(g) for g in groups.values()) and kept.columns == odd.columns
 
 
+def test_copies_go_by_row_and_not_by_identifier_alone(spark):
+    rows = [(1, "Same É"), (2, "same É"), (2, "same É"), (1, "unique"), (None, "no id"), (None, "no id"), (None, "same É"), (3, None), (4, "")]
+    kept = exact_dedup.drop_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), keep="largest")
+    assert Counter(map(tuple, kept.collect())) == Counter([(2, "same É"), (1, "unique"), (None, "no id"), (4, "")])
+
+
+def test_toxic_rows_without_identifier_go(spark, monkeypatch):
+    import corpus_pipeline
+
+    docs = spark.createDataFrame([(None, "bad"), (None, "fine"), (1, "bad"), (1, "good")], "doc_id long, text string")
+    monkeypatch.setattr(corpus_pipeline, "read_table", lambda *_: None)
+    monkeypatch.setattr(toxicity, "train", lambda *_: None)
+    monkeypatch.setattr(toxicity, "score", lambda docs, _, key="doc_id": docs.select(key, (F.col("text") == "bad").cast("double").alias("score")))
+    assert {tuple(r) for r in corpus_pipeline.remove_toxic(spark, docs, "").collect()} == {(None, "fine"), (1, "good")}
+
+
 def test_trie_spills_subtrees_without_losing_texts():
     texts = [("shared start " + RANDOM.choice("abc") + str(RANDOM.randrange(400))).encode() for _ in range(3000)] + [b"", b"shared"]
     trie = exact_dedup.PatriciaTrie(min, most_bytes=200)
