@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.llm import bpe, exact_dedup, mixing, near_duplicates, ngram_model, page_text, quality, toxicity, url_filters, vector_search
+from tablesync.llm import bpe, exact_dedup, mixing, near_duplicates, ngram_model, page_text, personal_data, quality, toxicity, url_filters, vector_search
 from tablesync.tables import read_table
 
 #: The vocabulary that training uses, in the folder named by TOKENIZER_DIR.
@@ -125,3 +125,20 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest neighbours of every twentieth vector, among all others."""
     vectors = read_table(spark, data_dir, "embeddings")
     return vector_search.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20, factor=SEARCH_FACTOR)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in every document: how much of each kind the rules confirm, a digest of those
+    spans, and all spans with those that only the trained trees find."""
+    found = personal_data.personal_data(read_table(spark, data_dir, "documents"))
+    confirmed = F.filter("spans", lambda s: s["kind"].isin(*personal_data.KINDS))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *(number(k) for k in personal_data.KINDS), F.sha2(listed(confirmed).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
+    )
