@@ -2,8 +2,9 @@
 
 One inserted, deleted or replaced letter changes the multiset of a word's letters in two places at
 most. The letters are dealt into a few parts. Two near words therefore agree once the letters of some
-two parts are left out, and every pair of parts gives one such signature. Near words are found by
-joining equal signatures and comparing the words themselves; none is missed.
+two parts are left out, and every pair of parts gives one such signature. The edit also leaves one
+half of the word as it is, so a signature is joined with either half. Near words are found by joining
+equal signatures and comparing the words themselves; none is missed.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ LETTERS = r"[A-Za-zÀ-ÿ]+"
 #: Letters from frequent to rare, as they are dealt into parts, so that each part gets some of both.
 BY_FREQUENCY = "etaoinsrhldcumfpgwybvkxjqz" + "".join(map(chr, range(0xC0, 0x100)))
 #: Parts of the alphabet. More make signatures more telling, and more numerous: one for each pair.
-PARTS = 8
+PARTS = 3
 
 
 def count_words(docs: DataFrame, least_letters: int = 5, least_count: int = 3, text: str = "text") -> DataFrame:
@@ -34,25 +35,29 @@ def count_words(docs: DataFrame, least_letters: int = 5, least_count: int = 3, t
 
 
 def _signatures(word: Column) -> Column:
-    """The sorted letters of a word without those of two parts, for every two parts."""
+    """Hashes of the sorted letters of a word without those of two parts, for every two parts, each with
+    one half of the word. Which letters are a half depends on the shorter word of a pair, so each word
+    has signatures for being that one, or as long, and others for being ``longer`` by one."""
     letters = F.array_join(F.array_sort(F.split(word, "")), "")
-    without = [F.translate(letters, BY_FREQUENCY[i::PARTS] + BY_FREQUENCY[j::PARTS], "") for i, j in combinations(range(PARTS), 2)]
-    return F.array(*without)
+    rests = [F.translate(letters, BY_FREQUENCY[i::PARTS] + BY_FREQUENCY[j::PARTS], "") for i, j in combinations(range(PARTS), 2)]
+    signatures = []
+    for longer in (False, True):
+        size = F.length(word) - int(longer)
+        half = F.shiftright(size, 1)
+        for side, part in enumerate((F.left(word, half), F.right(word, size - half))):
+            hashes = [F.xxhash64(F.lit(side), F.lit(pair), size, part, rest) for pair, rest in enumerate(rests)]
+            signatures += [F.struct(F.lit(longer).alias("longer"), h.alias("signature")) for h in hashes]
+    return F.array(*signatures)
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """All pairs ``word`` and ``near``, in both directions, that differ by one inserted, deleted or
-    replaced code point, with their counts ``n`` and ``near_n``.
-
-    Words of a signature are joined by length too: one side offers its own length and the next one."""
-    signed = words.select("word", "n", F.length("word").alias("size"), F.posexplode(_signatures(F.col("word"))).alias("pair", "rest"))
-    signed = stage(signed, new_run_dir(words.sparkSession, "word-signatures"))
-    shorter = signed.select(
-        "pair", "rest", F.explode(F.array("size", F.col("size") + 1)).alias("other_size"), F.col("size").alias("own_size"), F.col("word").alias("a"), F.col("n").alias("a_n")
-    )
-    longer = signed.select("pair", "rest", F.col("size").alias("other_size"), F.col("word").alias("b"), F.col("n").alias("b_n"))
-    once = ((F.col("own_size") < F.col("other_size")) | (F.col("a") < F.col("b"))) & (F.levenshtein("a", "b", 1) == 1)
-    found = shorter.join(longer, ["pair", "rest", "other_size"]).where(once).select("a", "b", "a_n", "b_n").distinct()
+    replaced code point, with their counts ``n`` and ``near_n``."""
+    signed = words.select("word", "n", F.explode(_signatures(F.col("word"))).alias("s")).select("word", "n", "s.*")
+    a = signed.where("not longer").select("signature", F.col("word").alias("a"), F.col("n").alias("a_n"))
+    b = signed.select("signature", "longer", F.col("word").alias("b"), F.col("n").alias("b_n"))
+    near = (F.col("longer") | (F.col("a") < F.col("b"))) & (F.levenshtein("a", "b", 1) == 1)
+    found = a.join(b, "signature").where(near).select("a", "b", "a_n", "b_n").distinct()
     found = stage(found, new_run_dir(words.sparkSession, "near-words"))
     both = [found.select(F.col(x).alias("word"), F.col(y).alias("near"), F.col(f"{x}_n").alias("n"), F.col(f"{y}_n").alias("near_n")) for x, y in ("ab", "ba")]
     return both[0].union(both[1])
