@@ -29,16 +29,16 @@ PARTS = 3
 def count_words(docs: DataFrame, least_letters: int = 5, least_count: int = 3, text: str = "text") -> DataFrame:
     """Each ``word`` of a corpus, with A-Z in lower case, and its number of occurrences ``n``; null
     texts have no words."""
-    lowered = F.translate(F.col(f"`{text}`").cast("string"), ascii_uppercase, ascii_lowercase)
-    words = docs.select(F.explode(F.regexp_extract_all(lowered, F.lit(LETTERS), F.lit(0))).alias("word"))
-    return words.where(F.length("word") >= least_letters).groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= least_count)
+    found = docs.select(F.explode(F.regexp_extract_all(F.col(f"`{text}`").cast("string"), F.lit(LETTERS), F.lit(0))).alias("found"))
+    counted = found.where(F.length("found") >= least_letters).groupBy("found").agg(F.count("*").alias("n"))
+    lowered = F.translate("found", ascii_uppercase, ascii_lowercase)  # once for each spelling, not for each occurrence
+    return counted.groupBy(lowered.alias("word")).agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
 
 
-def _signatures(word: Column) -> Column:
-    """Hashes of the sorted letters of a word without those of two parts, for every two parts, each with
+def _signatures(word: Column, letters: Column) -> Column:
+    """Hashes of the sorted ``letters`` of a word without those of two parts, for every two parts, each with
     one half of the word. Which letters are a half depends on the shorter word of a pair, so each word
     has signatures for being that one, or as long, and others for being ``longer`` by one."""
-    letters = F.array_join(F.array_sort(F.split(word, "")), "")
     rests = [F.translate(letters, BY_FREQUENCY[i::PARTS] + BY_FREQUENCY[j::PARTS], "") for i, j in combinations(range(PARTS), 2)]
     signatures = []
     for longer in (False, True):
@@ -53,11 +53,14 @@ def _signatures(word: Column) -> Column:
 def near_words(words: DataFrame) -> DataFrame:
     """All pairs ``word`` and ``near``, in both directions, that differ by one inserted, deleted or
     replaced code point, with their counts ``n`` and ``near_n``."""
-    signed = words.select("word", "n", F.explode(_signatures(F.col("word"))).alias("s")).select("word", "n", "s.*")
+    # As many partitions as the session wants: comparing takes long for its bytes, so Spark shouldn't join them.
+    partitions = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sorted_letters = words.withColumn("letters", F.array_join(F.sort_array(F.split("word", "")), "")).repartition(partitions)
+    signed = sorted_letters.select("word", "n", F.explode(_signatures(F.col("word"), F.col("letters"))).alias("s")).select("word", "n", "s.*")
     a = signed.where("not longer").select("signature", F.col("word").alias("a"), F.col("n").alias("a_n"))
     b = signed.select("signature", "longer", F.col("word").alias("b"), F.col("n").alias("b_n"))
     near = (F.col("longer") | (F.col("a") < F.col("b"))) & (F.levenshtein("a", "b", 1) == 1)
-    found = a.join(b, "signature").where(near).select("a", "b", "a_n", "b_n").distinct()
+    found = a.repartition(partitions, "signature").join(b.repartition(partitions, "signature"), "signature").where(near).select("a", "b", "a_n", "b_n").distinct()
     found = stage(found, new_run_dir(words.sparkSession, "near-words"))
     both = [found.select(F.col(x).alias("word"), F.col(y).alias("near"), F.col(f"{x}_n").alias("n"), F.col(f"{y}_n").alias("near_n")) for x, y in ("ab", "ba")]
     return both[0].union(both[1])
