@@ -29,6 +29,12 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _without_innermost(rest: Column) -> Column:
+    """A skeleton with its innermost objects and arrays replaced. Where there are none, nothing more can
+    be, and the empty text that stands for it ends the search at once."""
+    return F.transform(F.array(F.regexp_replace(rest, _CONTAINER, "0")), lambda new: F.when(new != rest, new).otherwise(""))[0]
+
+
 def is_strict_json(text: str | Column) -> Column:
     """True when the whole text is exactly one RFC 8259 JSON value (surrounding white space allowed)."""
     skeleton = F.regexp_replace(_col(text), STRING_LITERAL, '""')
@@ -39,7 +45,7 @@ def is_strict_json(text: str | Column) -> Column:
     levels = F.length(F.regexp_replace(skeleton, r"[^\[{]++", ""))
     value = F.aggregate(
         F.sequence(F.lit(0), levels), skeleton,
-        lambda rest, _: F.when(F.length(rest) > 2, F.regexp_replace(rest, _CONTAINER, "0"))
+        lambda rest, _: F.when(F.length(rest) > 2, _without_innermost(rest))
         .when(rest.isin("[]", "{}"), "0").otherwise(rest),
     )
     return F.coalesce(value.isin("0", '""'), F.lit(False))
@@ -68,6 +74,20 @@ def is_truthy(text: str | Column) -> Column:
     return F.coalesce(~_col(text).rlike(falsy), F.lit(False))
 
 
+# A number that Spark's parser may write differently when it reads it as text: one with a fraction or an
+# exponent. Everything before it that is no such number comes first.
+_EXACT_NUMBER = r"-?[0-9]++(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_PLAIN_NUMBER = r"-?[0-9]++(?![.eE])"
+_BEFORE_NUMBER = rf'\G((?:[^"0-9-]++|{STRING_LITERAL}|{_PLAIN_NUMBER})*+)({_EXACT_NUMBER})'
+
+
+def quote_numbers(text: str | Column) -> Column:
+    """Valid JSON with numbers in quotes where reading them as text would change how they are written,
+    such as 1.50 or 1e5. As a 64-bit integer none of them can be read, quoted or not."""
+    text = _col(text)
+    return F.when(text.rlike(r"[:,\[][ \t\n\r]*+-?[0-9]++[.eE]"), F.regexp_replace(text, _BEFORE_NUMBER, '$1"$2"')).otherwise(text)
+
+
 def read_fields(text: str | Column, schema: str) -> Column:
     """The declared members of a JSON object. A member declared as VARIANT keeps its JSON type.
 

@@ -20,6 +20,7 @@ Deleted keys stay in the state, so a late update cannot bring a deleted row back
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -300,6 +301,48 @@ def fold_view(state: DataFrame) -> DataFrame:
     return state.select(*image_columns(state), "image_seq", "delete_seq")
 
 
+#: Seconds after which a missing log id is taken for that of a transaction that was rolled back.
+PATIENCE = 3600
+
+
+def after_cursor(log: DataFrame, last: int | None, gaps: Sequence[Sequence[int]]) -> DataFrame:
+    """Log rows that no poll has read yet: those after the last id, and those in gaps before it, whose
+    transactions may have been committed since. Each gap has its first and last id, and when it was found."""
+    if last is None:
+        return log
+    return log.where(reduce(lambda a, b: a | b, (F.col("log_id").between(first, end) for first, end, _ in gaps), F.col("log_id") > last))
+
+
+def open_gaps(read: DataFrame, last: int | None, gaps: Sequence[Sequence[int]], patience: int = PATIENCE) -> tuple[int | None, list[list[int]]]:
+    """The cursor for the next poll, after one that ``read`` the rows ``log_id`` and ``changed_at``: the
+    highest id so far, and the gaps before it.
+
+    A gap is kept for ``patience`` seconds of the log's time. Of a backlog only the gaps among rows that
+    recent are kept at all, so there are never more than recent transactions leave."""
+    at = F.unix_seconds("changed_at")
+    highest, newest = read.agg(F.max("log_id"), F.max(at)).first()
+    if highest is None:
+        return last, [list(gap) for gap in gaps]
+    settled = read.where(at >= newest - patience).agg(F.min("log_id")).first()[0]
+    unread = [list(gap) for gap in gaps if newest - gap[2] <= patience]
+    low = settled if last is None else max(last + 1, settled)
+    if low <= highest:
+        unread.append([low, highest, newest])
+    if not unread:
+        return max(highest, last), []
+    inside = reduce(lambda a, b: a | b, (F.col("id").between(first, end) for first, end, _ in unread))
+    ids = read.select(F.col("log_id").alias("id")).where(inside).distinct()
+
+    def missing(step: int, edge: int) -> list[int]:
+        """Missing ids beside a row that was read, or at the edge of what was unread before."""
+        edges = read.sparkSession.createDataFrame([(gap[edge],) for gap in unread], "id long")
+        beside = ids.select((F.col("id") + step).alias("id")).where(inside).union(edges).distinct()
+        return sorted(row.id for row in beside.join(ids, "id", "left_anti").collect())
+
+    found = [next([first, end, since] for a, b, since in unread if a <= first <= b) for first, end in zip(missing(1, 0), missing(-1, 1))]
+    return highest if last is None else max(highest, last), found
+
+
 def poll_since(log: DataFrame, ts_col: str, id_col: str, cursor_ts, cursor_id) -> DataFrame:
     """Rows after a ``(ts, id)`` cursor in lexicographic order, so rows sharing a timestamp with
     the cursor are not lost. The plain ``ts >= cursor`` conjunct lets the scan skip old files."""

@@ -224,20 +224,18 @@ def relay_polled(spark: SparkSession, before_log: DataFrame, after_log: DataFram
                  closing: bool = False) -> DataFrame:
     """Poll both trigger logs past the cursor kept in ``folder``, and publish the new change events.
 
-    The cursor is the last ``log_id`` read of each log, so a row with an early ``changed_at`` isn't
-    missed. The halves of an update can come in different polls: a half without its partner waits, and
-    only a ``closing`` poll publishes it by itself. A poll that failed before its cursor was stored is
-    run again and rewrites its own events; its messages can then be in the topic twice. Returns all
-    events so far.
+    The cursor is the last ``log_id`` read of each log, with the gaps before it, so neither a row with an
+    early ``changed_at`` nor one that is committed late under a lower id is missed. The halves of an
+    update can come in different polls: a half without its partner waits, and only a ``closing`` poll
+    publishes it by itself. A poll that failed before its cursor was stored is run again and rewrites its
+    own events and messages, so each is in the topic once. Returns all events so far.
     """
     saved = read_small_text(spark, f"{folder}/cursor.json")
-    cursor = json.loads(saved) if saved else {"poll": 0, "before": None, "after": None}
+    cursor = json.loads(saved) if saved else {"poll": 0, "before": [None, []], "after": [None, []]}
     poll = cursor["poll"] + 1
     halves = []
     for side, log, single in (("before", before_log, "DELETE"), ("after", after_log, "INSERT")):
-        last = cursor[side]
-        new = log if last is None else log.where(F.col("log_id") > last)
-        halves.append(new.where(F.col("action").isin("UPDATE", single)).select(
+        halves.append(cdc.after_cursor(log, *cursor[side]).where(F.col("action").isin("UPDATE", single)).select(
             F.lit(side).alias("side"), "log_id", "action", *USER_FIELDS, "changed_at"))
     rows = halves[0].unionByName(halves[1])
     if cursor["poll"]:
@@ -274,10 +272,8 @@ def relay_polled(spark: SparkSession, before_log: DataFrame, after_log: DataFram
     write_messages(
         spark.read.parquet(written).select(F.to_json(F.struct("user_id"), options).alias("key"),
                                            F.to_json(F.struct("*"), options).alias("value")),
-        MessageSource(path=f"{folder}/topic"))
-    read = {r["side"]: r["last"] for r in ranges.groupBy("side").agg(F.max("log_id").alias("last")).collect()}
-    newest = {side: max((i for i in (cursor[side], read.get(side)) if i is not None), default=None)
-              for side in ("before", "after")}
+        MessageSource(path=f"{folder}/topic"), number=poll)
+    newest = {side: cdc.open_gaps(ranges.where(F.col("side") == side), *cursor[side]) for side in ("before", "after")}
     write_small_text(spark, f"{folder}/cursor.json", json.dumps({"poll": poll, **newest}))
     return events.read()
 

@@ -48,6 +48,7 @@ from tablesync.schemas import (
 )
 from tablesync.sources import json_lines
 from tablesync.staging import both, stage, stage_counted
+from tablesync.sources.ranges import read_in_ranges
 from tablesync.sources.stores import VersionedTable, read_if_exists
 from tablesync.tables import read_table, table_path
 from tablesync.workspace import new_run_dir
@@ -134,9 +135,10 @@ SCAN_DOCUMENTS_SQL = "SELECT _id, user_id, login, gravatar_id, avatar_url, url,
 
 
 def scan_jdbc_subquery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of the relational table carrying this load's tag; the tag filter is pushed into the
-    scan and the scan is split in parallel (by user_id ranges on a JDBC source)."""
-    return keep_tagged(sql_target(spark, data_dir, new_run_dir(spark, "scan_tagged")).read(), keep_tag=True)
+    """Rows of the relational table carrying this load's tag, read in parallel ranges of user_id; the
+    tag filter is run by the source in each of them."""
+    tagged = keep_tagged(sql_target(spark, data_dir, new_run_dir(spark, "scan_tagged")).read(), keep_tag=True)
+    return read_in_ranges(tagged, "user_id")
 
 
 SCAN_JDBC_SUBQUERY_SQL = "SELECT * FROM sql_users WHERE spark_temp = 'spark_write'"

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablesync.functions.json import STRING_BODY, STRING_LITERAL, is_strict_json, json_type, read_fields, type_of
+from tablesync.functions.json import STRING_BODY, STRING_LITERAL, is_strict_json, json_type, quote_numbers, read_fields, type_of
 from tablesync.functions.text import is_blank
 from tablesync.schemas import ACTIVITY_EVENT
 
@@ -51,18 +51,20 @@ def _array_elements(line: Column) -> Column:
     return read_fields(F.regexp_replace(line, _NESTED_TEXT, "$1$2$3"), "array<string>")
 
 
-def split_events(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def split_events(lines: DataFrame, line_col: str = "line", quoted: bool = False) -> DataFrame:
     """One row per event with ``elem`` (position in an array line, else 0) and ``event_text``.
 
     Blank lines give no row and an empty array gives no row. A line that is not exactly one
-    valid JSON value gives one row with a null ``event_text``.
+    valid JSON value gives one row with a null ``event_text``. With ``quoted``, numbers that would change
+    when read as text are in quotes (see ``quote_numbers``).
     """
     line = F.col(line_col)
     valid = is_strict_json(line)
+    content = quote_numbers(line) if quoted else line
     elements = (
         F.when(~valid, F.array(F.lit(None).cast("string")))
-        .when(line.rlike(r"^\s*\["), _array_elements(line))
-        .otherwise(F.array(line))
+        .when(line.rlike(r"^\s*\["), _array_elements(content))
+        .otherwise(F.array(content))
     )
     return spread(lines.where(~is_blank(line))).select(
         "*", F.posexplode(elements).alias("elem", "event_text")
@@ -100,9 +102,10 @@ def flatten_event_columns(parsed: Column, event_text: Column | None = None) -> l
 def scan_declared(lines: DataFrame, schema: T.StructType = ACTIVITY_EVENT) -> DataFrame:
     """Events of JSON lines read with a declared schema: source_file, line_no, elem and the
     flattened actor and repo fields."""
-    events = split_events(lines)
-    parsed = read_fields("event_text", schema.simpleString())
-    return events.select("source_file", "line_no", "elem", *flatten_event_columns(parsed, F.col("event_text")))
+    events = split_events(lines, quoted=True)
+    # A column of its own, so that an event is parsed once and not once for each of its fields.
+    parsed = events.withColumn("parsed", read_fields("event_text", schema.simpleString()))
+    return parsed.select("source_file", "line_no", "elem", *flatten_event_columns(F.col("parsed"), F.col("event_text")))
 
 
 def quarantine(lines: DataFrame, line_col: str = "line") -> DataFrame:

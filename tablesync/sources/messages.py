@@ -74,12 +74,18 @@ def stream_table(spark: SparkSession, path: str, schema, fmt: str = "parquet",
     return reader.load(_file_stream_path(spark, path))
 
 
-def write_messages(messages: DataFrame, target: MessageSource, topic: str | None = None) -> None:
-    """Publish ``key`` / ``value`` messages: to a Kafka topic, or as files of a message folder."""
+def write_messages(messages: DataFrame, target: MessageSource, topic: str | None = None, number: int | None = None) -> None:
+    """Publish ``key`` / ``value`` messages: to a Kafka topic, or as files of a message folder.
+
+    In a folder, messages with a ``number`` are one publication: publishing it again, after a failure,
+    replaces what was there, so its messages are in the topic once. Kafka has no such thing: there a
+    repeated publication is in the topic twice."""
     if target.fmt == "kafka":
         out = messages.select(F.col("key").cast("string"), F.col("value").cast("string"))
         writer = out.write.format("kafka").options(**{k: v for k, v in target.options.items()
                                                      if k.startswith("kafka.")})
         writer.option("topic", topic or target.options.get("subscribe")).save()
-    else:
+    elif number is None:
         messages.write.mode("append").format(target.fmt).save(target.path)
+    else:
+        messages.write.mode("overwrite").format(target.fmt).save(f"{target.path}/publication={number}")

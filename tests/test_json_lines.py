@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import time
 
 import pytest
 
@@ -252,3 +253,22 @@ def test_check_types_matches_python(spark, data_root):
             if not ok:
                 expected.append((source_file, line_no, elem, field, kind(v)))
     assert bag(users.check_types(spark, folder).collect()) == bag(expected)
+
+
+def test_numbers_in_text_fields_keep_their_text(spark):
+    numbers = ["1.50", "1e5", "12345678901234567890.10", "12345678901234567890", "55", "-7", "0", "0.0", "1E-2"]
+    event = '{{"actor": {{"id": 5, "login": {0}, "url": "a 1.50 \\" 2.0"}}, "repo": {{"id": {0}}}, "n": [1.0, {0}]}}'
+    lines = [event.format(n) for n in numbers] + ["[" + ",".join(event.format(n) for n in numbers) + "]"]
+    rows = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "source_file string, line_no long, line string")
+    found = scan_declared(rows).orderBy("line_no", "elem").collect()
+    assert [r.actor_login for r in found] == numbers * 2
+    assert {(r.actor_id, r.actor_url) for r in found} == {(5, 'a 1.50 " 2.0')}
+    assert [r.repo_id for r in found] == [None, None, None, None, 55, -7, 0, None, None] * 2
+
+
+def test_a_truncated_line_is_judged_in_one_pass(spark):
+    whole = "[" + ",".join('{"a": [1, {"b": "x"}]}' for _ in range(200_000)) + "]"
+    rows = spark.createDataFrame([(whole,), (whole[:-1],), (whole[1:],), (whole[:-3],)], "line string")
+    started = time.monotonic()
+    assert [r[0] for r in rows.select(is_strict_json("line")).collect()] == [True, False, False, False]
+    assert time.monotonic() - started < 30
