@@ -208,10 +208,17 @@ def drop_duplicates(docs: DataFrame, keep: str = "smallest", id_column: str = "d
 
     Rows go by identifier and text, so an identifier used for two texts loses neither. Of rows that
     repeat both, or have no identifier, one stays."""
+    folder = new_run_dir(docs.sparkSession, "duplicates")
     groups = duplicate_groups(docs, keep, id_column, text).where("group_size > 1")
-    groups = groups.groupBy(F.col(f"`{id_column}`").alias("_id"), F.col("text_sha256").alias("_text")).agg(F.first("kept").alias("_kept"), F.count("*").alias("_rows"))
-    settled = stage(groups.where("not _kept or _rows > 1"), new_run_dir(docs.sparkSession, "duplicates"))
-    rows = docs.withColumn("_digest", text_digest(F.col(f"`{text}`")))
-    same = (F.col("_digest") == F.col("_text")) & F.col(f"`{id_column}`").cast("long").eqNullSafe(F.col("_id"))
-    repeated = rows.join(settled.where("_kept"), same, "left_semi").dropDuplicates(["_digest"])
-    return rows.join(settled, same, "left_anti").unionByName(repeated).select(docs.columns)
+    # Dealt by identifier too, so that a text with very many copies doesn't end up in one task.
+    keys = groups.select(F.col(f"`{id_column}`").alias("_id"), F.col("text_sha256").alias("_text"), F.col("kept").alias("_kept")).repartition("_id", "_text")
+    keys = stage(keys.groupBy("_id", "_text").agg(F.first("_kept").alias("_kept"), F.count("*").alias("_rows")).where("not _kept or _rows > 1"), f"{folder}/keys")
+    digest = next(name for name in ("_digest", *(f"_digest_{k}" for k in range(len(docs.columns)))) if name not in docs.columns)
+    rows = docs.withColumn(digest, text_digest(F.col(f"`{text}`")))
+    same = (F.col(digest) == F.col("_text")) & F.col(f"`{id_column}`").cast("long").eqNullSafe(F.col("_id"))
+    left = rows.join(keys, same, "left_anti")
+    # Rows that are there twice are few or none; a table of their own lets Spark see that.
+    repeated = stage(keys.where("_kept"), f"{folder}/repeated")
+    if not repeated.isEmpty():
+        left = left.unionByName(rows.join(repeated, same, "left_semi").dropDuplicates([digest]))
+    return left.select(docs.columns)

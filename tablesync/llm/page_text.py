@@ -29,8 +29,8 @@ FAIR_SHARE = 0.25
 
 #: How well tags serve as the container of an article. Other tags don't hold articles.
 CONTAINERS = {"html": 0.7, "body": 0.8, "table": 0.8, "td": 0.9, "div": 1.0, "section": 1.0, "main": 1.2, "article": 1.3}
-#: A container inside another is preferred if it holds nearly as much.
-INNER_BONUS = 1.05
+#: A container inside another is preferred if it holds nearly as much, down to some depth.
+INNER_BONUS, BONUS_DEPTH = 1.05, 30
 #: Elements that never belong to the article.
 NO_ARTICLE = frozenset(
     "aside button datalist dialog footer head header iframe menu nav noscript object select svg template textarea".split()
@@ -56,10 +56,14 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 #: Elements whose start ends an open element of the same kind, or of these kinds.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
+#: Elements open at once at most, as in browsers. Deeper ones count as part of the innermost.
+DEEPEST = 512
+
+# A quote opens a value only after an equals sign; elsewhere in a tag it is a stray character.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style)\b[^>]*+(?:>.*?(?:</(?P=raw)\b[^>]*+(?:>|\Z)|\Z)|\Z)"
-    r"""|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^>"']|"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))*+)(?:>|\Z)"""
+    r"""|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))?+)*+)(?:>|\Z)"""
     r"|<[!?/][^>]*+(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
@@ -117,6 +121,7 @@ def read_page(html: str) -> Page:
     containers: tuple[str, ...] = ("html",)
     doubts = [Doubt(0, "", False)]  # the first is the page itself
     read: list[tuple[int, str, tuple[str, ...], list[tuple[str, float]]]] = []
+    deeper = Counter()  # elements that were too deep to be opened, by tag
 
     def add(text: str) -> None:
         if stack[-1].dropped or not text:
@@ -128,7 +133,7 @@ def read_page(html: str) -> Page:
             doubts[doubt].plain += length * (not linked)
             for element in stack:
                 if element.tag in CONTAINERS:
-                    worth = CONTAINERS[element.tag] * INNER_BONUS**element.depth
+                    worth = CONTAINERS[element.tag] * INNER_BONUS ** min(element.depth, BONUS_DEPTH)
                     scores.append((element.path, -length if linked else length * worth))
         read.append((doubt, text, containers, scores))
 
@@ -140,12 +145,19 @@ def read_page(html: str) -> Page:
         if tag not in INLINE:
             add(" ")
         if markup["end"]:
+            if deeper[tag]:
+                deeper[tag] -= 1
+                continue
             for k in range(len(stack) - 1, 0, -1):
                 if stack[k].tag == tag:
                     del stack[k:]
+                    deeper.clear()
                     break
         elif tag not in EMPTY and tag != "html":
             _close_open(stack, tag)
+            if len(stack) >= DEEPEST:
+                deeper[tag] += 1
+                continue
             stack.append(_opened(stack[-1], tag, markup["attributes"], doubts))
         containers = tuple(dict.fromkeys(e.path for e in stack if e.tag in CONTAINERS))
     add(unescape(html[at:]))

@@ -9,8 +9,10 @@ a smaller one misses depends on the data: where lengths differ much, it misses m
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -137,9 +139,9 @@ def nearest(
     def searched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                ids, points = unpack(batch["points_ids"][row], batch["points"][row])
+                shard = _shard(batch["points_ids"][row].as_py(), batch["points"][row].as_py(), width, longest)
                 query_ids, wanted = unpack(batch["asked_ids"][row], batch["asked"][row])
-                yield from _search_shard(ids, points, query_ids, wanted, k, factor, longest)
+                yield from _search_shard(shard, query_ids, wanted, k, factor)
 
     # Every block of queries has to search every shard; both sides hold few, large rows.
     found = shards.crossJoin(blocks).mapInArrow(searched, result)
@@ -148,25 +150,45 @@ def nearest(
     return ranked.select("query_id", (F.col("place") + 1).alias("rank"), F.col("neighbour.id").alias(id_column), (-F.col("neighbour.below")).alias("score"))
 
 
-def _search_shard(
-    ids: np.ndarray, points: np.ndarray, query_ids: np.ndarray, wanted: np.ndarray, k: int, factor: float, longest: float
-) -> Iterator[pa.RecordBatch]:
-    """The nearest neighbours in one shard, as pairs of negated score and identifier in order.
+@dataclass(frozen=True)
+class Shard:
+    """The distinct vectors of a shard and their tree. Equal vectors are one point; the identifiers of
+    point ``p`` are ``members[starts[p]:starts[p + 1]]``, in order."""
+
+    distinct: np.ndarray
+    members: np.ndarray
+    starts: np.ndarray
+    tree: VantagePointTree
 
-    Equal vectors are one point of the tree with all their identifiers, so that ties between copies
-    don't depend on the path of the search."""
+
+@functools.lru_cache(maxsize=1)  # blocks of queries follow each other for one shard
+def _shard(ids: bytes, vectors: bytes, width: int, longest: float) -> Shard:
+    ids, points = np.frombuffer(ids, "<i8"), np.frombuffer(vectors, "<f8").reshape(-1, width)
     order = np.argsort(ids, kind="stable")
     distinct, copies = np.unique(points[order], axis=0, return_inverse=True)
     by_point = np.argsort(copies, kind="stable")
     starts = np.searchsorted(copies[by_point], np.arange(len(distinct) + 1))
-    members = ids[order][by_point]
     lift = np.sqrt(np.maximum(longest - (distinct**2).sum(1), 0))
-    tree = VantagePointTree(np.column_stack([distinct, lift]))
-    rows, _ = tree.search(np.column_stack([wanted, np.zeros(len(wanted))]), k + 1, factor)
+    return Shard(distinct, ids[order][by_point], starts, VantagePointTree(np.column_stack([distinct, lift])))
+
+
+def _search_shard(shard: Shard, query_ids: np.ndarray, wanted: np.ndarray, k: int, factor: float) -> Iterator[pa.RecordBatch]:
+    """The nearest neighbours in one shard, as pairs of negated score and identifier in order.
+
+    One point more than needed is searched, as a query finds itself, and another to see whether the
+    last place is tied. Then the tied points are compared by their exact scores and identifiers."""
+    members, starts = shard.members, shard.starts
+    rows, found = shard.tree.search(np.column_stack([wanted, np.zeros(len(wanted))]), k + 2, factor)
+    rounding = 1e-12 * np.sqrt((wanted**2).sum(1) * (shard.tree.points[:1] ** 2).sum())
+    with np.errstate(invalid="ignore"):  # missing points are infinitely far
+        tied = found[:, k + 1] - found[:, k] <= rounding
     counts, below, neighbours = [], [], []
-    for query, query_id, some in zip(wanted, query_ids, rows):
+    for query, query_id, some, tie in zip(wanted, query_ids, rows, tied):
         some = some[some >= 0]
-        scores = -(distinct[some] * query).sum(1)
+        if tie:
+            exact = (shard.distinct * query).sum(1)
+            some = np.flatnonzero(exact >= np.partition(exact, -k - 1)[-k - 1])
+        scores = -(shard.distinct[some] * query).sum(1)
         each = [members[starts[p] : starts[p] + min(starts[p + 1] - starts[p], k + 1)] for p in some]
         own = np.concatenate(each) if each else np.empty(0, np.int64)
         worth = np.repeat(scores, [len(e) for e in each])
