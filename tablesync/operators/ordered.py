@@ -51,3 +51,21 @@ def with_number(ranges: DataFrame, group: Sequence[str], order: Sequence[str], n
         ranges.withColumn(name, number).join(F.broadcast(carried), "_range")
         .withColumn(name, F.col(name) + F.when(same, F.col("_last.n")).otherwise(0)).drop("_last")
     )
+
+
+def with_running_max(ranges: DataFrame, key: str, order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Adds ``name``: the largest ``value`` of the key up to this row, rows of the same place in ``order``
+    included. The ranges must be cut by the key and the order."""
+    within = F.max(value).over(Window.partitionBy("_range", key).orderBy(*order))
+    last = (
+        ranges.groupBy("_range", key).agg(F.max(value).alias("value"))
+        .groupBy("_range").agg(F.max(F.struct(key, "value")).alias("last"))
+    )
+    so_far = F.max("last.value").over(Window.partitionBy(f"last.{key}").orderBy("_range"))
+    before = last.select("_range", F.struct(f"last.{key}", so_far.alias("value")).alias("last"))
+    carried = before.select("_range", F.lag("last").over(Window.orderBy("_range")).alias("_last"))
+    same = F.col("_last").isNotNull() & F.col(f"_last.{key}").eqNullSafe(F.col(key))
+    return (
+        ranges.withColumn(name, within).join(F.broadcast(carried), "_range")
+        .withColumn(name, F.greatest(name, F.when(same, F.col("_last.value")))).drop("_last")
+    )

@@ -6,13 +6,13 @@ from __future__ import annotations
 
 import pytest
 
-from tablesync.plans import cdc, messages, replication, users
-from tablesync.streaming import cdc_sync, consumer
+from tablesync.plans import activity, cdc, messages, replication, users
+from tablesync.streaming import cdc_sync, consumer, daily_totals
 from tests.conftest import bag, duck_over
 
 CASES = [
     (module, name.lower()[: -len("_SQL")])
-    for module in (users, cdc, messages, replication, consumer, cdc_sync)
+    for module in (users, cdc, messages, replication, activity, consumer, cdc_sync, daily_totals)
     for name in dir(module)
     if name.endswith("_SQL") and hasattr(module, name.lower()[: -len("_SQL")])
 ]
