@@ -15,10 +15,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tablesync.plans import activity, cdc, messages, replication, users
+from tablesync.plans import activity, cdc, erasure, messages, replication, users
 from tablesync.streaming import cdc_sync, consumer, daily_totals, rewind
 
-MODULES = (users, cdc, messages, replication, activity, consumer, cdc_sync, daily_totals, rewind)
+MODULES = (users, cdc, messages, replication, activity, erasure, consumer, cdc_sync, daily_totals, rewind)
 
 
 def find_job(name: str):

@@ -61,3 +61,59 @@ def event_fields(line: str) -> Iterator[set[tuple[str, str]]]:
             if token in ("{", "["):
                 containers.append((path, token == "{"))
                 named = False
+
+
+#: Members whose objects describe a user, and the member of those that holds the user's id.
+USER_OBJECTS = {"actor": "id", "before": "user_id", "after": "user_id"}
+_DECIMAL = re.compile(r"0|-?[1-9][0-9]{0,18}")
+
+
+def _user_id(token: str) -> int | None:
+    """The id that a value holds as an integer or as its decimal text."""
+    number = member_name(token) if token[0] == '"' else token
+    fits = (_DECIMAL if token[0] == '"' else _INTEGER).fullmatch(number) and -(2**63) <= int(number) < 2**63
+    return int(number) if fits else None
+
+
+def user_objects(text: str) -> list[tuple[int, int, list[tuple[int, str]]]]:
+    """The objects of valid JSON that describe users, at any depth: start, end, and the members that hold
+    an id, each with the id. Of repeated members all count."""
+    found: list[tuple[int, int, list[tuple[int, str]]]] = []
+    containers: list[tuple[int, bool, str | None, list[tuple[int, str]]]] = []
+    name, name_at, named = "", 0, False
+    for match in _TOKEN.finditer(text):
+        token = match[0]
+        if token in ("}", "]"):
+            start, _, _, ids = containers.pop()
+            if ids:
+                found.append((start, match.end(), ids))
+        elif token == ",":
+            named = False
+        elif token == ":":
+            continue
+        elif containers and containers[-1][1] and not named:
+            name, name_at, named = member_name(token), match.start(), True
+        else:
+            member = bool(containers) and containers[-1][1]
+            if member and name == containers[-1][2] and (user := _user_id(token)) is not None:
+                containers[-1][3].append((user, text[name_at : match.end()]))
+            if token in ("{", "["):
+                containers.append((match.start(), token == "{", USER_OBJECTS.get(name) if member and token == "{" else None, []))
+                named = False
+    return sorted(found)
+
+
+def erase_users(text: str, erased: set[int]) -> str:
+    """The JSON text with nothing but the id left of the objects that describe one of the users. All other
+    text stays as it is written."""
+    parts, at = [], 0
+    for start, end, ids in user_objects(text):
+        if start >= at and any(user in erased for user, _ in ids):
+            parts += [text[at:start], "{", ",".join(member for _, member in ids), "}"]
+            at = end
+    return "".join([*parts, text[at:]])
+
+
+def has_string(text: str, value: str) -> bool:
+    """Whether a string of the JSON text is exactly this value."""
+    return any(token[0] == '"' and member_name(token) == value for token in _TOKEN.findall(text))
