@@ -39,7 +39,8 @@ _HALF = np.uint64(32)
 class BigramModel:
     """Where a trained model lies, and its totals. ``discounts`` and ``word_discounts`` are what
     smoothing takes from pairs, and from words by their distinct predecessors, seen once, twice and
-    more often; ``word_rest`` is the probability mass that goes to all words alike."""
+    more often; ``word_rest`` is the probability mass that goes to all words alike. ``parts`` names the
+    arrays of word statistics that were written; there is none for words without any."""
 
     folder: str
     word_shards: tuple[int, ...]
@@ -49,6 +50,7 @@ class BigramModel:
     discounts: tuple[float, ...]
     word_discounts: tuple[float, ...]
     word_rest: float
+    parts: frozenset[str]
 
     @property
     def distinct_words(self) -> int:
@@ -131,6 +133,7 @@ def train(docs: DataFrame, text: str = "text", shards: int | None = None) -> Big
         _discounts(totals["pairs"]),
         word_discounts,
         float(np.dot(seen, word_discounts)) / distinct_pairs if distinct_pairs else 1.0,
+        frozenset(f"{r.kind}-{r.part}" for r in statistics if r.kind != "pairs"),
     )
 
 
@@ -195,7 +198,9 @@ class Scorer:
         self.words = HashTable(model.folder, "words", "word-counts", model.word_shards)
         self.pairs = HashTable(model.folder, "pairs", "pair-counts", model.pair_shards)
         parts = range(-(-(model.distinct_words + 1) // WORDS_AT_ONCE)) if model.distinct_pairs else []
-        self.statistics = {k: [_mapped_or_none(model.folder, f"{k}-{p}") for p in parts] for k in ("followers", "preceding")}
+        self.statistics = {
+            k: [mapped(model.folder, name) if (name := f"{k}-{p}") in model.parts else None for p in parts] for k in ("followers", "preceding")
+        }
 
     def _of_words(self, kind: str, ids: np.ndarray) -> np.ndarray:
         """Statistics of words by their number; zero for words that aren't known (-1)."""
@@ -233,14 +238,6 @@ def _scorer(model: BigramModel) -> Scorer:
     return Scorer(model)
 
 
-def _mapped_or_none(folder: str, name: str) -> np.ndarray | None:
-    """The statistics of some words; none of them may have any, as a word may only end texts."""
-    try:
-        return mapped(folder, name)
-    except FileNotFoundError:
-        return None
-
-
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     """The hash range, of equally wide ones, that each hash is in."""
     return ((hashes >> _HALF) * np.uint64(shards)) >> _HALF
