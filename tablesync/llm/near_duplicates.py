@@ -243,7 +243,29 @@ def _labels(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one document of each class of near duplicates, that with the smallest
-    identifier, all columns unchanged. Rows without an identifier stay."""
-    classes = near_duplicates(docs, threshold, words, id_column=id_column, text=text)
-    dropped = stage(classes.where(F.col(id_column) != F.col("class_id")).select(id_column), new_run_dir(docs.sparkSession, "dropped"))
-    return docs.join(dropped, id_column, "left_anti").select(docs.columns)
+    identifier, all columns unchanged.
+
+    Rows are judged one by one: if several share an identifier, or have none, each stays or goes by
+    its own text, and yields to documents with an identifier of their own."""
+    folder = new_run_dir(docs.sparkSession, "distinct")
+    key = next(name for name in ("_row", *(f"_row_{k}" for k in range(len(docs.columns)))) if name not in docs.columns)
+    rows = _numbered(docs, id_column, key, folder)
+    classes = near_duplicates(rows, threshold, words, id_column=key, text=text)
+    dropped = stage(classes.where(F.col(key) != F.col("class_id")).select(key), f"{folder}/dropped")
+    return rows.join(dropped, key, "left_anti").select(docs.columns)
+
+
+def _numbered(docs: DataFrame, id_column: str, key: str, folder: str) -> DataFrame:
+    """``docs`` with a number of its own for each row in ``key``: the identifier, or a hash above all
+    usual identifiers for rows that don't have one to themselves."""
+    identifier = F.col(f"`{id_column}`").cast("long")
+    rows = docs.withColumn(key, identifier)
+    shared = rows.groupBy(F.col(key).alias("_shared")).agg(F.count("*").alias("_rows")).where("_rows > 1 or _shared is null").select("_shared")
+    shared = stage(shared, f"{folder}/shared")
+    if shared.isEmpty():
+        return rows
+    same = F.col(key).eqNullSafe(F.col("_shared"))
+    place = F.shiftrightunsigned(F.xxhash64(F.monotonically_increasing_id()), 2).bitwiseOR(F.lit(1 << 62))
+    # Written once, as the places of rows may differ when they are read again.
+    others = stage(rows.join(shared, same, "left_semi").withColumn(key, place), f"{folder}/numbered")
+    return rows.join(shared, same, "left_anti").unionByName(others)

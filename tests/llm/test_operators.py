@@ -124,6 +124,19 @@ def test_blocks_give_the_same_links(spark, monkeypatch):
     assert {r.class_id for r in whole} == {0} and {r.n_links for r in whole} == {29}
 
 
+def test_near_duplicates_go_by_row(spark):
+    """A reused identifier, a missing one and a row that is there twice lose no other text."""
+    words = prose(90)
+    near, alone, other, third = words + " more", prose(50), prose(60), prose(70)
+    rows = [(3, words), (5, near), (5, alone), (None, other), (None, near), (8, third), (8, third), (9, None), (9, "")]
+    docs = spark.createDataFrame([(i, t, k) for k, (i, t) in enumerate(rows)], "doc_id long, text string, _row int")
+    left = near_duplicates.drop_near_duplicates(docs)
+    assert left.columns == docs.columns
+    found = sorted((r._row for r in left.collect()))
+    assert [k for k in found if k not in (5, 6)] == [0, 2, 3, 7, 8] and len(found) == 6
+    assert near_duplicates.drop_near_duplicates(docs.limit(0)).count() == 0
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
