@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablesync.llm.hash_sets import is_listed, write_hashes
 from tablesync.staging import stage
 from tablesync.workspace import new_run_dir
 
@@ -213,12 +214,18 @@ def drop_duplicates(docs: DataFrame, keep: str = "smallest", id_column: str = "d
     # Dealt by identifier too, so that a text with very many copies doesn't end up in one task.
     keys = groups.select(F.col(f"`{id_column}`").alias("_id"), F.col("text_sha256").alias("_text"), F.col("kept").alias("_kept")).repartition("_id", "_text")
     keys = stage(keys.groupBy("_id", "_text").agg(F.first("_kept").alias("_kept"), F.count("*").alias("_rows")).where("not _kept or _rows > 1"), f"{folder}/keys")
+    if keys.isEmpty():
+        return docs
+    # Most documents have no copy. Their identifiers show it, so only the others' texts are hashed and joined.
+    identifier = F.col(f"`{id_column}`").cast("long")
+    parts = write_hashes(keys.select(F.xxhash64("_id").alias("hash")), f"{folder}/identifiers")
+    concerned = is_listed(F.xxhash64(identifier), f"{folder}/identifiers", parts)
     digest = next(name for name in ("_digest", *(f"_digest_{k}" for k in range(len(docs.columns)))) if name not in docs.columns)
-    rows = docs.withColumn(digest, text_digest(F.col(f"`{text}`")))
-    same = (F.col(digest) == F.col("_text")) & F.col(f"`{id_column}`").cast("long").eqNullSafe(F.col("_id"))
-    left = rows.join(keys, same, "left_anti")
+    rows = docs.where(concerned).withColumn(digest, text_digest(F.col(f"`{text}`")))
+    same = (F.col(digest) == F.col("_text")) & identifier.eqNullSafe(F.col("_id"))
+    left = docs.where(~concerned).unionByName(rows.join(keys, same, "left_anti").select(docs.columns))
     # Rows that are there twice are few or none; a table of their own lets Spark see that.
     repeated = stage(keys.where("_kept"), f"{folder}/repeated")
     if not repeated.isEmpty():
-        left = left.unionByName(rows.join(repeated, same, "left_semi").dropDuplicates([digest]))
-    return left.select(docs.columns)
+        left = left.unionByName(rows.join(repeated, same, "left_semi").dropDuplicates([digest]).select(docs.columns))
+    return left
