@@ -10,8 +10,9 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -355,12 +356,18 @@ def _cursor_store_write(spark: SparkSession, path: str, cursor: dict) -> None:
     write_small_text(spark, f"{path}.json", json.dumps(cursor))
 
 
+#: Rounds of a drained log that are written at the same time.
+ROUNDS_AT_ONCE = 16
+
+
 def drain_log(spark: SparkSession, log: DataFrame, run_dir: str, batch_size: int = 1000,
               ts_col: str = "changed_at", id_col: str = "log_id") -> DataFrame:
     """Poll ``log`` in rounds of at most ``batch_size`` rows in ``(ts, id)`` order until nothing is
     left. The rows after the stored cursor are ordered and cut into rounds once, so a round reads only
     its own rows. They are written with their round number, then the cursor moves to the last row read
-    and is stored; a restarted drain resumes from it. Returns every row read with its round."""
+    and is stored; a restarted drain resumes from it. Some rounds are written at the same time, as each
+    is a job of one small task, but the cursor passes them one by one, in order. Returns every row up to
+    the cursor with its round."""
     out = VersionedTable(spark, f"{run_dir}/rounds", T.StructType([*log.schema.fields, T.StructField("round", T.IntegerType())]))
     cursor_path = f"{run_dir}/cursor"
     stored = read_small_text(spark, f"{cursor_path}.json")
@@ -376,14 +383,19 @@ def drain_log(spark: SparkSession, log: DataFrame, run_dir: str, batch_size: int
     seen = Observation(f"rounds_{uuid.uuid4().hex}")
     rounds.observe(seen, F.max("round").alias("last")).drop("n", "_range").write.mode("overwrite").partitionBy(
         "round").parquet(f"{left}/rounds")
-    for number in range(round_no + 1, (seen.get["last"] or round_no) + 1):
+
+    def write_round(number: int) -> tuple[int, Row]:
         rows = spark.read.schema(log.schema).parquet(f"{left}/rounds/round={number}").withColumn("round", F.lit(number))
         # The last row read is observed while the round is written: no second pass over it.
         seen = Observation(f"round_{uuid.uuid4().hex}")
         out.append(rows.observe(seen, F.max(F.struct(ts_col, id_col)).alias("last")), number=number)
-        last = seen.get["last"]
-        _cursor_store_write(spark, cursor_path, {"round": number, ts_col: last[0].isoformat(), id_col: last[1]})
-    return out.read()
+        return number, seen.get["last"]
+
+    with ThreadPoolExecutor(ROUNDS_AT_ONCE) as pool:
+        for round_no, last in pool.map(write_round, range(round_no + 1, (seen.get["last"] or round_no) + 1)):
+            _cursor_store_write(spark, cursor_path, {"round": round_no, ts_col: last[0].isoformat(), id_col: last[1]})
+    # A drain that failed can have left rounds that the cursor never passed; their rows are polled again.
+    return out.read().where(F.col("round") <= round_no)
 
 
 def cdc_poll_rounds(spark: SparkSession, data_dir: str) -> DataFrame:

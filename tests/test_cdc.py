@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import threading
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -158,6 +160,41 @@ def test_drain_of_an_empty_log(spark, sf_small, tmp_path):
     assert PC.drain_log(spark, log, f"{tmp_path}/drain").count() == 0
 
 
+def _made_up_log(spark, n):
+    return spark.range(n).selectExpr("id AS log_id", "timestamp_seconds(id div 2) AS changed_at")
+
+
+def test_rounds_of_a_drain_are_written_at_the_same_time(spark, tmp_path, monkeypatch):
+    append, together = VersionedTable.append, threading.Barrier(2, timeout=30)
+
+    def wait_and_append(table, rows, number=None):
+        together.wait()  # broken if no other round comes
+        return append(table, rows, number)
+
+    monkeypatch.setattr(VersionedTable, "append", wait_and_append)
+    read = PC.drain_log(spark, _made_up_log(spark, 40), f"{tmp_path}/drain", batch_size=10)
+    assert sorted((r.log_id, r.round) for r in read.collect()) == [(i, i // 10 + 1) for i in range(40)]
+
+
+def test_the_cursor_never_passes_a_round_that_failed(spark, tmp_path, monkeypatch):
+    append = VersionedTable.append
+
+    def fail_in_round_3(table, rows, number=None):
+        if number == 3:
+            raise OSError("made up for the test")
+        return append(table, rows, number)
+
+    log, run = _made_up_log(spark, 60), f"{tmp_path}/drain"
+    with monkeypatch.context() as broken, pytest.raises(OSError):
+        broken.setattr(VersionedTable, "append", fail_in_round_3)
+        PC.drain_log(spark, log, run, batch_size=10)
+    with open(f"{run}/cursor.json") as f:
+        assert json.load(f)["round"] == 2
+    # Larger rounds now: those left from before, with numbers that aren't reached again, don't count.
+    read = PC.drain_log(spark, log, run, batch_size=40)
+    assert sorted((r.log_id, r.round) for r in read.collect()) == [(i, i // 10 + 1 if i < 20 else 3) for i in range(60)]
+
+
 def test_relay_publishes_only_new_rows_on_rerun(spark, sf_small):
     import tempfile
 
