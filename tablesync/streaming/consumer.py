@@ -22,7 +22,7 @@ from tablesync.schemas import ACTIVITY_EVENT, DEAD_LETTER, LANDED_USER, LOG_LINE
 from tablesync.sources.json_lines import text_field
 from tablesync.sources.messages import MessageSource, stream_messages
 from tablesync.sources.stores import VersionedTable
-from tablesync.streaming.runner import each_batch, run_available, to_files
+from tablesync.streaming.runner import each_batch, run_available, stage_decoded, to_files
 from tablesync.tables import read_table, table_path
 from tablesync.workspace import new_run_dir
 
@@ -56,10 +56,9 @@ def run_console_consumer(spark: SparkSession, source: MessageSource, topic: str
     dead_t = VersionedTable(spark, f"{run_dir}/dead_letters", DEAD_LETTER)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = stage_decoded(batch, run_dir)
         both(lambda: lines_t.append(M.log_lines(batch), number=batch_id + 1),
              lambda: dead_t.append(M.dead_letters(batch), number=batch_id + 1))
-        batch.unpersist()
 
     decoded = M.decode(topic_stream(spark, source, topic))
     run_available(each_batch(decoded, write_batch, f"{run_dir}/checkpoint"))
@@ -84,10 +83,9 @@ def run_activity_ingest(spark: SparkSession, source: MessageSource, run_dir: str
     dead_t = VersionedTable(spark, f"{run_dir}/dead_letters", DEAD_LETTER)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = stage_decoded(batch, run_dir)
         both(lambda: landing_t.append(activity_users(batch).drop("value_text"), number=batch_id + 1),
              lambda: dead_t.append(M.dead_letters(batch), number=batch_id + 1))
-        batch.unpersist()
 
     decoded = M.decode(topic_stream(spark, source, topic))
     run_available(each_batch(decoded, write_batch, f"{run_dir}/checkpoint"))
@@ -111,7 +109,7 @@ def run_live_users(spark: SparkSession, source: MessageSource, run_dir: str, top
     dead = VersionedTable(spark, f"{run_dir}/dead_letters", DEAD_LETTER)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = stage_decoded(batch, run_dir)
         event = read_fields("value_text", "struct<created_at: variant, id: variant>")
         rows = activity_users(batch).withColumn("event", F.struct(
             as_string(event["created_at"]).alias("created_at"), as_string(event["id"]).alias("id"), "partition", "offset"))
@@ -121,7 +119,6 @@ def run_live_users(spark: SparkSession, source: MessageSource, run_dir: str, top
         both(lambda: users.append(newest_users(rows.where(F.size("reasons") == 0)), number=2 * batch_id + 1),
              lambda: rejects.append(rows.where(F.size("reasons") > 0), number=batch_id + 1))
         dead.append(M.dead_letters(batch), number=batch_id + 1)
-        batch.unpersist()
         # A replayed batch must not rewrite a base that it would read at the same time.
         base = 2 * batch_id + 2
         if (batch_id + 1) % compact_every == 0 and not users.has_base(base):

@@ -14,7 +14,7 @@ from tablesync.sources.messages import MessageSource, read_messages
 from tablesync.sources.stores import VersionedTable, path_exists
 from tablesync.staging import both
 from tablesync.streaming.consumer import topic_stream
-from tablesync.streaming.runner import each_batch, run_available
+from tablesync.streaming.runner import each_batch, run_available, stage_decoded
 from tablesync.tables import table_path
 from tablesync.workspace import new_run_dir
 
@@ -53,10 +53,9 @@ def run_reprocessing(spark: SparkSession, source: MessageSource, topic: str, sin
     dead = VersionedTable(spark, f"{run_dir}/dead_letters", DEAD_LETTER)
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        batch = batch.persist()
+        batch = stage_decoded(batch, run_dir)
         both(lambda: good.append(batch.where("not bad").select("partition", "offset", "timestamp", "key_text", "value_text"), number=number + 1),
              lambda: dead.append(M.dead_letters(batch), number=number + 1))
-        batch.unpersist()
 
     decoded = M.decode(rewound_stream(spark, source, topic, since, run_dir))
     run_available(each_batch(decoded, write_batch, f"{run_dir}/checkpoint"))

@@ -10,8 +10,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tablesync.staging import stage
+
 
 def run_available(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to finish and surface its failure, if any."""
@@ -41,3 +44,11 @@ def each_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoi
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
+
+
+def stage_decoded(batch: DataFrame, run_dir: str) -> DataFrame:
+    """A micro-batch of decoded messages for several outputs: decoded once, into ``run_dir/decoded``,
+    where the next batch replaces it. A cached batch would hold all texts of a task's input in memory,
+    while each output reads only its own columns here. Raw bytes are kept for bad records alone."""
+    raw = {name: F.when(F.col("bad"), F.col(name)) for name in ("key", "value")}
+    return stage(batch.withColumns(raw), f"{run_dir}/decoded")

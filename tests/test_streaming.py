@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablesync.operators import cdc
@@ -12,7 +13,7 @@ from tablesync.operators import messages as M
 from tablesync.plans import messages as PM
 from tablesync.sources.messages import MessageSource
 from tablesync.sources.stores import VersionedTable
-from tablesync.streaming import cdc_sync, consumer
+from tablesync.streaming import cdc_sync, consumer, rewind
 from tablesync.tables import read_table
 from tests.conftest import bag
 
@@ -135,3 +136,17 @@ def test_topic_sync_orders_by_log_position(spark):
 
     dead = VersionedTable(spark, f"{run}/dead_letters", DEAD_LETTER).read()
     assert [(r.offset, r.reason) for r in dead.collect()] == [(5, "value_not_json")]
+
+
+@pytest.mark.parametrize("job", [consumer.consume_topic, consumer.ingest_activity_stream, consumer.live_user_sync, rewind.reprocess_since])
+def test_a_micro_batch_is_not_held_in_memory(spark, sf_small, monkeypatch, job):
+    append, cached = VersionedTable.append, []
+
+    def append_and_look(table, rows, number=None):
+        path = append(table, rows, number)
+        cached.append(len(spark.sparkContext._jsc.getPersistentRDDs()))
+        return path
+
+    monkeypatch.setattr(VersionedTable, "append", append_and_look)
+    before = len(spark.sparkContext._jsc.getPersistentRDDs())
+    assert job(spark, sf_small).count() and set(cached) == {before}
